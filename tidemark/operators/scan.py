@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_ROWS_PER_RANGE = 2_000_000
+# Session setting that overrides the default range size for every scan of the session.
+ROWS_PER_RANGE_CONF = "tidemark.scan.rowsPerRange"
 
 _KEY = "_scan_key"
 _RANGE = "_scan_range"
@@ -113,12 +115,21 @@ def order_number(df: DataFrame, order: str) -> Column:
     return F.col(order).cast("long")
 
 
-def range_plan(df: DataFrame, order: str, rows_per_range: int) -> tuple[int, int, int]:
+def rows_per_range_of(df: DataFrame, rows_per_range: int | None = None) -> int:
+    """The range size to use: the argument, else the session setting, else the default."""
+    if rows_per_range:
+        return int(rows_per_range)
+    configured = df.sparkSession.conf.get(ROWS_PER_RANGE_CONF, None)
+    return int(configured) if configured else DEFAULT_ROWS_PER_RANGE
+
+
+def range_plan(df: DataFrame, order: str, rows_per_range: int | None = None) -> tuple[int, int, int]:
     """(ranges, lowest order number, range width) for ``df`` cut into ranges of the order.
 
     Runs one small aggregate job; the ranges are equal-width cuts of the order axis sized so
     that on average each holds ``rows_per_range`` rows.
     """
+    rows_per_range = rows_per_range_of(df, rows_per_range)
     o = order_number(df, order)
     row = df.agg(F.min(o).alias("lo"), F.max(o).alias("hi"), F.count(o).alias("n")).first()
     if row is None or row["n"] == 0 or row["lo"] is None:
@@ -136,7 +147,7 @@ def cumulative(
     *,
     tiebreak: Sequence[str] = (),
     inclusive: bool = True,
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+    rows_per_range: int | None = None,
     plan: tuple[int, int, int] | None = None,
 ) -> DataFrame:
     """Add running aggregates per key, in ascending ``order`` (then ``tiebreak``).

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import DEFAULT_ROWS_PER_RANGE, Agg, cumulative, range_plan
+from tidemark.operators.scan import Agg, cumulative, range_plan
 
 
 def _col(c: Column | str) -> Column:
@@ -78,7 +78,7 @@ def sessions(
     gap_micros: int,
     aggs: dict[str, Column],
     tiebreak: Sequence[str] = (),
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+    rows_per_range: int | None = None,
 ) -> DataFrame:
     """Split each key's rows into sessions: a row more than the gap after the previous row of
     its key (in time order) starts a new session; exactly the gap apart stays in the session.
@@ -110,7 +110,7 @@ def sessions(
 
 
 def watermark_before(
-    df: DataFrame, order: str, event_time: str, name: str = "watermark", rows_per_range: int = DEFAULT_ROWS_PER_RANGE
+    df: DataFrame, order: str, event_time: str, name: str = "watermark", rows_per_range: int | None = None
 ) -> DataFrame:
     """Add the event-time watermark seen just before each row: the largest event time among
     rows earlier in ``order`` (null for the first row). No disorder is allowed for."""
