@@ -65,6 +65,11 @@ def parse_day_month_year(text: Column | str) -> Column:
     return F.when(text.rlike(r"\A[0-9]{2}-[0-9]{2}-[0-9]{4}\z"), F.try_to_date(text, "dd-MM-yyyy"))
 
 
+# Largest magnitude of epoch milliseconds whose microseconds still fit in 64 bits.
+_MAX_EPOCH_MILLIS = 9_223_372_036_854_775
+
+
 def epoch_millis_to_timestamp(ms: Column | str) -> Column:
-    """Timestamp that is ``ms`` milliseconds after 1970-01-01 UTC."""
-    return F.timestamp_millis(_col(ms))
+    """Timestamp that is ``ms`` milliseconds after 1970-01-01 UTC; null when out of range."""
+    ms = _col(ms)
+    return F.when(ms.between(-_MAX_EPOCH_MILLIS, _MAX_EPOCH_MILLIS), F.timestamp_millis(ms))
