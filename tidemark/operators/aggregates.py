@@ -61,28 +61,28 @@ def keyed_reduce(
 ) -> DataFrame:
     """Fold each key's records with a user-supplied associative function.
 
-    ``fold`` receives a pandas frame of records of one key (key columns included) and returns
-    a one-row frame with the same columns as ``schema`` (key columns first). Because the fold
-    is associative, it runs twice: once per key within each input partition (a partial fold,
-    so a hot key ships one row per partition), then once per key over the partial results.
-    Records reach ``fold`` in no particular order.
+    ``fold`` receives a pandas frame of records of one or more keys (with the columns of
+    ``schema``, key columns included) and returns one folded row per key, with the same
+    columns; ``pandas.DataFrame.groupby`` makes it vectorised. Because the fold is
+    associative, folding folded rows equals folding the records, so it runs in two phases:
+
+    1. within each input partition, batch by batch, keeping one folded row per key (a hot key
+       ships one row per partition, not all of its rows);
+    2. after a shuffle of those partial rows by key, the same incremental fold per partition.
+
+    Memory holds one folded row per key of a partition, never a whole group. Records reach
+    ``fold`` in no particular order.
     """
     keys = list(keys)
 
-    def fold_each_key(pdf: pd.DataFrame) -> pd.DataFrame:
-        return pd.concat(
-            [fold(group) for _, group in pdf.groupby(keys, dropna=False, sort=False)], ignore_index=True
-        )
-
-    def partial(batches):
-        # One folded row per key of this partition, kept across the partition's batches.
+    def fold_batches(batches):
         acc = None
         for pdf in batches:
             if len(pdf):
-                folded = fold_each_key(pdf)
-                acc = folded if acc is None else fold_each_key(pd.concat([acc, folded], ignore_index=True))
+                folded = fold(pdf)
+                acc = folded if acc is None else fold(pd.concat([acc, folded], ignore_index=True))
         if acc is not None:
             yield acc
 
-    partials = df.mapInPandas(partial, schema)
-    return partials.groupBy(*keys).applyInPandas(fold, schema)
+    partials = df.mapInPandas(fold_batches, schema)
+    return partials.repartition(*keys).mapInPandas(fold_batches, schema)

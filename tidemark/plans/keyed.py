@@ -68,19 +68,16 @@ USER_FOLD_SCHEMA = "key BIGINT, records BIGINT, value_sum BIGINT, value_min BIGI
 
 
 def sum_count_range(records: pd.DataFrame) -> pd.DataFrame:
-    """An associative fold of keyed records: count, sum, smallest and largest value.
+    """An associative fold of keyed records: count, sum, smallest and largest value per key.
 
     Folding folded rows gives the same result as folding the records, which is what lets
     ``keyed_reduce`` fold partially before the shuffle.
     """
-    return pd.DataFrame(
-        {
-            "key": [records["key"].iloc[0]],
-            "records": [records["records"].sum()],
-            "value_sum": [records["value_sum"].sum()],
-            "value_min": [records["value_min"].min()],
-            "value_max": [records["value_max"].max()],
-        }
+    return records.groupby("key", as_index=False, sort=False).agg(
+        records=("records", "sum"),
+        value_sum=("value_sum", "sum"),
+        value_min=("value_min", "min"),
+        value_max=("value_max", "max"),
     )
 
 
