@@ -21,9 +21,17 @@ from tidemark.plans.ticks import parse_tick_lines
 from tidemark.plans.words import starts_with
 from tidemark.session import new_work_dir
 from tidemark.sources import FEED_SCHEMAS, read_feed_stream
-from tidemark.streaming.runner import close_input, drop_end_marker, run_until_done, with_end_marker
+from tidemark.streaming.runner import (
+    control_stream,
+    drop_end_marker,
+    run_and_close,
+    run_until_done,
+    with_end_marker,
+)
 
 _AVAILABLE_NOW = {"availableNow": True}
+# Rows of the tick window streams (and of their end-of-input marker).
+TICK_MARKER_SCHEMA = "seq BIGINT, event_time TIMESTAMP, value INT"
 
 
 def _parquet_sink(df: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None, mode: str = "append"):
@@ -118,7 +126,7 @@ def start_click_window_counts(
     """US visits per site and tumbling window of landing time, each window emitted once.
 
     Window counts live in the state store and a window is emitted when the landing-time
-    watermark (largest landing time seen minus ``delay``) passes its end. ``close_input`` on
+    watermark (largest landing time seen minus ``delay``) passes its end. ``run_and_close`` on
     ``control_dir`` closes the remaining windows once the input is complete.
     """
     data = read_feed_stream(spark, source_dir, "click_lines", max_files_per_trigger)
@@ -135,8 +143,11 @@ def click_site_window_counts_stream(spark: SparkSession, data_dir: str) -> DataF
     """US window counts computed by the stream over the whole click feed, last windows closed."""
     work = new_work_dir(spark, "click-window-counts")
     control = f"{work}/control"
-    close_input(spark, control, FEED_SCHEMAS["click_lines"], "arrived_at")
-    run_until_done(start_click_window_counts(spark, data_dir, f"{work}/out", f"{work}/checkpoint", control))
+    run_and_close(
+        spark,
+        lambda: start_click_window_counts(spark, data_dir, f"{work}/out", f"{work}/checkpoint", control),
+        control, FEED_SCHEMAS["click_lines"], "arrived_at",
+    )
     return spark.read.parquet(f"{work}/out").select("site", "window_start", "window_end", "clicks")
 
 
@@ -146,7 +157,7 @@ def click_site_window_counts_stream(spark: SparkSession, data_dir: str) -> DataF
 def _tick_stream(spark: SparkSession, source_dir: str, control_dir: str, max_files_per_trigger: int | None):
     data = read_feed_stream(spark, source_dir, "tick_lines", max_files_per_trigger)
     parsed = parse_tick_lines(data, padded=True).where("valid").select("seq", "event_time", "value")
-    marker = spark.readStream.schema("seq BIGINT, event_time TIMESTAMP, value INT").parquet(control_dir)
+    marker = control_stream(spark, control_dir, TICK_MARKER_SCHEMA)
     # A grouping column shared by all ticks, added on both sides of the union so that it is
     # not folded away: streaming session windows need a key.
     both = parsed.withColumn("_all", F.lit(0)).unionByName(marker.withColumn("_all", F.lit(0)))
@@ -190,8 +201,11 @@ def tick_session_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session sums of the tick feed computed by the stream, last session closed at the end."""
     work = new_work_dir(spark, "tick-sessions")
     control = f"{work}/control"
-    close_input(spark, control, "seq BIGINT, event_time TIMESTAMP, value INT", "event_time")
-    run_until_done(start_tick_session_stream(spark, data_dir, f"{work}/out", f"{work}/checkpoint", control))
+    run_and_close(
+        spark,
+        lambda: start_tick_session_stream(spark, data_dir, f"{work}/out", f"{work}/checkpoint", control),
+        control, TICK_MARKER_SCHEMA, "event_time",
+    )
     return spark.read.parquet(f"{work}/out").select("window_start", "window_end", "value_sum", "ticks")
 
 

@@ -6,12 +6,19 @@ its input is complete closes it explicitly: ``close_input`` lands one marker row
 future, in the job's own control folder. The job's stream reads that folder next to the data,
 lets the marker advance the watermark, and drops it before any aggregation, so the marker
 never reaches an output.
+
+The marker must only be landed once every data file has been processed, or it would overtake
+data still waiting for a later micro-batch: ``run_and_close`` runs the stream to the end of
+what has landed, lands the marker, and runs it once more.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,10 +27,19 @@ from pyspark.sql.streaming import StreamingQuery
 END_OF_INPUT = dt.datetime(2999, 1, 1)
 
 
+def control_stream(spark: SparkSession, control_dir: str, schema) -> DataFrame:
+    """Stream of the marker rows landing in ``control_dir``; the folder is created (with an
+    empty file) when it does not exist yet."""
+    try:
+        spark.read.schema(schema).parquet(control_dir)
+    except AnalysisException:
+        spark.createDataFrame([], schema).write.mode("append").parquet(control_dir)
+    return spark.readStream.schema(schema).parquet(control_dir)
+
+
 def with_end_marker(spark: SparkSession, stream: DataFrame, control_dir: str) -> DataFrame:
     """``stream`` plus the marker rows landing in ``control_dir`` (same schema, null ``seq``)."""
-    control = spark.readStream.schema(stream.schema).parquet(control_dir)
-    return stream.unionByName(control)
+    return stream.unionByName(control_stream(spark, control_dir, stream.schema))
 
 
 def drop_end_marker(stream: DataFrame, time_column: str) -> DataFrame:
@@ -50,3 +66,13 @@ def run_until_done(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"stream {query.name or query.id} failed: {error}")
+
+
+def run_and_close(
+    spark: SparkSession, start: Callable[[], StreamingQuery], control_dir: str, schema: str, time_column: str
+) -> None:
+    """Process everything landed so far, declare the input complete, and let the stream emit
+    its last windows. ``start`` starts the query on its checkpoint with ``availableNow``."""
+    run_until_done(start())
+    close_input(spark, control_dir, schema, time_column)
+    run_until_done(start())
