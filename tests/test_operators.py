@@ -148,3 +148,21 @@ def test_quantiles_within_rank_bound(spark, sf001):
             slack = max(1, 0.01 * n)
             ranks = [i + 1 for i, x in enumerate(xs) if x == value]
             assert ranks and min(abs(r - target) for r in ranks) <= slack, (site, q, value)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "right", "full"])
+def test_salted_join_equals_plain_join(spark, how):
+    from tidemark.operators import padded_join
+
+    # Key 1 is hot on the right; key 5 has a left row and no right rows; key 9 only right rows.
+    left = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (5, "d"), (None, "e")], "id INT, name STRING")
+    right_rows = [(1, f"p{i}") for i in range(300)] + [(2, "q"), (9, "r"), (9, "r"), (None, "s")]
+    right = spark.createDataFrame(right_rows, "id INT, place STRING")
+    spark.conf.set("tidemark.join.hotKeySample", "1.0")
+    try:
+        salted = padded_join(left, right, "id", how, hot_rows=50, salts=8)
+        plain = padded_join(left, right, "id", how, hot_rows=10_000)
+        assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+        assert salted.count() == plain.count()
+    finally:
+        spark.conf.unset("tidemark.join.hotKeySample")

@@ -111,3 +111,20 @@ def test_range_split_matches_sql(spark, tiny_ranges, name):
     data_dir = os.path.join(data_root(), "sf0.01")
     job, sql = CASES[name]
     assert_same_rows(job(spark, data_dir), data_dir, sql)
+
+
+@pytest.fixture
+def salted_joins(spark):
+    spark.conf.set("tidemark.join.hotKeyRows", "50")
+    spark.conf.set("tidemark.join.hotKeySample", "1.0")
+    yield
+    spark.conf.unset("tidemark.join.hotKeyRows")
+    spark.conf.unset("tidemark.join.hotKeySample")
+
+
+@pytest.mark.parametrize("name", ["person_place_inner_join", "person_place_left_join", "person_place_right_join",
+                                  "person_place_full_join"])
+def test_salted_joins_match_sql(spark, salted_joins, name):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    job, sql = CASES[name]
+    assert_same_rows(job(spark, data_dir), data_dir, sql)

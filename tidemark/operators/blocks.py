@@ -18,10 +18,11 @@ from tidemark.operators.scan import Agg, cumulative
 
 
 def numbered_blocks(
-    df: DataFrame, keys: Sequence[str], order: str, n: int, rows_per_range: int | None = None
+    df: DataFrame, keys: Sequence[str], order: str, n: int, rows_per_range: int | None = None,
+    plan: tuple[int, int, int] | None = None,
 ) -> DataFrame:
     """Add ``block`` (0-based) to every record: its block within the key."""
-    numbered = cumulative(df, keys, order, [Agg("_block_row", "count")], rows_per_range=rows_per_range)
+    numbered = cumulative(df, keys, order, [Agg("_block_row", "count")], rows_per_range=rows_per_range, plan=plan)
     return numbered.withColumn("block", F.floor((F.col("_block_row") - 1) / n).cast("long")).drop("_block_row")
 
 
@@ -32,10 +33,11 @@ def complete_blocks(
     value: str,
     n: int,
     rows_per_range: int | None = None,
+    plan: tuple[int, int, int] | None = None,
 ) -> DataFrame:
     """One row per complete block: keys, block, ``block_sum`` (64-bit), ``last_<order>``, and
     ``block_values``, the block's values in order (an array of at most ``n`` values)."""
-    blocks = numbered_blocks(df, keys, order, n, rows_per_range)
+    blocks = numbered_blocks(df, keys, order, n, rows_per_range, plan)
     grouped = blocks.groupBy(*keys, "block").agg(
         F.count(F.lit(1)).alias("_size"),
         F.sum(F.col(value).cast("long")).alias("block_sum"),

@@ -6,8 +6,19 @@ side's columns; ``fill=None`` keeps real nulls. A full outer join takes the key
 side is present.
 
 The join strategy is left to the optimizer: a side whose size statistics fall below the
-broadcast threshold is broadcast, otherwise both sides are shuffled on the key, and adaptive
-execution splits skewed partitions where the join type allows it.
+broadcast threshold is broadcast, otherwise both sides are shuffled on the key. Adaptive
+execution can split a skewed partition only for some join types (not for a full outer join,
+nor for the right side of a left join), so hot keys of the right side are salted here:
+
+* hot keys are estimated from a sample of the right side: a key is hot when its sampled count
+  scaled up reaches ``hot_rows``. There are at most (right rows / ``hot_rows``) of them, so the
+  list is small and is broadcast to mark rows;
+* a right row with a hot key goes to one of ``salts`` sub-keys (by a hash of the row); a left
+  row with a hot key is copied to every sub-key; the join runs on (key, sub-key);
+* every pair still meets exactly once. A copied left row can look unmatched in a sub-key that
+  received no right rows, but a hot key always has right rows, so those rows are dropped.
+
+The result is the same whichever keys are marked hot; marking only changes the balance.
 """
 
 from __future__ import annotations
@@ -17,6 +28,26 @@ from pyspark.sql import functions as F
 
 _HOW = {"inner": "inner", "left": "left", "right": "right", "full": "full"}
 
+# Session settings: the row count that makes a key hot, and the sample fraction used to find hot keys.
+HOT_ROWS_CONF = "tidemark.join.hotKeyRows"
+SAMPLE_CONF = "tidemark.join.hotKeySample"
+DEFAULT_HOT_ROWS = 2_000_000
+DEFAULT_SAMPLE = 0.01
+
+
+def hot_keys(df: DataFrame, key: str, hot_rows: int, fraction: float) -> DataFrame | None:
+    """Keys of ``df`` estimated (from a ``fraction`` sample) to hold at least ``hot_rows`` rows,
+    or None when there are none. The result holds at most rows / ``hot_rows`` keys."""
+    sample = df.select(key).where(F.col(key).isNotNull())
+    if fraction < 1.0:
+        sample = sample.sample(fraction=fraction, seed=17)
+    threshold = max(1, int(hot_rows * fraction))
+    hot = sample.groupBy(key).count().where(F.col("count") >= threshold).select(key)
+    keys = hot.collect()
+    if not keys:
+        return None
+    return df.sparkSession.createDataFrame(keys, hot.schema)
+
 
 def padded_join(
     left: DataFrame,
@@ -24,10 +55,14 @@ def padded_join(
     key: str,
     how: str = "inner",
     fill: str | None = "NULL",
+    hot_rows: int | None = None,
+    salts: int = 64,
 ) -> DataFrame:
     """Join ``left`` and ``right`` on ``key``; pad missing partners with ``fill``.
 
-    Output columns: the key, then ``left``'s other columns, then ``right``'s.
+    Output columns: the key, then ``left``'s other columns, then ``right``'s. Right-side keys
+    with at least ``hot_rows`` rows (default: session setting ``tidemark.join.hotKeyRows``)
+    are spread over ``salts`` sub-keys.
     """
     if how not in _HOW:
         raise ValueError(f"unknown join type: {how}")
@@ -35,7 +70,29 @@ def padded_join(
     right_cols = [c for c in right.columns if c != key]
     lt = left.withColumn("_left_present", F.lit(True))
     rt = right.withColumn("_right_present", F.lit(True))
-    joined = lt.join(rt, on=key, how=_HOW[how])
+
+    conf = left.sparkSession.conf
+    hot_rows = hot_rows or int(conf.get(HOT_ROWS_CONF, None) or DEFAULT_HOT_ROWS)
+    fraction = float(conf.get(SAMPLE_CONF, None) or DEFAULT_SAMPLE)
+    hot = hot_keys(right, key, hot_rows, fraction)
+    if hot is None:
+        joined = lt.join(rt, on=key, how=_HOW[how])
+    else:
+        marked = F.broadcast(hot.withColumn("_hot", F.lit(True)))
+        lt = lt.join(marked, on=key, how="left")
+        rt = rt.join(marked, on=key, how="left")
+        is_hot = F.coalesce(F.col("_hot"), F.lit(False))
+        lt = lt.withColumn(
+            "_salt", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
+        ).withColumnRenamed("_hot", "_left_hot")
+        rt = rt.withColumn(
+            "_salt", F.when(is_hot, F.pmod(F.xxhash64(*right.columns), F.lit(salts))).otherwise(F.lit(0))
+        ).drop("_hot")
+        joined = lt.join(rt, on=[key, "_salt"], how=_HOW[how])
+        if how in ("left", "full"):
+            # A copied left row of a hot key is unmatched only in sub-keys without right rows.
+            spurious = F.coalesce(F.col("_left_hot"), F.lit(False)) & F.col("_right_present").isNull()
+            joined = joined.where(~spurious)
 
     def padded(col: str, present: str):
         c = F.col(col)

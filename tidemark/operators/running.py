@@ -37,10 +37,11 @@ def _with_carry(df: DataFrame, carry: Sequence[str], prefix: str) -> DataFrame:
 
 
 def running_count(
-    df: DataFrame, keys: Sequence[str], order: str, name: str = "count", rows_per_range: int | None = None
+    df: DataFrame, keys: Sequence[str], order: str, name: str = "count", rows_per_range: int | None = None,
+    plan: tuple[int, int, int] | None = None,
 ) -> DataFrame:
     """Number of the key's rows so far, this one included."""
-    return cumulative(df, keys, order, [Agg(name, "count")], rows_per_range=rows_per_range)
+    return cumulative(df, keys, order, [Agg(name, "count")], rows_per_range=rows_per_range, plan=plan)
 
 
 def running_fold(
@@ -53,6 +54,7 @@ def running_fold(
     carry: Sequence[str] = (),
     carry_prefix: str = "first_",
     rows_per_range: int | None = None,
+    plan: tuple[int, int, int] | None = None,
 ) -> DataFrame:
     """Running ``sum``, ``min`` or ``max`` of ``value``; ``carry`` fields of the first record.
 
@@ -62,7 +64,7 @@ def running_fold(
     aggs = [Agg(name, kind, expr)]
     if carry:
         aggs.append(_first_record(order, carry))
-    out = cumulative(df, keys, order, aggs, rows_per_range=rows_per_range)
+    out = cumulative(df, keys, order, aggs, rows_per_range=rows_per_range, plan=plan)
     return _with_carry(out, carry, carry_prefix) if carry else out
 
 
@@ -75,6 +77,7 @@ def running_extreme_record(
     largest: bool,
     prefix: str = "best_",
     rows_per_range: int | None = None,
+    plan: tuple[int, int, int] | None = None,
 ) -> DataFrame:
     """The record with the smallest (or largest) ``value`` so far; the earliest wins ties.
 
@@ -84,7 +87,7 @@ def running_extreme_record(
     o = F.col(order).cast("long")
     tie = -o if largest else o
     record = F.struct(F.col(value).alias("_v"), tie.alias("_t"), o.alias("_o"), *[F.col(c) for c in payload])
-    out = cumulative(df, keys, order, [Agg(_BEST, "max" if largest else "min", record)], rows_per_range=rows_per_range)
+    out = cumulative(df, keys, order, [Agg(_BEST, "max" if largest else "min", record)], rows_per_range=rows_per_range, plan=plan)
     out = out.withColumn(f"{prefix}{order}", F.col(f"{_BEST}._o")).withColumn(f"{prefix}{value}", F.col(f"{_BEST}._v"))
     for c in payload:
         out = out.withColumn(f"{prefix}{c}", F.col(f"{_BEST}.{c}"))
@@ -94,12 +97,13 @@ def running_extreme_record(
 def running_avg(
     df: DataFrame, keys: Sequence[str], order: str, value: str, name: str = "avg",
     rows_per_range: int | None = None,
+    plan: tuple[int, int, int] | None = None,
 ) -> DataFrame:
     """Floating-point mean of ``value`` so far: 64-bit sum over the count."""
     out = cumulative(
         df, keys, order,
         [Agg("_run_sum", "sum", F.col(value).cast("long")), Agg("_run_n", "count")],
-        rows_per_range=rows_per_range,
+        rows_per_range=rows_per_range, plan=plan,
     )
     return out.withColumn(name, F.col("_run_sum").cast("double") / F.col("_run_n")).drop("_run_sum", "_run_n")
 
@@ -126,10 +130,11 @@ def first_seen(df: DataFrame, keys: Sequence[str], value: Column | str, order: s
 def running_distinct_count(
     df: DataFrame, keys: Sequence[str], order: str, value: Column | str, name: str = "distinct",
     rows_per_range: int | None = None,
+    plan: tuple[int, int, int] | None = None,
 ) -> DataFrame:
     """Exact number of distinct ``value`` so far per key, emitted for repeats too."""
     flagged = first_seen(df, keys, value, order, name="_first_seen")
-    out = cumulative(flagged, keys, order, [Agg(name, "sum", F.col("_first_seen").cast("long"))], rows_per_range=rows_per_range)
+    out = cumulative(flagged, keys, order, [Agg(name, "sum", F.col("_first_seen").cast("long"))], rows_per_range=rows_per_range, plan=plan)
     return out.withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("long")).drop("_first_seen")
 
 
@@ -144,6 +149,7 @@ def count_trigger(
     count_name: str = "records",
     carry_prefix: str = "first_",
     rows_per_range: int | None = None,
+    plan: tuple[int, int, int] | None = None,
 ) -> DataFrame:
     """On every ``every``-th record of a key, its cumulative sum and count (never reset).
 
@@ -152,6 +158,6 @@ def count_trigger(
     aggs = [Agg(sum_name, "sum", F.col(value).cast("long")), Agg(count_name, "count")]
     if carry:
         aggs.append(_first_record(order, carry))
-    out = cumulative(df, keys, order, aggs, rows_per_range=rows_per_range)
+    out = cumulative(df, keys, order, aggs, rows_per_range=rows_per_range, plan=plan)
     out = out.where(F.col(count_name) % every == 0)
     return _with_carry(out, carry, carry_prefix) if carry else out

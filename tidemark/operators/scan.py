@@ -155,7 +155,11 @@ def cumulative(
     With ``inclusive`` each row's value covers the key's rows up to and including it;
     otherwise only the rows before it (an empty prefix gives null, or 0 for a count).
     ``order`` must be numeric, a date or a timestamp; rows tied on the full ordering get an
-    arbitrary but consistent order. ``plan`` reuses a ``range_plan`` of the same order axis.
+    arbitrary but consistent order.
+
+    ``plan`` is a ``range_plan`` computed elsewhere, typically on a one-column scan of the raw
+    table the rows come from; it saves this function's own statistics pass over ``df``. Any
+    plan gives the same result: it only decides how evenly the work is spread.
     """
     keys = list(keys)
     ordering = [F.col(order)] + [F.col(c) for c in tiebreak]

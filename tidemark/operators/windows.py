@@ -79,6 +79,7 @@ def sessions(
     aggs: dict[str, Column],
     tiebreak: Sequence[str] = (),
     rows_per_range: int | None = None,
+    plan: tuple[int, int, int] | None = None,
 ) -> DataFrame:
     """Split each key's rows into sessions: a row more than the gap after the previous row of
     its key (in time order) starts a new session; exactly the gap apart stays in the session.
@@ -89,7 +90,7 @@ def sessions(
     """
     t = "_sess_t"
     staged = df.withColumn(t, F.unix_micros(F.col(time).cast("timestamp")))
-    plan = range_plan(staged, t, rows_per_range)
+    plan = plan or range_plan(staged, t, rows_per_range)
     prev = cumulative(staged, keys, t, [Agg("_sess_prev", "max", F.col(t))], tiebreak=tiebreak,
                       inclusive=False, plan=plan)
     starts = prev.withColumn(
@@ -110,12 +111,13 @@ def sessions(
 
 
 def watermark_before(
-    df: DataFrame, order: str, event_time: str, name: str = "watermark", rows_per_range: int | None = None
+    df: DataFrame, order: str, event_time: str, name: str = "watermark", rows_per_range: int | None = None,
+    plan: tuple[int, int, int] | None = None,
 ) -> DataFrame:
     """Add the event-time watermark seen just before each row: the largest event time among
     rows earlier in ``order`` (null for the first row). No disorder is allowed for."""
     micros = F.unix_micros(F.col(event_time).cast("timestamp"))
-    out = cumulative(df, [], order, [Agg("_wm", "max", micros)], inclusive=False, rows_per_range=rows_per_range)
+    out = cumulative(df, [], order, [Agg("_wm", "max", micros)], inclusive=False, rows_per_range=rows_per_range, plan=plan)
     return out.withColumn(name, F.timestamp_micros("_wm")).drop("_wm")
 
 

@@ -27,6 +27,7 @@ from tidemark.operators import (
     tumbling,
     union_routes,
 )
+from tidemark.plans.common import feed_range_plan
 from tidemark.sinks import write_lines, write_typed_and_quarantine
 from tidemark.sources import read_feed
 
@@ -118,7 +119,8 @@ def click_busiest_site_per_window(
 def click_running_distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """After every US visit (in seq order), the distinct raw lines seen so far for its site."""
     us = us_clicks(spark, data_dir).select("seq", "site", "line")
-    return running_distinct_count(us, ["site"], "seq", "line", "distinct_lines").select(
+    plan = feed_range_plan(spark, data_dir, "click_lines", "seq")
+    return running_distinct_count(us, ["site"], "seq", "line", "distinct_lines", plan=plan).select(
         "seq", "site", "distinct_lines"
     )
 
@@ -126,7 +128,8 @@ def click_running_distinct_lines(spark: SparkSession, data_dir: str) -> DataFram
 def click_running_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """After every US visit (in seq order), the distinct user ids seen so far on its site."""
     us = us_clicks(spark, data_dir).select("seq", "site", "user")
-    return running_distinct_count(us, ["site"], "seq", "user", "distinct_users").select(
+    plan = feed_range_plan(spark, data_dir, "click_lines", "seq")
+    return running_distinct_count(us, ["site"], "seq", "user", "distinct_users", plan=plan).select(
         "seq", "site", "distinct_users"
     )
 
@@ -148,7 +151,8 @@ def click_report(spark: SparkSession, data_dir: str, size: str = "5 milliseconds
     tagged = union_routes(windowed, "metric").select(
         "metric", "site", "window_start", F.lit(None).cast("long").alias("seq"), "value"
     )
-    distinct = running_distinct_count(us.select("seq", "site", "line"), ["site"], "seq", "line", "value")
+    plan = feed_range_plan(spark, data_dir, "click_lines", "seq")
+    distinct = running_distinct_count(us.select("seq", "site", "line"), ["site"], "seq", "line", "value", plan=plan)
     lines = distinct.select(F.lit("distinct_lines").alias("metric"), "site",
                             F.lit(None).cast("timestamp").alias("window_start"), "seq", "value")
     return tagged.unionByName(lines)
@@ -211,8 +215,9 @@ def click_user_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 3
     clicks = one_per_seq(
         click_records(spark, data_dir).where((F.col("fields") >= 5) & (F.col("user") != ""))
     ).select("seq", "arrived_at", "user", "site")
+    plan = feed_range_plan(spark, data_dir, "click_lines", "arrived_at")
     return sessions(clicks, ["user"], "arrived_at", gap_minutes * 60 * 1_000_000,
-                    {"clicks": F.count(F.lit(1)), "sites": F.countDistinct("site")}, tiebreak=["seq"])
+                    {"clicks": F.count(F.lit(1)), "sites": F.countDistinct("site")}, tiebreak=["seq"], plan=plan)
 
 
 def click_top_sites_per_day(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -21,6 +21,7 @@ from tidemark.operators import (
     running_distinct_count,
 )
 from tidemark.operators.stateful import BlockSumProcessor
+from tidemark.plans.common import feed_range_plan
 from tidemark.sinks import write_lines, write_typed_and_quarantine
 from tidemark.sources import read_feed
 
@@ -37,21 +38,24 @@ def keyed_typed_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_block_sum(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Per key, the 64-bit sum of every complete block of ``n`` consecutive values."""
-    return block_sums(keyed_typed_values(spark, data_dir), ["key"], "seq", "value", n).select(
+    return block_sums(keyed_typed_values(spark, data_dir), ["key"], "seq", "value", n,
+                      plan=feed_range_plan(spark, data_dir, "keyed_values", "seq")).select(
         "key", "block", "block_sum", "last_seq"
     )
 
 
 def keyed_block_reduce(spark: SparkSession, data_dir: str, n: int = 10, reducer=None) -> DataFrame:
     """Per key, every complete block of ``n`` values folded in order (addition by default)."""
-    return block_reduce(keyed_typed_values(spark, data_dir), ["key"], "seq", "value", n, reducer).select(
+    return block_reduce(keyed_typed_values(spark, data_dir), ["key"], "seq", "value", n, reducer,
+                        plan=feed_range_plan(spark, data_dir, "keyed_values", "seq")).select(
         "key", "block", "block_value", "last_seq"
     )
 
 
 def keyed_block_list(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Per key, every complete block of ``n`` values as `` v1 v2 ...`` text with its sum."""
-    return block_lists(keyed_typed_values(spark, data_dir), ["key"], "seq", "value", n).select(
+    return block_lists(keyed_typed_values(spark, data_dir), ["key"], "seq", "value", n,
+                       plan=feed_range_plan(spark, data_dir, "keyed_values", "seq")).select(
         "key", "block", "values_text", "block_sum"
     )
 
@@ -59,7 +63,8 @@ def keyed_block_list(spark: SparkSession, data_dir: str, n: int = 10) -> DataFra
 def keyed_running_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """After every record, the number of distinct values its key has had so far."""
     values = keyed_typed_values(spark, data_dir)
-    return running_distinct_count(values, ["key"], "seq", "value", "distinct_values").select(
+    return running_distinct_count(values, ["key"], "seq", "value", "distinct_values",
+                                  plan=feed_range_plan(spark, data_dir, "keyed_values", "seq")).select(
         "seq", "key", "distinct_values"
     )
 

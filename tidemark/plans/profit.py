@@ -25,6 +25,7 @@ from tidemark.operators import (
     tumbling,
 )
 from tidemark.operators.scan import Agg, cumulative
+from tidemark.plans.common import feed_range_plan
 from tidemark.sinks import fan_out, start_rolling_text, write_lines, write_typed_and_quarantine
 from tidemark.sources import read_feed
 
@@ -46,6 +47,10 @@ def profit_records(spark: SparkSession, data_dir: str, padded: bool = False, tim
     return parsed.where("valid").select(*keep, "month", "category", "product", "profit")
 
 
+def _plan(spark: SparkSession, data_dir: str) -> tuple[int, int, int]:
+    return feed_range_plan(spark, data_dir, "profit_lines", "seq")
+
+
 def profit_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid profit lines as typed records with the sale date parsed (null when not a date)."""
     parsed = parse_profit_lines(read_feed(spark, data_dir, "profit_lines"), padded=True)
@@ -58,7 +63,7 @@ def profit_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def profit_running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """After every record, the month's running profit sum, with the first record's fields."""
     out = running_fold(profit_records(spark, data_dir), ["month"], "seq", "sum", "profit", "profit_sum",
-                       carry=["category", "product"])
+                       carry=["category", "product"], plan=_plan(spark, data_dir))
     return out.select("seq", "month", F.col("first_category").alias("category"),
                       F.col("first_product").alias("product"), "profit_sum")
 
@@ -66,7 +71,7 @@ def profit_running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 def profit_running_min(spark: SparkSession, data_dir: str) -> DataFrame:
     """After every record, the month's smallest profit so far, with the first record's fields."""
     out = running_fold(profit_records(spark, data_dir), ["month"], "seq", "min", "profit", "profit_min",
-                       carry=["category", "product"])
+                       carry=["category", "product"], plan=_plan(spark, data_dir))
     return out.select("seq", "month", F.col("first_category").alias("category"),
                       F.col("first_product").alias("product"), "profit_min")
 
@@ -74,14 +79,14 @@ def profit_running_min(spark: SparkSession, data_dir: str) -> DataFrame:
 def profit_running_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """After every record, the month's largest profit so far, with the first record's fields."""
     out = running_fold(profit_records(spark, data_dir), ["month"], "seq", "max", "profit", "profit_max",
-                       carry=["category", "product"])
+                       carry=["category", "product"], plan=_plan(spark, data_dir))
     return out.select("seq", "month", F.col("first_category").alias("category"),
                       F.col("first_product").alias("product"), "profit_max")
 
 
 def _extreme(spark: SparkSession, data_dir: str, largest: bool) -> DataFrame:
     out = running_extreme_record(profit_records(spark, data_dir), ["month"], "seq", "profit",
-                                 ["category", "product"], largest=largest)
+                                 ["category", "product"], largest=largest, plan=_plan(spark, data_dir))
     return out.select("seq", "month", "best_seq", F.col("best_category").alias("category"),
                       F.col("best_product").alias("product"), F.col("best_profit").alias("profit"))
 
@@ -98,7 +103,8 @@ def profit_running_max_by(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profit_running_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """After every record, the month's mean profit so far."""
-    return running_avg(profit_records(spark, data_dir), ["month"], "seq", "profit", "avg_profit").select(
+    return running_avg(profit_records(spark, data_dir), ["month"], "seq", "profit", "avg_profit",
+                       plan=_plan(spark, data_dir)).select(
         "seq", "month", "avg_profit"
     )
 
@@ -119,6 +125,7 @@ def profit_running_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
             Agg("_min_by", "min", F.struct(p.alias("v"), o.alias("t"), "category", "product")),
             Agg("_max_by", "max", F.struct(p.alias("v"), (-o).alias("t"), "category", "product")),
         ],
+        plan=_plan(spark, data_dir),
     )
     first = [F.col("_first.category").alias("category"), F.col("_first.product").alias("product")]
     metrics = F.array(
@@ -138,7 +145,8 @@ def profit_running_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 def profit_count_trigger(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """On every ``n``-th record of a month: cumulative profit sum and count, never reset."""
     out = count_trigger(profit_records(spark, data_dir, padded=True), ["month"], "seq", "profit", n,
-                        carry=["category", "product"], sum_name="profit_sum", count_name="records")
+                        carry=["category", "product"], sum_name="profit_sum", count_name="records",
+                        plan=_plan(spark, data_dir))
     return out.select("seq", "month", F.col("first_category").alias("category"),
                       F.col("first_product").alias("product"), "profit_sum", "records")
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import epoch_millis_to_timestamp, tuple_text
 from tidemark.operators import parse_delimited, sessions, sliding, tumbling, watermark_before, window_end_micros
+from tidemark.plans.common import feed_range_plan
 from tidemark.sinks import fan_out, write_lines, write_typed_and_quarantine
 from tidemark.sources import read_feed
 
@@ -59,7 +60,8 @@ def tick_session_sum(spark: SparkSession, data_dir: str, gap_ms: int = 1000) ->
 
 def ticks_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid ticks (white space around numbers allowed) with the watermark seen before each."""
-    return watermark_before(ticks(spark, data_dir, padded=True), "seq", "event_time", "watermark")
+    plan = feed_range_plan(spark, data_dir, "tick_lines", "seq")
+    return watermark_before(ticks(spark, data_dir, padded=True), "seq", "event_time", "watermark", plan=plan)
 
 
 def tick_late_rows(spark: SparkSession, data_dir: str, size_seconds: int = 2) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import joined_text
 from tidemark.operators import running_count
+from tidemark.plans.common import feed_range_plan
 from tidemark.sinks import write_lines
 from tidemark.sources import read_feed
 
@@ -30,7 +31,8 @@ def word_running_count_batch(spark: SparkSession, data_dir: str, prefix: str = "
     """After every counted line, in ascending seq, the count of its text so far."""
     lines = read_feed(spark, data_dir, "word_lines").where(starts_with(prefix))
     words = lines.select("seq", F.col("line").alias("word"))
-    return running_count(words, ["word"], "seq", "count").select("seq", "word", "count")
+    plan = feed_range_plan(spark, data_dir, "word_lines", "seq")
+    return running_count(words, ["word"], "seq", "count", plan=plan).select("seq", "word", "count")
 
 
 def run_word_count(spark: SparkSession, data_dir: str, out_dir: str) -> None:
