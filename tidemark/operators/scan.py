@@ -12,6 +12,9 @@ scan (a global watermark, keyless sessions) runs in a single partition.
 3. a window over those totals gives, per key, the carry of all earlier ranges;
 4. the carry is joined back on (key, range) and combined with the local value.
 
+A keyed scan whose rows fit in one range uses the plain per-key window; a keyless scan is
+always cut into ranges, so no plan ever gathers all rows into a single partition.
+
 The data is shuffled once by (key, range), which spreads a hot key over many tasks, plus one
 small aggregate. Only associative aggregates are offered (sum, count, min and max, the last
 two on any orderable type, including structs for "the record with the smallest value"). When
@@ -165,6 +168,11 @@ def cumulative(
     ordering = [F.col(order)] + [F.col(c) for c in tiebreak]
     end = Window.currentRow if inclusive else -1
     ranges, lo, width = plan or range_plan(df, order, rows_per_range)
+    if ranges == 1 and not keys and width > 1:
+        # A keyless window would gather every row into one partition; cut at least one range
+        # per core instead, whatever the size.
+        parallelism = max(2, df.sparkSession.sparkContext.defaultParallelism)
+        ranges, width = parallelism, math.ceil(width / parallelism)
 
     if ranges == 1:
         w = Window.partitionBy(*keys).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, end)
