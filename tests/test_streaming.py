@@ -89,3 +89,49 @@ def test_tick_sessions_stream(spark, tmp_path):
         return base + dt.timedelta(milliseconds=ms)
 
     assert rows == [(at(10000), at(12500), 7, 3), (at(12501), at(13501), 8, 1), (at(14000), at(15000), 16, 1)]
+
+
+def run_in_two_parts(spark, sf001, tmp_path, feed_name, start):
+    """Land the first half of a feed in three files and run, then land the rest and resume."""
+    table = feed(sf001, feed_name, ["seq"])
+    half = table.num_rows // 2
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    land_files(table.slice(0, half), landing, feed_name, 3)
+    run_until_done(start(landing, out, ckpt, 1))
+    land_files(table.slice(half), landing, feed_name, 2, start=3)
+    run_until_done(start(landing, out, ckpt, None))
+    return spark.read.parquet(out)
+
+
+def test_keyed_block_streams_match_batch(spark, sf001, tmp_path):
+    from tidemark.plans import keyed
+
+    sums = run_in_two_parts(spark, sf001, tmp_path / "sum", "keyed_values", lambda src, out, ckpt, m: (
+        jobs.start_keyed_blocks(spark, src, out, ckpt, max_files_per_trigger=m)))
+    assert as_set(sums.select("key", "block", "block_sum", "last_seq")) == as_set(keyed.keyed_block_sum(spark, sf001))
+    listed = run_in_two_parts(spark, sf001, tmp_path / "list", "keyed_values", lambda src, out, ckpt, m: (
+        jobs.start_keyed_blocks(spark, src, out, ckpt, listed=True, max_files_per_trigger=m)))
+    assert as_set(listed.select("key", "block", "values_text", "block_sum")) == as_set(
+        keyed.keyed_block_list(spark, sf001))
+
+
+def test_keyed_distinct_stream_matches_batch(spark, sf001, tmp_path):
+    from tidemark.plans import keyed
+
+    out = run_in_two_parts(spark, sf001, tmp_path, "keyed_values", lambda src, o, ckpt, m: (
+        jobs.start_keyed_distinct_values(spark, src, o, ckpt, max_files_per_trigger=m)))
+    assert as_set(out.select("seq", "key", "distinct_values")) == as_set(
+        keyed.keyed_running_distinct_values(spark, sf001))
+
+
+def test_profit_streams_match_batch(spark, sf001, tmp_path):
+    from tidemark.plans import profit
+
+    metrics = run_in_two_parts(spark, sf001, tmp_path / "m", "profit_lines", lambda src, o, ckpt, m: (
+        jobs.start_profit_running_metrics(spark, src, o, ckpt, max_files_per_trigger=m)))
+    cols = ["metric", "seq", "month", "category", "product", "value"]
+    assert as_set(metrics.select(*cols)) == as_set(profit.profit_running_aggregates(spark, sf001))
+    trig = run_in_two_parts(spark, sf001, tmp_path / "t", "profit_lines", lambda src, o, ckpt, m: (
+        jobs.start_profit_count_trigger(spark, src, o, ckpt, max_files_per_trigger=m)))
+    cols = ["seq", "month", "category", "product", "profit_sum", "records"]
+    assert as_set(trig.select(*cols)) == as_set(profit.profit_count_trigger(spark, sf001))

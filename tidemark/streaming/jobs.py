@@ -15,8 +15,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.stateful import RunningCountProcessor, run_keyed_stream
+from tidemark.operators.stateful import (
+    BlockListProcessor,
+    BlockSumProcessor,
+    CountTriggerProcessor,
+    DistinctValuesProcessor,
+    RunningCountProcessor,
+    RunningMetricsProcessor,
+    run_keyed_stream,
+)
 from tidemark.plans.clicks import LANDED_COLUMNS, parse_click_lines
+from tidemark.plans.keyed import parse_keyed_lines
+from tidemark.plans.profit import parse_profit_lines
 from tidemark.plans.ticks import parse_tick_lines
 from tidemark.plans.words import starts_with
 from tidemark.session import new_work_dir
@@ -24,7 +34,7 @@ from tidemark.sources import FEED_SCHEMAS, read_feed_stream
 from tidemark.streaming.runner import (
     control_stream,
     drop_end_marker,
-    run_and_close,
+    run_landed_and_closed,
     run_until_done,
     with_end_marker,
 )
@@ -143,7 +153,7 @@ def click_site_window_counts_stream(spark: SparkSession, data_dir: str) -> DataF
     """US window counts computed by the stream over the whole click feed, last windows closed."""
     work = new_work_dir(spark, "click-window-counts")
     control = f"{work}/control"
-    run_and_close(
+    run_landed_and_closed(
         spark,
         lambda: start_click_window_counts(spark, data_dir, f"{work}/out", f"{work}/checkpoint", control),
         control, FEED_SCHEMAS["click_lines"], "arrived_at",
@@ -201,7 +211,7 @@ def tick_session_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session sums of the tick feed computed by the stream, last session closed at the end."""
     work = new_work_dir(spark, "tick-sessions")
     control = f"{work}/control"
-    run_and_close(
+    run_landed_and_closed(
         spark,
         lambda: start_tick_session_stream(spark, data_dir, f"{work}/out", f"{work}/checkpoint", control),
         control, TICK_MARKER_SCHEMA, "event_time",
@@ -209,6 +219,64 @@ def tick_session_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/out").select("window_start", "window_end", "value_sum", "ticks")
 
 
+# Keyed values and profits, record by record --------------------------------------------------
+
+
+def _keyed_values(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+    stream = read_feed_stream(spark, source_dir, "keyed_values", max_files_per_trigger)
+    return parse_keyed_lines(stream).where("valid").select("seq", "key", "value")
+
+
+def start_keyed_blocks(
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, n: int = 10, listed: bool = False,
+    trigger: dict | None = None, max_files_per_trigger: int | None = None,
+):
+    """Per key, every complete block of ``n`` consecutive values: its sum and last seq, or with
+    ``listed`` its values as text and its sum. The open block lives in the state store, so a
+    restarted query finishes it with no lost or repeated blocks."""
+    values = _keyed_values(spark, source_dir, max_files_per_trigger)
+    processor = BlockListProcessor("key", "seq", "value", n) if listed else BlockSumProcessor("key", "seq", "value", n)
+    return _parquet_sink(run_keyed_stream(values, processor, ["key"], "seq"), out_dir, checkpoint, trigger)
+
+
+def start_keyed_distinct_values(
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
+    trigger: dict | None = None, max_files_per_trigger: int | None = None,
+):
+    """After every keyed record, the distinct values its key has had so far; the values seen
+    per key live in the state store."""
+    values = _keyed_values(spark, source_dir, max_files_per_trigger)
+    processor = DistinctValuesProcessor("key", "seq", "value")
+    return _parquet_sink(run_keyed_stream(values, processor, ["key"], "seq"), out_dir, checkpoint, trigger)
+
+
+def _profit_records(spark: SparkSession, source_dir: str, padded: bool, max_files_per_trigger: int | None):
+    stream = read_feed_stream(spark, source_dir, "profit_lines", max_files_per_trigger)
+    return parse_profit_lines(stream, padded=padded).where("valid").select(
+        "seq", "month", "category", "product", "profit")
+
+
+def start_profit_running_metrics(
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
+    trigger: dict | None = None, max_files_per_trigger: int | None = None,
+):
+    """After every profit record, its month's running sum, minimum, maximum and minimum and
+    maximum records, as five rows tagged by ``metric``."""
+    records = _profit_records(spark, source_dir, False, max_files_per_trigger)
+    out = run_keyed_stream(records, RunningMetricsProcessor(), ["month"], "seq")
+    return _parquet_sink(out, out_dir, checkpoint, trigger)
+
+
+def start_profit_count_trigger(
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, n: int = 5,
+    trigger: dict | None = None, max_files_per_trigger: int | None = None,
+):
+    """On every ``n``-th profit record of a month, the month's cumulative sum and count."""
+    records = _profit_records(spark, source_dir, True, max_files_per_trigger)
+    out = run_keyed_stream(records, CountTriggerProcessor(n), ["month"], "seq")
+    return _parquet_sink(out, out_dir, checkpoint, trigger)
+
+
 # DuckDB reference SQL over the feed tables, used by the tests.
 
 CLICK_STREAM_INGEST_SQL = """

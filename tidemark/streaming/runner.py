@@ -76,3 +76,13 @@ def run_and_close(
     run_until_done(start())
     close_input(spark, control_dir, schema, time_column)
     run_until_done(start())
+
+
+def run_landed_and_closed(
+    spark: SparkSession, start: Callable[[], StreamingQuery], control_dir: str, schema: str, time_column: str
+) -> None:
+    """One run over input that has fully landed, for a stream read without a per-trigger file
+    limit: such a stream takes every landed file, marker included, into its first micro-batch,
+    so the marker cannot overtake data and a single run emits every window."""
+    close_input(spark, control_dir, schema, time_column)
+    run_until_done(start())
