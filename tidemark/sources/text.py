@@ -19,7 +19,7 @@ def read_text_lines(spark: SparkSession, path: str, with_order: bool = False) ->
     """
     if not with_order:
         return spark.read.text(path)
-    whole = spark.read.option("wholetext", "true").text(path).where(F.length("value") > 0)
+    whole = spark.read.text(path, wholetext=True).where(F.length("value") > 0)
     # One trailing newline ends the last line; it does not start another one.
     body = F.regexp_replace(F.col("value"), r"\n\z", "")
     return whole.select(
