@@ -33,6 +33,8 @@ HOT_ROWS_CONF = "tidemark.join.hotKeyRows"
 SAMPLE_CONF = "tidemark.join.hotKeySample"
 DEFAULT_HOT_ROWS = 2_000_000
 DEFAULT_SAMPLE = 0.01
+# Upper bound on the broadcast list of hot keys; beyond it the join is left to adaptive execution.
+MAX_HOT_KEYS = 100_000
 
 
 def hot_keys(df: DataFrame, key: str, hot_rows: int, fraction: float) -> DataFrame | None:
@@ -43,8 +45,8 @@ def hot_keys(df: DataFrame, key: str, hot_rows: int, fraction: float) -> DataFra
         sample = sample.sample(fraction=fraction, seed=17)
     threshold = max(1, int(hot_rows * fraction))
     hot = sample.groupBy(key).count().where(F.col("count") >= threshold).select(key)
-    keys = hot.collect()
-    if not keys:
+    keys = hot.limit(MAX_HOT_KEYS + 1).collect()
+    if not keys or len(keys) > MAX_HOT_KEYS:
         return None
     return df.sparkSession.createDataFrame(keys, hot.schema)
 
