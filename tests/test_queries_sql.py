@@ -20,6 +20,8 @@ CASES = {
     "cab_avg_passengers_by_pickup": (cab.cab_avg_passengers_by_pickup, cab.CAB_AVG_PASSENGERS_BY_PICKUP_SQL),
     "cab_avg_passengers_by_driver": (cab.cab_avg_passengers_by_driver, cab.CAB_AVG_PASSENGERS_BY_DRIVER_SQL),
     "cab_typed_trips": (cab.cab_typed_trips, cab.CAB_TYPED_TRIPS_SQL),
+    "cab_driver_spellings": (cab.cab_driver_spellings, cab.CAB_DRIVER_SPELLINGS_SQL),
+    "click_country_spellings": (clicks.click_country_spellings, clicks.CLICK_COUNTRY_SPELLINGS_SQL),
     "person_place_inner_join": (people.person_place_inner_join, people.PERSON_PLACE_INNER_JOIN_SQL),
     "person_place_left_join": (people.person_place_left_join, people.PERSON_PLACE_LEFT_JOIN_SQL),
     "person_place_right_join": (people.person_place_right_join, people.PERSON_PLACE_RIGHT_JOIN_SQL),

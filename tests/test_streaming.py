@@ -8,6 +8,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 from conftest import rows_of_spark
+from pyspark.sql import functions as F
 
 from tidemark.plans import clicks, words
 from tidemark.sources import FEED_SCHEMAS
@@ -135,3 +136,25 @@ def test_profit_streams_match_batch(spark, sf001, tmp_path):
         jobs.start_profit_count_trigger(spark, src, o, ckpt, max_files_per_trigger=m)))
     cols = ["seq", "month", "category", "product", "profit_sum", "records"]
     assert as_set(trig.select(*cols)) == as_set(profit.profit_count_trigger(spark, sf001))
+
+
+def test_block_reduce_stream_and_tick_fan_out(spark, sf001, tmp_path):
+    from tidemark.plans import keyed, ticks
+
+    folded = run_in_two_parts(spark, sf001, tmp_path / "r", "keyed_values", lambda src, o, ckpt, m: (
+        jobs.start_keyed_block_reduce(spark, src, o, ckpt, reducer=max, max_files_per_trigger=m)))
+    batch = keyed.keyed_block_reduce(spark, sf001, reducer=lambda a, b: F.greatest(a, b))
+    assert as_set(folded.select("key", "block", "block_value", "last_seq")) == as_set(batch)
+
+    table = feed(sf001, "tick_lines", ["seq"])
+    landing, out, ckpt, control = (str(tmp_path / n) for n in ("landing", "out", "ckpt", "control"))
+    land_files(table, landing, "tick_lines", 1)
+    run_and_close(spark, lambda: jobs.start_tick_sliding_fan_out(spark, landing, out, ckpt, control),
+                  control, jobs.TICK_MARKER_SCHEMA, "event_time")
+    # With all ticks in one micro-batch nothing is behind the watermark: plain sliding sums.
+    streamed = spark.read.parquet(f"{out}/table").select("window_start", "window_end", "value_sum")
+    padded = ticks.ticks(spark, sf001, padded=True)
+    expected = ticks.sliding(padded, [], "event_time", "4 seconds", "2 seconds",
+                             {"value_sum": F.sum(F.col("value").cast("long"))})
+    assert as_set(streamed) == as_set(expected)
+    assert spark.read.text(f"{out}/rolling").count() == streamed.count()

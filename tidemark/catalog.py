@@ -10,6 +10,8 @@ QUERIES = {
     "cab_avg_passengers_by_pickup": cab.cab_avg_passengers_by_pickup,
     "cab_avg_passengers_by_driver": cab.cab_avg_passengers_by_driver,
     "cab_typed_trips": cab.cab_typed_trips,
+    "cab_driver_spellings": cab.cab_driver_spellings,
+    "click_country_spellings": clicks.click_country_spellings,
     "person_place_inner_join": people.person_place_inner_join,
     "person_place_left_join": people.person_place_left_join,
     "person_place_right_join": people.person_place_right_join,

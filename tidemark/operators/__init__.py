@@ -17,7 +17,7 @@ from tidemark.operators.joins import (
     padded_join,
     right_outer_join,
 )
-from tidemark.operators.records import one_per_seq, parse_delimited, quarantined_rows, valid_rows
+from tidemark.operators.records import keyed_raw, one_per_seq, parse_delimited, quarantined_rows, valid_rows
 from tidemark.operators.routing import parity_routes, split_routes, union_routes
 from tidemark.operators.running import (
     count_trigger,
@@ -58,6 +58,7 @@ __all__ = [
     "group_sum",
     "inner_join",
     "iterate_until",
+    "keyed_raw",
     "keyed_reduce",
     "last_instant",
     "left_outer_join",

@@ -56,6 +56,12 @@ def parse_delimited(
     return df.select(*keep, F.col(line), *parsed, F.coalesce(ok, F.lit(False)).alias(valid))
 
 
+def keyed_raw(df: DataFrame, index: int, name: str = "key", line: str = "line") -> DataFrame:
+    """Field ``index`` of each line as ``name``, keeping the whole raw line next to it (for
+    counting distinct raw lines per key)."""
+    return df.withColumn(name, field(split_fields(line), index))
+
+
 def valid_rows(parsed: DataFrame, columns: Sequence[str], valid: str = "valid") -> DataFrame:
     """The typed rows of valid lines, with the given columns."""
     return parsed.where(F.col(valid)).select(*columns)

@@ -139,6 +139,30 @@ class RunningCountProcessor(KeyedProcessor):
         return state, [{self.order: int(record[self.order]), self.key: record[self.key], self.name: state}]
 
 
+class BlockReduceProcessor(KeyedProcessor):
+    """Folds every block of ``n`` consecutive values of a key with ``reducer`` (a function of
+    two numbers, addition by default), emits the result, then resets; the running fold of the
+    open block is the state."""
+
+    def __init__(self, key: str, order: str, value: str, n: int = 10, reducer=None):
+        self.key, self.order, self.value, self.n = key, order, value, n
+        self.reducer = reducer or (lambda a, b: a + b)
+        self.output_schema = f"{key} BIGINT, block BIGINT, block_value BIGINT, last_{order} BIGINT"
+
+    def initial_state(self):
+        return {"block": 0, "count": 0, "acc": None}
+
+    def process(self, state, record):
+        v = int(record[self.value])
+        acc = v if state["acc"] is None else self.reducer(state["acc"], v)
+        count = state["count"] + 1
+        if count < self.n:
+            return {"block": state["block"], "count": count, "acc": acc}, []
+        row = {self.key: int(record[self.key]), "block": state["block"], "block_value": acc,
+               f"last_{self.order}": int(record[self.order])}
+        return {"block": state["block"] + 1, "count": 0, "acc": None}, [row]
+
+
 class BlockListProcessor(KeyedProcessor):
     """Emits every block of ``n`` consecutive values of a key as text (each value preceded by
     one space) with its sum, then resets; the open block's values are the state."""

@@ -84,6 +84,22 @@ def cab_avg_passengers_by_driver(spark: SparkSession, data_dir: str) -> DataFram
     return group_avg(counted_trips(spark, data_dir), ["driver"], "passengers", "avg_passengers")
 
 
+def cab_driver_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Driver names written in more than one way (case or spacing), over valid trip records.
+
+    One row per normalised name (lower case, runs of white space made one space, trimmed)
+    with two or more exact spellings: the number of spellings and of records. Exact-text
+    grouping, as in the passenger statistics, counts these as different drivers.
+    """
+    trips = cab_typed_trips(spark, data_dir)
+    name = F.trim(F.regexp_replace(F.lower(F.col("driver")), r"\s+", " "))
+    return (
+        trips.groupBy(name.alias("driver_key"))
+        .agg(F.countDistinct("driver").alias("spellings"), F.count(F.lit(1)).alias("records"))
+        .where(F.col("spellings") >= 2)
+    )
+
+
 def run_cab_jobs(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the cab outputs below ``out_dir``, replacing earlier runs.
 
@@ -139,3 +155,10 @@ SELECT seq, a[1] AS cab_id, a[2] AS plate, a[3] AS cab_type, a[4] AS driver, on_
 FROM p
 WHERE n >= 7 AND (NOT on_trip OR (n >= 8 AND pass IS NOT NULL))
 """
+
+CAB_DRIVER_SPELLINGS_SQL = f"""
+WITH trips AS ({CAB_TYPED_TRIPS_SQL})
+SELECT trim(regexp_replace(lower(driver), '\\s+', ' ', 'g')) AS driver_key,
+       COUNT(DISTINCT driver) AS spellings, COUNT(*) AS records
+FROM trips GROUP BY 1 HAVING COUNT(DISTINCT driver) >= 2
+"""

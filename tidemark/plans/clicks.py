@@ -28,6 +28,7 @@ from tidemark.operators import (
     union_routes,
 )
 from tidemark.plans.common import feed_range_plan
+from tidemark.session import new_work_dir
 from tidemark.sinks import write_lines, write_typed_and_quarantine
 from tidemark.sources import read_feed
 
@@ -250,10 +251,24 @@ def click_line_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.unionByName(repeats).where(F.col("rows") > 0)
 
 
+def click_country_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct records per exact country text, with its trimmed upper-case form and whether
+    the text already is that form: it sizes what an exact country filter leaves out."""
+    records = one_per_seq(click_records(spark, data_dir).where(F.col("fields") >= 5))
+    normalized = F.upper(F.trim(F.col("country")))
+    return records.groupBy("country").agg(F.count(F.lit(1)).alias("records")).select(
+        "country",
+        F.upper(F.trim(F.col("country"))).alias("normalized"),
+        (F.col("country") == normalized).alias("exact"),
+        "records",
+    )
+
+
 def run_click_report(spark: SparkSession, data_dir: str, out_dir: str, size: str = "5 milliseconds") -> None:
-    """Read the feed once into a staged table of distinct US records, then write each metric
-    of the report to its own text output, replacing earlier runs."""
-    staged = f"{out_dir}/_us_clicks"
+    """Read the feed once into a staged table of distinct US records (in the shared checkpoint
+    folder, which also cuts the lineage), then write each metric of the report to its own text
+    output, replacing earlier runs."""
+    staged = f"{new_work_dir(spark, 'click-report')}/us_clicks"
     us_clicks(spark, data_dir).write.mode("overwrite").parquet(staged)
     us = spark.read.parquet(staged)
     counts = site_window_counts(us, size)
@@ -399,6 +414,11 @@ SELECT user, make_timestamp(MIN(us)) AS session_start, make_timestamp(MAX(us) +
 FROM s GROUP BY user, sid
 """
 
+CLICK_COUNTRY_SPELLINGS_SQL = _CLICKS + """
+SELECT country, upper(trim(country)) AS normalized, country = upper(trim(country)) AS exact, COUNT(*) AS records
+FROM c WHERE n >= 5 GROUP BY country
+"""
+
 CLICK_LINE_QUALITY_REPORT_SQL = """
 WITH per_seq AS (SELECT seq, COUNT(*) AS copies, MIN(line) AS line FROM click_lines GROUP BY seq),
 f AS (SELECT seq, line, string_split(line, ',') AS a FROM per_seq),

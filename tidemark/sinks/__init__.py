@@ -2,6 +2,7 @@
 
 from tidemark.sinks.text import (
     fan_out,
+    fan_out_batches,
     hourly_bucket,
     start_rolling_text,
     write_lines,
@@ -11,6 +12,7 @@ from tidemark.sinks.text import (
 
 __all__ = [
     "fan_out",
+    "fan_out_batches",
     "hourly_bucket",
     "start_rolling_text",
     "write_lines",

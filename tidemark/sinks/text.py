@@ -69,6 +69,38 @@ def fan_out(df: DataFrame, writers: Iterable[Callable[[DataFrame], None]]) -> No
         cached.unpersist()
 
 
+def fan_out_batches(
+    stream: DataFrame,
+    writers: Iterable[Callable[[DataFrame, int], None]],
+    checkpoint: str,
+    trigger: dict | None = None,
+    output_mode: str = "append",
+):
+    """Send every micro-batch of a stream to several sinks, computing it once per batch.
+
+    Each writer gets the persisted batch and its batch id; writers should replace the output
+    of that batch id (for example a ``batch_id=N`` folder written with overwrite) so a batch
+    replayed after a failure is not written twice. Returns the started query.
+    """
+    writers = list(writers)
+
+    def write_all(batch: DataFrame, batch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for write in writers:
+                write(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return (
+        stream.writeStream.foreachBatch(write_all)
+        .outputMode(output_mode)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
 def hourly_bucket(ts: Column) -> Column:
     """Folder name of the hour that ``ts`` falls in, such as ``2026-03-02--13``."""
     return F.date_format(ts, "yyyy-MM-dd--HH")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.stateful import (
     BlockListProcessor,
+    BlockReduceProcessor,
     BlockSumProcessor,
     CountTriggerProcessor,
     DistinctValuesProcessor,
@@ -29,7 +30,9 @@ from tidemark.plans.keyed import parse_keyed_lines
 from tidemark.plans.profit import parse_profit_lines
 from tidemark.plans.ticks import parse_tick_lines
 from tidemark.plans.words import starts_with
+from tidemark.functions import tuple_text
 from tidemark.session import new_work_dir
+from tidemark.sinks import fan_out_batches, hourly_bucket
 from tidemark.sources import FEED_SCHEMAS, read_feed_stream
 from tidemark.streaming.runner import (
     control_stream,
@@ -207,6 +210,35 @@ def start_tick_window_stream(
     return _parquet_sink(out, out_dir, checkpoint, trigger)
 
 
+def start_tick_sliding_fan_out(
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, control_dir: str,
+    size: str = "4 seconds", slide: str = "2 seconds", trigger: dict | None = None,
+    max_files_per_trigger: int | None = None, console: bool = False,
+):
+    """Sliding-window tick sums delivered to several sinks from one computation per
+    micro-batch: rolling text files in hourly folders, a Parquet output and, optionally, the
+    console. Each micro-batch replaces its own ``batch_id=N`` folders, so replays are
+    idempotent."""
+    ticks = _tick_stream(spark, source_dir, control_dir, max_files_per_trigger)
+    sums = ticks.groupBy(F.window("event_time", size, slide).alias("w")).agg(
+        F.sum(F.col("value").cast("long")).alias("value_sum"))
+    out = sums.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "value_sum")
+    line = tuple_text("window_start", "window_end", "value_sum")
+
+    def rolling(batch: DataFrame, batch_id: int) -> None:
+        batch.select(line.alias("value"), hourly_bucket(F.col("window_start")).alias("bucket")).write.mode(
+            "overwrite").partitionBy("bucket").text(f"{out_dir}/rolling/batch_id={batch_id}")
+
+    def table(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/table/batch_id={batch_id}")
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        batch.show(truncate=False)
+
+    writers = [rolling, table] + ([show] if console else [])
+    return fan_out_batches(out, writers, checkpoint, trigger)
+
+
 def tick_session_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session sums of the tick feed computed by the stream, last session closed at the end."""
     work = new_work_dir(spark, "tick-sessions")
@@ -239,6 +271,17 @@ def start_keyed_blocks(
     return _parquet_sink(run_keyed_stream(values, processor, ["key"], "seq"), out_dir, checkpoint, trigger)
 
 
+def start_keyed_block_reduce(
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, n: int = 10, reducer=None,
+    trigger: dict | None = None, max_files_per_trigger: int | None = None,
+):
+    """Per key, every complete block of ``n`` values folded in order by ``reducer`` (a Python
+    function of two numbers, addition by default); the open block's fold is the state."""
+    values = _keyed_values(spark, source_dir, max_files_per_trigger)
+    processor = BlockReduceProcessor("key", "seq", "value", n, reducer)
+    return _parquet_sink(run_keyed_stream(values, processor, ["key"], "seq"), out_dir, checkpoint, trigger)
+
+
 def start_keyed_distinct_values(
     spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
