@@ -77,6 +77,9 @@ CASES = {
     "click_stream_ingest": (streams.click_stream_ingest, streams.CLICK_STREAM_INGEST_SQL),
     "click_site_window_counts_stream": (streams.click_site_window_counts_stream,
                                         clicks.CLICK_SITE_WINDOW_COUNTS_SQL),
+    "tick_tumbling_on_time_sum_stream": (streams.tick_tumbling_on_time_sum_stream,
+                                         ticks.TICK_TUMBLING_ON_TIME_SUM_SQL),
+    "tick_sliding_sum_stream": (streams.tick_sliding_sum_stream, ticks.TICK_SLIDING_SUM_ON_TIME_SQL),
 }
 
 # Jobs whose work runs through the range-split running scan.

@@ -158,3 +158,20 @@ def test_block_reduce_stream_and_tick_fan_out(spark, sf001, tmp_path):
                              {"value_sum": F.sum(F.col("value").cast("long"))})
     assert as_set(streamed) == as_set(expected)
     assert spark.read.text(f"{out}/rolling").count() == streamed.count()
+
+
+def test_on_time_windows_stream_matches_batch_across_restarts(spark, sf001, tmp_path):
+    from tidemark.plans import ticks
+    from tidemark.streaming.event_time import flush_windows, read_windows
+
+    table = feed(sf001, "tick_lines", ["seq"])
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    third = table.num_rows // 3
+    land_files(table.slice(0, third), landing, "tick_lines", 3)
+    run_until_done(jobs.start_tick_on_time_windows(spark, landing, out, ckpt, max_files_per_trigger=1))
+    land_files(table.slice(third), landing, "tick_lines", 4, start=3)
+    run_until_done(jobs.start_tick_on_time_windows(spark, landing, out, ckpt, max_files_per_trigger=2))
+    flush_windows(spark, ckpt, out)
+    assert as_set(read_windows(spark, out)) == as_set(ticks.tick_tumbling_on_time_sum(spark, sf001))
+    late = spark.read.parquet(f"{out}/late").select("seq")
+    assert sorted(r.seq for r in late.collect()) == sorted(r.seq for r in ticks.tick_late_rows(spark, sf001).collect())

@@ -67,6 +67,8 @@ QUERIES = {
     "tick_tumbling_on_time_sum": ticks.tick_tumbling_on_time_sum,
     "tick_sliding_sum_on_time": ticks.tick_sliding_sum_on_time,
     "tick_session_sum_stream": streams.tick_session_sum_stream,
+    "tick_tumbling_on_time_sum_stream": streams.tick_tumbling_on_time_sum_stream,
+    "tick_sliding_sum_stream": streams.tick_sliding_sum_stream,
 }
 
 JOB_SETS = {

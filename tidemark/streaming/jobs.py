@@ -31,6 +31,7 @@ from tidemark.plans.profit import parse_profit_lines
 from tidemark.plans.ticks import parse_tick_lines
 from tidemark.plans.words import starts_with
 from tidemark.functions import tuple_text
+from tidemark.streaming.event_time import flush_windows, read_windows, start_on_time_windows
 from tidemark.session import new_work_dir
 from tidemark.sinks import fan_out_batches, hourly_bucket
 from tidemark.sources import FEED_SCHEMAS, read_feed_stream
@@ -239,6 +240,35 @@ def start_tick_sliding_fan_out(
     return fan_out_batches(out, writers, checkpoint, trigger)
 
 
+def start_tick_on_time_windows(
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, size_seconds: int = 2,
+    slide_seconds: int | None = None, trigger: dict | None = None, max_files_per_trigger: int | None = None,
+):
+    """Tick value sums per event-time window (tumbling, or sliding with ``slide_seconds``) where
+    a tick adds only to windows the watermark seen just before it has not passed; late ticks go
+    to ``out_dir/late``. See ``tidemark.streaming.event_time``."""
+    data = read_feed_stream(spark, source_dir, "tick_lines", max_files_per_trigger)
+    records = parse_tick_lines(data, padded=True).where("valid").select("seq", "epoch_ms", "value")
+    slide_ms = slide_seconds * 1000 if slide_seconds else None
+    return start_on_time_windows(spark, records, out_dir, checkpoint, size_seconds * 1000, slide_ms, trigger)
+
+
+def tick_tumbling_on_time_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-second on-time window sums of the tick feed, run as a stream and flushed at the end."""
+    work = new_work_dir(spark, "tick-on-time")
+    run_until_done(start_tick_on_time_windows(spark, data_dir, f"{work}/out", f"{work}/checkpoint"))
+    flush_windows(spark, f"{work}/checkpoint", f"{work}/out")
+    return read_windows(spark, f"{work}/out")
+
+
+def tick_sliding_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-second windows every two seconds of on-time tick sums, run as a stream."""
+    work = new_work_dir(spark, "tick-sliding")
+    run_until_done(start_tick_on_time_windows(spark, data_dir, f"{work}/out", f"{work}/checkpoint", 4, 2))
+    flush_windows(spark, f"{work}/checkpoint", f"{work}/out")
+    return read_windows(spark, f"{work}/out").select("window_start", "window_end", "value_sum")
+
+
 def tick_session_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session sums of the tick feed computed by the stream, last session closed at the end."""
     work = new_work_dir(spark, "tick-sessions")
