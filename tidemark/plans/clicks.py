@@ -196,10 +196,12 @@ def click_approx_distinct_users(spark: SparkSession, data_dir: str, relative_err
     )
 
 
-def click_time_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+def click_time_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1_000) -> DataFrame:
     """Per site: record count and approximate median and 95th percentile of seconds spent.
 
-    The quantile sketch keeps a rank error of at most ``records / accuracy`` positions.
+    The quantile sketch keeps a rank error of at most ``records / accuracy`` positions (0.1% by
+    default, a tenth of the 1% allowed); its size grows with ``accuracy``, not with the site's
+    record count, and sketches merge across tasks.
     """
     clicks = one_per_seq(
         click_records(spark, data_dir, padded_seconds=True).where((F.col("fields") >= 6) & F.col("seconds").isNotNull())
