@@ -166,3 +166,16 @@ def test_salted_join_equals_plain_join(spark, how):
         assert salted.count() == plain.count()
     finally:
         spark.conf.unset("tidemark.join.hotKeySample")
+
+
+def test_two_phase_top_k_equals_single_phase(spark):
+    from tidemark.operators import top_k_per_group
+
+    rng = random.Random(3)
+    rows = [(d, f"s{i}", rng.randint(0, 20)) for d in range(3) for i in range(500)]
+    df = spark.createDataFrame(rows, "day INT, site STRING, clicks INT")
+    rank = [F.col("clicks").desc(), F.col("site").asc()]
+    one = top_k_per_group(df, ["day"], rank, 10)
+    two = top_k_per_group(df, ["day"], rank, 10, spread_by=F.col("site"), buckets=7)
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, two.collect()))
+    assert one.count() == 30

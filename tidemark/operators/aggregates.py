@@ -40,15 +40,29 @@ def top_row_by(df: DataFrame, value: str, tiebreak: Sequence[str] = ()) -> DataF
 
 
 def top_k_per_group(
-    df: DataFrame, groups: Sequence[str], rank: Sequence[Column], k: int, name: str = "rank"
+    df: DataFrame,
+    groups: Sequence[str],
+    rank: Sequence[Column],
+    k: int,
+    name: str = "rank",
+    spread_by: Column | None = None,
+    buckets: int = 64,
 ) -> DataFrame:
-    """The first ``k`` rows of each group by ``rank`` (ascending columns), numbered from 1.
+    """The first ``k`` rows of each group by ``rank`` (ascending sort columns), numbered from 1.
 
-    Groups are the already-aggregated rows (one per group member), so each window partition
-    holds one group's candidates.
+    With ``spread_by`` (a column that tells the rows of a group apart, such as a site) the
+    ranking runs in two phases so that a large group is not sorted by one task: first the top
+    ``k`` within each (group, hash bucket of ``spread_by``), then the top ``k`` of those
+    candidates per group. It is exact when ``rank`` orders the rows of a group totally, since
+    every row of a group's top ``k`` is in the top ``k`` of its own bucket.
     """
     from pyspark.sql import Window
 
+    if spread_by is not None:
+        bucket = F.pmod(F.xxhash64(spread_by), F.lit(buckets))
+        local = Window.partitionBy(*groups, bucket).orderBy(*rank)
+        df = df.withColumn("_local_rank", F.row_number().over(local)).where(F.col("_local_rank") <= k).drop(
+            "_local_rank")
     w = Window.partitionBy(*groups).orderBy(*rank)
     return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= k)
 

@@ -227,7 +227,8 @@ def click_top_sites_per_day(spark: SparkSession, data_dir: str, k: int = 10) ->
     """Per UTC day, the ``k`` sites with the most US visits, ranked (ties by site)."""
     us = us_clicks(spark, data_dir)
     daily = us.groupBy(F.to_date("arrived_at").alias("day"), "site").agg(F.count(F.lit(1)).alias("clicks"))
-    top = top_k_per_group(daily, ["day"], [F.col("clicks").desc(), F.col("site").asc()], k, "rank")
+    top = top_k_per_group(daily, ["day"], [F.col("clicks").desc(), F.col("site").asc()], k, "rank",
+                          spread_by=F.col("site"))
     return top.select("day", "rank", "site", "clicks")
 
 
