@@ -116,7 +116,7 @@ def run_cab_jobs(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     write_lines(driver, tuple_text("driver", "avg_passengers"), f"{out_dir}/avg_by_driver", single_file=True)
 
 
-# DuckDB reference SQL over the feed tables, used by the tests. Each states the query's result.
+# DuckDB SQL over the feed tables that states each job's result; the tests compare the jobs with it.
 
 _CAB_COUNTED = """
 WITH f AS (SELECT seq, string_split(line, ',') AS a FROM cab_lines),

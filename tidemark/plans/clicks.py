@@ -293,7 +293,7 @@ def run_click_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     write_typed_and_quarantine(parsed, valid, LANDED_COLUMNS, f"{out_dir}/clicks")
 
 
-# DuckDB reference SQL over the feed tables, used by the tests.
+# DuckDB SQL over the feed tables that states each job's result; the tests compare the jobs with it.
 
 _CLICKS = """
 WITH d AS (SELECT DISTINCT seq, arrived_at, line FROM click_lines),

@@ -116,7 +116,7 @@ def run_keyed_jobs(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     write_lines(keyed_block_sum(spark, data_dir), F.col("block_sum").cast("string"), f"{out_dir}/block_sums")
 
 
-# DuckDB reference SQL over the feed tables, used by the tests.
+# DuckDB SQL over the feed tables that states each job's result; the tests compare the jobs with it.
 
 _KEYED = """
 WITH f AS (SELECT seq, string_split(line, ',') AS a FROM keyed_values),

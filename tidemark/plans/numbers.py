@@ -80,7 +80,7 @@ def run_number_jobs(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     result.trace.write.mode("overwrite").parquet(f"{out_dir}/iterate_trace")
 
 
-# DuckDB reference SQL over the feed tables, used by the tests.
+# DuckDB SQL over the feed tables that states each job's result; the tests compare the jobs with it.
 
 NUMBER_TYPED_VALUES_SQL = """
 SELECT seq, TRY_CAST(line AS INTEGER) AS n FROM number_lines

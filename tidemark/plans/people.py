@@ -98,7 +98,7 @@ def run_people_jobs(spark: SparkSession, data_dir: str, out_dir: str) -> None:
                     single_file=how != "right")
 
 
-# DuckDB reference SQL over the feed tables, used by the tests.
+# DuckDB SQL over the feed tables that states each job's result; the tests compare the jobs with it.
 
 _PEOPLE = """
 WITH pf AS (SELECT seq, string_split(line, ',') AS a FROM person_lines),

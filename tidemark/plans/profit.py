@@ -216,7 +216,7 @@ def start_profit_tumbling_stream(spark: SparkSession, source_dir: str, out_dir:
     return start_rolling_text(windows, line, F.col("w.start"), out_dir, checkpoint, trigger=trigger)
 
 
-# DuckDB reference SQL over the feed tables, used by the tests.
+# DuckDB SQL over the feed tables that states each job's result; the tests compare the jobs with it.
 
 _PROFIT_STRICT = """
 WITH f AS (SELECT seq, arrived_at, string_split(line, ',') AS a FROM profit_lines),

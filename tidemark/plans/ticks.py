@@ -117,7 +117,7 @@ def run_tick_jobs(spark: SparkSession, data_dir: str, out_dir: str) -> None:
                 f"{out_dir}/on_time_windows")
 
 
-# DuckDB reference SQL over the feed tables, used by the tests.
+# DuckDB SQL over the feed tables that states each job's result; the tests compare the jobs with it.
 
 _TICKS_STRICT = """
 WITH f AS (SELECT seq, string_split(line, ',') AS a FROM tick_lines),

@@ -40,7 +40,7 @@ def run_word_count(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     write_lines(word_count(spark, data_dir), joined_text("word", "count"), f"{out_dir}/word_count", single_file=True)
 
 
-# DuckDB reference SQL over the feed tables, used by the tests.
+# DuckDB SQL over the feed tables that states each job's result; the tests compare the jobs with it.
 
 WORD_COUNT_SQL = """
 SELECT line AS word, COUNT(*) AS count FROM word_lines WHERE starts_with(line, 'N') GROUP BY line

@@ -350,7 +350,7 @@ def start_profit_count_trigger(
     return _parquet_sink(out, out_dir, checkpoint, trigger)
 
 
-# DuckDB reference SQL over the feed tables, used by the tests.
+# DuckDB SQL over the feed tables that states each job's result; the tests compare the jobs with it.
 
 CLICK_STREAM_INGEST_SQL = """
 WITH d AS (SELECT DISTINCT seq, arrived_at, line FROM click_lines),
