@@ -1,4 +1,4 @@
-"""Each feed job equals its DuckDB reference SQL on whole test tables.
+"""Each feed job equals the DuckDB SQL that states its result, on whole test tables.
 
 The jobs run over the sf0.01 tables and over the odd tables (nulls, repeated rows and keys).
 Jobs built on running scans run a second time with tiny order ranges, so the range-split path
