@@ -179,3 +179,18 @@ def test_two_phase_top_k_equals_single_phase(spark):
     two = top_k_per_group(df, ["day"], rank, 10, spread_by=F.col("site"), buckets=7)
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, two.collect()))
     assert one.count() == 30
+
+
+def test_utc_day_ignores_session_time_zone(spark):
+    import datetime as dt
+
+    from tidemark.functions import utc_day
+
+    # 2026-03-03 02:00 UTC is still 2 March in New York.
+    df = spark.createDataFrame([(1772503200,)], "s BIGINT").select(F.timestamp_seconds("s").alias("ts"))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = df.select(utc_day("ts").alias("utc"), F.to_date("ts").alias("local")).first()
+        assert row.utc == dt.date(2026, 3, 3) and row.local == dt.date(2026, 3, 2)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

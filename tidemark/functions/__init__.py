@@ -9,6 +9,7 @@ from tidemark.functions.fields import (
     parse_day_month_year,
     parse_int,
     split_fields,
+    utc_day,
 )
 from tidemark.functions.text import joined_text, spaced_values, tuple_text
 
@@ -24,4 +25,5 @@ __all__ = [
     "spaced_values",
     "split_fields",
     "tuple_text",
+    "utc_day",
 ]

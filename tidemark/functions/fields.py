@@ -73,3 +73,8 @@ def epoch_millis_to_timestamp(ms: Column | str) -> Column:
     """Timestamp that is ``ms`` milliseconds after 1970-01-01 UTC; null when out of range."""
     ms = _col(ms)
     return F.when(ms.between(-_MAX_EPOCH_MILLIS, _MAX_EPOCH_MILLIS), F.timestamp_millis(ms))
+
+
+def utc_day(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions import field, field_count, parse_int, split_fields, tuple_text
+from tidemark.functions import field, field_count, parse_int, split_fields, tuple_text, utc_day
 from tidemark.operators import (
     last_instant,
     one_per_seq,
@@ -175,7 +175,7 @@ def click_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def click_daily_site_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day and site, over all countries: visits, distinct users and total seconds."""
     clicks = one_per_seq(click_records(spark, data_dir, padded_seconds=True).where(F.col("fields") >= 5))
-    return clicks.groupBy(F.to_date("arrived_at").alias("day"), "site").agg(
+    return clicks.groupBy(utc_day("arrived_at").alias("day"), "site").agg(
         F.count(F.lit(1)).alias("clicks"),
         F.countDistinct("user").alias("users"),
         F.sum(F.col("seconds").cast("long")).alias("seconds_total"),
@@ -226,7 +226,7 @@ def click_user_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 3
 def click_top_sites_per_day(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Per UTC day, the ``k`` sites with the most US visits, ranked (ties by site)."""
     us = us_clicks(spark, data_dir)
-    daily = us.groupBy(F.to_date("arrived_at").alias("day"), "site").agg(F.count(F.lit(1)).alias("clicks"))
+    daily = us.groupBy(utc_day("arrived_at").alias("day"), "site").agg(F.count(F.lit(1)).alias("clicks"))
     top = top_k_per_group(daily, ["day"], [F.col("clicks").desc(), F.col("site").asc()], k, "rank",
                           spread_by=F.col("site"))
     return top.select("day", "rank", "site", "clicks")
