@@ -18,8 +18,6 @@ from tidemark.operators import group_avg, group_sum, top_row_by
 from tidemark.sinks import write_lines, write_typed_and_quarantine
 from tidemark.sources import read_feed
 
-TEXT_FIELDS = ["cab_id", "plate", "cab_type", "driver", "pickup", "destination"]
-
 
 def parse_cab_lines(lines: DataFrame) -> DataFrame:
     """Typed trip columns for every cab line, with ``valid`` and ``counts`` flags.

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions import field, parse_day_month_year, split_fields, tuple_text
+from tidemark.functions import parse_day_month_year, tuple_text
 from tidemark.operators import (
     count_trigger,
     parse_delimited,
