@@ -175,3 +175,21 @@ def test_on_time_windows_stream_matches_batch_across_restarts(spark, sf001, tmp_
     assert as_set(read_windows(spark, out)) == as_set(ticks.tick_tumbling_on_time_sum(spark, sf001))
     late = spark.read.parquet(f"{out}/late").select("seq")
     assert sorted(r.seq for r in late.collect()) == sorted(r.seq for r in ticks.tick_late_rows(spark, sf001).collect())
+
+
+def test_click_distinct_so_far_streams_match_batch(spark, sf001, tmp_path):
+    from tidemark.plans import clicks as click_jobs
+
+    table = feed(sf001, "click_lines", ["seq"])
+    for value, batch_job, column in (
+        ("line", click_jobs.click_running_distinct_lines, "distinct_lines"),
+        ("user", click_jobs.click_running_distinct_users, "distinct_users"),
+    ):
+        landing, out, ckpt = (str(tmp_path / value / n) for n in ("landing", "out", "ckpt"))
+        half = table.num_rows // 2
+        land_files(table.slice(0, half), landing, "click_lines", 2)
+        run_until_done(jobs.start_click_running_distinct(spark, landing, out, ckpt, value, max_files_per_trigger=1))
+        land_files(table.slice(half), landing, "click_lines", 2, start=2)
+        run_until_done(jobs.start_click_running_distinct(spark, landing, out, ckpt, value))
+        streamed = spark.read.parquet(out).select("seq", "site", column)
+        assert as_set(streamed) == as_set(batch_job(spark, sf001))

@@ -193,17 +193,23 @@ class DistinctValuesProcessor(KeyedProcessor):
     The state is the set of values seen, so it grows with the key's distinct values.
     """
 
-    def __init__(self, key: str, order: str, value: str, name: str = "distinct_values"):
+    def __init__(self, key: str, order: str, value: str, name: str = "distinct_values",
+                 key_type: str = "BIGINT", value_type: str = "BIGINT"):
         self.key, self.order, self.value, self.name = key, order, value, name
-        self.output_schema = f"{order} BIGINT, {key} BIGINT, {name} BIGINT"
+        self.key_type, self.value_type = key_type, value_type
+        self.output_schema = f"{order} BIGINT, {key} {key_type}, {name} BIGINT"
 
     def initial_state(self):
         return []
 
+    def _cast(self, v, typ: str):
+        return int(v) if typ == "BIGINT" else str(v)
+
     def process(self, state, record):
         seen = state if isinstance(state, set) else set(state)
-        seen.add(int(record[self.value]))
-        row = {self.order: int(record[self.order]), self.key: int(record[self.key]), self.name: len(seen)}
+        seen.add(self._cast(record[self.value], self.value_type))
+        key = self._cast(record[self.key], self.key_type)
+        row = {self.order: int(record[self.order]), self.key: key, self.name: len(seen)}
         return seen, [row]
 
     @staticmethod

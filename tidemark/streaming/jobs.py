@@ -129,6 +129,22 @@ def click_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/table").select(*LANDED_COLUMNS)
 
 
+def start_click_running_distinct(
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, value: str = "line",
+    delay: str = "15 minutes", trigger: dict | None = None, max_files_per_trigger: int | None = None,
+):
+    """After every US visit, the distinct ``value`` texts (raw lines or users) seen so far on
+    its site. Repeated deliveries are dropped within ``delay`` of landing time; the values seen
+    per site live in the state store. Records are expected to land in ``seq`` order."""
+    stream = read_feed_stream(spark, source_dir, "click_lines", max_files_per_trigger)
+    distinct = stream.withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(["seq"])
+    parsed = parse_click_lines(distinct)
+    us = parsed.where((F.col("fields") >= 5) & (F.col("country") == "US")).select("seq", "site", value)
+    name = "distinct_lines" if value == "line" else f"distinct_{value}s"
+    processor = DistinctValuesProcessor("site", "seq", value, name, key_type="STRING", value_type="STRING")
+    return _parquet_sink(run_keyed_stream(us, processor, ["site"], "seq"), out_dir, checkpoint, trigger)
+
+
 # Click window counts -----------------------------------------------------------------------
 
 
