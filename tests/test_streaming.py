@@ -16,13 +16,22 @@ from tidemark.streaming import jobs
 from tidemark.streaming.runner import run_and_close, run_until_done
 
 
+LANDED_AT = 1_700_000_000
+
+
 def land_files(table: pa.Table, folder: str, name: str, parts: int, start: int = 0) -> None:
-    """Land ``table`` (already in landing order) as ``parts`` files named ``<name>-NNN.parquet``."""
+    """Land ``table`` (already in landing order) as ``parts`` files named ``<name>-NNN.parquet``.
+
+    File streams take new files in order of modification time, so each file gets its own
+    landing second, as files landing one after another would.
+    """
     os.makedirs(folder, exist_ok=True)
     size = -(-table.num_rows // parts)
     for i in range(parts):
         chunk = table.slice(i * size, size)
-        pq.write_table(chunk, os.path.join(folder, f"{name}-{start + i:03d}.parquet"))
+        path = os.path.join(folder, f"{name}-{start + i:03d}.parquet")
+        pq.write_table(chunk, path)
+        os.utime(path, (LANDED_AT + start + i, LANDED_AT + start + i))
 
 
 def feed(data_dir: str, name: str, order: list[str]) -> pa.Table:
@@ -52,7 +61,9 @@ def test_click_ingest_drops_copies_across_reads(spark, sf001, tmp_path):
     landing = str(tmp_path / "landing")
     land_files(table, landing, "click_lines", 4)
     # Made up for the test: the first rows delivered once more in a later file.
-    pq.write_table(table.slice(table.num_rows // 4 - 3, 3), os.path.join(landing, "click_lines-001a.parquet"))
+    copies = os.path.join(landing, "click_lines-001a.parquet")
+    pq.write_table(table.slice(table.num_rows // 4 - 3, 3), copies)
+    os.utime(copies, (LANDED_AT + 1, LANDED_AT + 1))
     table_dir, quarantine, ckpt = str(tmp_path / "t"), str(tmp_path / "q"), str(tmp_path / "c")
     run_until_done(jobs.start_click_ingest(spark, landing, table_dir, quarantine, ckpt, max_files_per_trigger=2))
     run_until_done(jobs.start_click_ingest(spark, landing, table_dir, quarantine, ckpt))
