@@ -142,6 +142,29 @@ def range_plan(df: DataFrame, order: str, rows_per_range: int | None = None) ->
     return ranges, int(row["lo"]), int(width)
 
 
+def effective_plan(
+    df: DataFrame, keys: Sequence[str], order: str, rows_per_range: int | None, plan: tuple[int, int, int] | None
+) -> tuple[int, int, int]:
+    """The range plan to use: ``plan`` or a fresh one; a keyless scan always gets ranges."""
+    ranges, lo, width = plan or range_plan(df, order, rows_per_range)
+    if ranges == 1 and not keys and width > 1:
+        # A keyless window would gather every row into one partition; cut at least one range
+        # per core instead, whatever the size.
+        parallelism = max(2, df.sparkSession.sparkContext.defaultParallelism)
+        ranges, width = parallelism, math.ceil(width / parallelism)
+    return ranges, lo, width
+
+
+def with_ranges(df: DataFrame, keys: Sequence[str], order: str, lo: int, width: int) -> tuple[DataFrame, list[str]]:
+    """Add the range number (and a struct of the keys) that a range-split scan partitions by;
+    returns the frame and the partition columns."""
+    staged = df.withColumn(_RANGE, F.floor((order_number(df, order) - F.lit(lo)) / F.lit(width)))
+    if keys:
+        # One struct key: nulls compare equal inside it, so null keys join like any other.
+        staged = staged.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
+    return staged, ([_KEY] if keys else []) + [_RANGE]
+
+
 def cumulative(
     df: DataFrame,
     keys: Sequence[str],
@@ -167,22 +190,13 @@ def cumulative(
     keys = list(keys)
     ordering = [F.col(order)] + [F.col(c) for c in tiebreak]
     end = Window.currentRow if inclusive else -1
-    ranges, lo, width = plan or range_plan(df, order, rows_per_range)
-    if ranges == 1 and not keys and width > 1:
-        # A keyless window would gather every row into one partition; cut at least one range
-        # per core instead, whatever the size.
-        parallelism = max(2, df.sparkSession.sparkContext.defaultParallelism)
-        ranges, width = parallelism, math.ceil(width / parallelism)
+    ranges, lo, width = effective_plan(df, keys, order, rows_per_range, plan)
 
     if ranges == 1:
         w = Window.partitionBy(*keys).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, end)
         return df.select("*", *[_window_value(a, w).alias(a.name) for a in aggs])
 
-    part_cols = ([_KEY] if keys else []) + [_RANGE]
-    staged = df.withColumn(_RANGE, F.floor((order_number(df, order) - F.lit(lo)) / F.lit(width)))
-    if keys:
-        # One struct key: nulls compare equal inside it, so null keys join like any other.
-        staged = staged.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
+    staged, part_cols = with_ranges(df, keys, order, lo, width)
 
     w_local = Window.partitionBy(*part_cols).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, end)
     local = staged.select("*", *[_window_value(a, w_local).alias(f"_l_{a.name}") for a in aggs])

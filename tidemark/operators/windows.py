@@ -13,10 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import Agg, cumulative, range_plan
+from tidemark.operators.scan import Agg, cumulative, effective_plan, with_ranges
 
 
 def _col(c: Column | str) -> Column:
@@ -85,20 +85,55 @@ def sessions(
     its key (in time order) starts a new session; exactly the gap apart stays in the session.
 
     Returns keys, ``session_start`` (first time), ``session_end`` (last time plus the gap) and
-    the aggregates. Two distributed scans find, for every row, the previous time and then the
-    start of its session; the grouping by session aggregates partially.
+    the aggregates. The time axis is cut into ranges (see ``cumulative``) and one shuffle by
+    (key, range) serves the whole search for session starts:
+
+    * within a range, each row but the first compares itself with the previous row (``lag``);
+    * a small table of range totals (first time, last time, latest start found inside the
+      range) tells the first row of each range whether it starts a session, and gives each
+      range the start of the session that is open when it begins;
+    * the totals are computed from the already partitioned window output and joined back,
+      so no second shuffle of the rows is needed.
+
+    The grouping by session then aggregates partially.
     """
     t = "_sess_t"
     staged = df.withColumn(t, F.unix_micros(F.col(time).cast("timestamp")))
-    plan = plan or range_plan(staged, t, rows_per_range)
-    prev = cumulative(staged, keys, t, [Agg("_sess_prev", "max", F.col(t))], tiebreak=tiebreak,
-                      inclusive=False, plan=plan)
-    starts = prev.withColumn(
-        "_sess_mark",
-        F.when(F.col("_sess_prev").isNull() | (F.col(t) - F.col("_sess_prev") > gap_micros), F.col(t)),
-    )
-    marked = cumulative(starts, keys, t, [Agg("_sess_start", "max", F.col("_sess_mark"))], tiebreak=tiebreak,
-                        plan=plan)
+    ordering = [F.col(t)] + [F.col(c) for c in tiebreak]
+    ranges, lo, width = effective_plan(staged, keys, t, rows_per_range, plan)
+    upto = (Window.unboundedPreceding, Window.currentRow)
+
+    if ranges == 1:
+        w = Window.partitionBy(*keys).orderBy(*ordering)
+        prev = F.lag(t).over(w)
+        mark = F.when(prev.isNull() | (F.col(t) - prev > gap_micros), F.col(t))
+        marked = staged.withColumn("_sess_mark", mark).withColumn(
+            "_sess_start", F.max("_sess_mark").over(w.rowsBetween(*upto)))
+    else:
+        ranged, part = with_ranges(staged, keys, t, lo, width)
+        w = Window.partitionBy(*part).orderBy(*ordering)
+        prev = F.lag(t).over(w)
+        local = ranged.select(
+            "*",
+            prev.isNull().alias("_sess_first"),
+            F.when(prev.isNotNull() & (F.col(t) - prev > gap_micros), F.col(t)).alias("_sess_mark"),
+        ).withColumn("_sess_local", F.max("_sess_mark").over(w.rowsBetween(*upto)))
+        totals = local.groupBy(*part).agg(
+            F.min(t).alias("_r_first"), F.max(t).alias("_r_last"), F.max("_sess_mark").alias("_r_marked")
+        )
+        before = Window.partitionBy(*part[:-1]).orderBy(part[-1]).rowsBetween(Window.unboundedPreceding, -1)
+        prev_last = F.max("_r_last").over(before)
+        carried = totals.select(
+            *part, "_r_first", "_r_marked",
+            (prev_last.isNull() | (F.col("_r_first") - prev_last > gap_micros)).alias("_r_first_starts"),
+        ).withColumn(
+            "_r_latest", F.greatest("_r_marked", F.when(F.col("_r_first_starts"), F.col("_r_first")))
+        ).withColumn("_r_carry", F.max("_r_latest").over(before))
+        joined = local.join(carried.select(*part, "_r_first", "_r_first_starts", "_r_carry"), on=part)
+        start = F.greatest(
+            F.col("_sess_local"), F.when(F.col("_r_first_starts"), F.col("_r_first")), F.col("_r_carry")
+        )
+        marked = joined.withColumn("_sess_start", start)
     grouped = marked.groupBy(*keys, "_sess_start").agg(
         F.max(t).alias("_sess_last"), *[c.alias(n) for n, c in aggs.items()]
     )
