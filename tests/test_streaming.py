@@ -11,7 +11,6 @@ from conftest import rows_of_spark
 from pyspark.sql import functions as F
 
 from tidemark.plans import clicks, words
-from tidemark.sources import FEED_SCHEMAS
 from tidemark.streaming import jobs
 from tidemark.streaming.runner import run_and_close, run_until_done
 
@@ -80,7 +79,7 @@ def test_click_window_counts_stream_closes_at_end(spark, sf001, tmp_path):
     land_files(table.slice(table.num_rows // 2), landing, "click_lines", 2, start=2)
     run_and_close(spark, lambda: jobs.start_click_window_counts(spark, landing, out, ckpt, control,
                                                                 max_files_per_trigger=1),
-                  control, FEED_SCHEMAS["click_lines"], "arrived_at")
+                  control, "arrived_at")
     streamed = spark.read.parquet(out).select("site", "window_start", "window_end", "clicks")
     assert as_set(streamed) == as_set(clicks.click_site_window_counts(spark, sf001))
 
@@ -93,7 +92,7 @@ def test_tick_sessions_stream(spark, tmp_path):
     land_files(table, landing, "tick_lines", 5)
     run_and_close(spark, lambda: jobs.start_tick_session_stream(spark, landing, out, ckpt, control,
                                                                 max_files_per_trigger=2),
-                  control, jobs.TICK_MARKER_SCHEMA, "event_time")
+                  control, "event_time")
     rows = sorted((r.window_start, r.window_end, r.value_sum, r.ticks) for r in spark.read.parquet(out).collect())
     base = dt.datetime(1970, 1, 1)
 
@@ -161,7 +160,7 @@ def test_block_reduce_stream_and_tick_fan_out(spark, sf001, tmp_path):
     landing, out, ckpt, control = (str(tmp_path / n) for n in ("landing", "out", "ckpt", "control"))
     land_files(table, landing, "tick_lines", 1)
     run_and_close(spark, lambda: jobs.start_tick_sliding_fan_out(spark, landing, out, ckpt, control),
-                  control, jobs.TICK_MARKER_SCHEMA, "event_time")
+                  control, "event_time")
     # With all ticks in one micro-batch nothing is behind the watermark: plain sliding sums.
     streamed = spark.read.parquet(f"{out}/table").select("window_start", "window_end", "value_sum")
     padded = ticks.ticks(spark, sf001, padded=True)
@@ -204,3 +203,23 @@ def test_click_distinct_so_far_streams_match_batch(spark, sf001, tmp_path):
         run_until_done(jobs.start_click_running_distinct(spark, landing, out, ckpt, value))
         streamed = spark.read.parquet(out).select("seq", "site", column)
         assert as_set(streamed) == as_set(batch_job(spark, sf001))
+
+
+def test_rolling_profit_windows_match_batch(spark, sf001, tmp_path):
+    from tidemark.functions import tuple_text
+    from tidemark.plans import profit
+
+    table = feed(sf001, "profit_lines", ["seq"])
+    landing, out, ckpt, control = (str(tmp_path / n) for n in ("landing", "out", "ckpt", "control"))
+    land_files(table.slice(0, table.num_rows // 2), landing, "profit_lines", 2)
+    run_until_done(profit.start_profit_tumbling_stream(spark, landing, out, ckpt, control_dir=control,
+                                                       max_files_per_trigger=1))
+    land_files(table.slice(table.num_rows // 2), landing, "profit_lines", 2, start=2)
+    run_and_close(spark, lambda: profit.start_profit_tumbling_stream(spark, landing, out, ckpt,
+                                                                     control_dir=control),
+                  control, "arrived_at")
+    written = sorted(r.value for r in spark.read.text(out).collect())
+    batch = profit.profit_tumbling_totals(spark, sf001)
+    expected = sorted(r.v for r in batch.select(tuple_text(
+        "month", "window_start", "category", "product", "profit_sum", "records").alias("v")).collect())
+    assert written == expected

@@ -199,13 +199,25 @@ def run_profit_jobs(spark: SparkSession, data_dir: str, out_dir: str) -> None:
 
 
 def start_profit_tumbling_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                                 size: str = "2 seconds", delay: str = "0 seconds", trigger: dict | None = None):
+                                 size: str = "2 seconds", delay: str = "0 seconds", trigger: dict | None = None,
+                                 control_dir: str | None = None, max_files_per_trigger: int | None = None):
     """Stream profit lines landing in ``source_dir`` into rolling hourly text files of window
-    totals; windows are emitted once the landing-time watermark passes their end."""
-    from tidemark.sources import read_feed_stream
+    totals, one line ``(month,window_start,category,product,profit_sum,records)`` per window.
 
-    stream = read_feed_stream(spark, source_dir, "profit_lines")
-    parsed = parse_profit_lines(stream, padded=True).where("valid").withWatermark("arrived_at", delay)
+    A window is emitted once the landing-time watermark passes its end; with ``control_dir``,
+    ``tidemark.streaming.runner.run_and_close`` closes the last windows when the input ends.
+    """
+    from tidemark.sources import read_feed_stream
+    from tidemark.streaming.runner import drop_end_marker, with_end_marker
+
+    stream = read_feed_stream(spark, source_dir, "profit_lines", max_files_per_trigger)
+    records = parse_profit_lines(stream, padded=True).where("valid").select(
+        "seq", "arrived_at", "month", "category", "product", "profit")
+    if control_dir:
+        records = with_end_marker(spark, records, control_dir)
+    parsed = records.withWatermark("arrived_at", delay)
+    if control_dir:
+        parsed = drop_end_marker(parsed, "arrived_at")
     first = F.min(F.struct(F.col("seq").alias("o"), "category", "product"))
     windows = parsed.groupBy("month", F.window("arrived_at", size).alias("w")).agg(
         first.alias("_first"), F.sum(F.col("profit").cast("long")).alias("profit_sum"),

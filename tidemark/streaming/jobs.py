@@ -34,7 +34,7 @@ from tidemark.functions import tuple_text
 from tidemark.streaming.event_time import flush_windows, read_windows, start_on_time_windows
 from tidemark.session import new_work_dir
 from tidemark.sinks import fan_out_batches, hourly_bucket
-from tidemark.sources import FEED_SCHEMAS, read_feed_stream
+from tidemark.sources import read_feed_stream
 from tidemark.streaming.runner import (
     control_stream,
     drop_end_marker,
@@ -160,11 +160,12 @@ def start_click_window_counts(
     ``control_dir`` closes the remaining windows once the input is complete.
     """
     data = read_feed_stream(spark, source_dir, "click_lines", max_files_per_trigger)
-    stream = drop_end_marker(with_end_marker(spark, data, control_dir).withWatermark("arrived_at", delay), "arrived_at")
-    distinct = stream.dropDuplicatesWithinWatermark(["seq"])
-    parsed = parse_click_lines(distinct)
-    us = parsed.where((F.col("fields") >= 5) & (F.col("country") == "US"))
-    counts = us.groupBy("site", F.window("arrived_at", size).alias("w")).agg(F.count(F.lit(1)).alias("clicks"))
+    parsed = parse_click_lines(data)
+    us = parsed.where((F.col("fields") >= 5) & (F.col("country") == "US")).select("seq", "arrived_at", "site")
+    # Filters first, then the end marker, then the watermark (see tidemark.streaming.runner).
+    marked = with_end_marker(spark, us, control_dir).withWatermark("arrived_at", delay)
+    distinct = drop_end_marker(marked, "arrived_at").dropDuplicatesWithinWatermark(["seq"])
+    counts = distinct.groupBy("site", F.window("arrived_at", size).alias("w")).agg(F.count(F.lit(1)).alias("clicks"))
     out = counts.select("site", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "clicks")
     return _parquet_sink(out, out_dir, checkpoint, trigger)
 
@@ -176,7 +177,7 @@ def click_site_window_counts_stream(spark: SparkSession, data_dir: str) -> DataF
     run_landed_and_closed(
         spark,
         lambda: start_click_window_counts(spark, data_dir, f"{work}/out", f"{work}/checkpoint", control),
-        control, FEED_SCHEMAS["click_lines"], "arrived_at",
+        control, "arrived_at",
     )
     return spark.read.parquet(f"{work}/out").select("site", "window_start", "window_end", "clicks")
 
@@ -292,7 +293,7 @@ def tick_session_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run_landed_and_closed(
         spark,
         lambda: start_tick_session_stream(spark, data_dir, f"{work}/out", f"{work}/checkpoint", control),
-        control, TICK_MARKER_SCHEMA, "event_time",
+        control, "event_time",
     )
     return spark.read.parquet(f"{work}/out").select("window_start", "window_end", "value_sum", "ticks")
 

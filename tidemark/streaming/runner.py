@@ -7,6 +7,12 @@ future, in the job's own control folder. The job's stream reads that folder next
 lets the marker advance the watermark, and drops it before any aggregation, so the marker
 never reaches an output.
 
+Filters placed after the watermark that do not test the event-time column are pushed below
+it by the optimizer, into both sides of the union, where they would drop the marker. So a job
+filters and parses its data first, adds the marker afterwards (``with_end_marker`` takes the
+already filtered stream), applies the watermark, and then only drops the marker (a filter on
+the event-time column) before its stateful operators.
+
 The marker must only be landed once every data file has been processed, or it would overtake
 data still waiting for a later micro-batch: ``run_and_close`` runs the stream to the end of
 what has landed, lands the marker, and runs it once more.
@@ -38,7 +44,7 @@ def control_stream(spark: SparkSession, control_dir: str, schema) -> DataFrame:
 
 
 def with_end_marker(spark: SparkSession, stream: DataFrame, control_dir: str) -> DataFrame:
-    """``stream`` plus the marker rows landing in ``control_dir`` (same schema, null ``seq``)."""
+    """``stream`` plus the marker rows landing in ``control_dir``, read with its schema."""
     return stream.unionByName(control_stream(spark, control_dir, stream.schema))
 
 
@@ -51,12 +57,13 @@ def drop_end_marker(stream: DataFrame, time_column: str) -> DataFrame:
     return stream.where(F.col(time_column) < F.lit(END_OF_INPUT))
 
 
-def close_input(spark: SparkSession, control_dir: str, schema: str, time_column: str) -> None:
-    """Declare the input complete: land one far-future marker row in ``control_dir``."""
-    fields = [f.strip().split()[0] for f in schema.split(",")]
-    row = {name: None for name in fields}
-    row[time_column] = END_OF_INPUT
-    marker = spark.createDataFrame([tuple(row[name] for name in fields)], schema)
+def close_input(spark: SparkSession, control_dir: str, time_column: str) -> None:
+    """Declare the input complete: land one far-future marker row in ``control_dir``.
+
+    The row holds only the event-time column; the job reads the folder with its own schema,
+    so every other column of the marker is null.
+    """
+    marker = spark.createDataFrame([(END_OF_INPUT,)], f"{time_column} TIMESTAMP")
     marker.write.mode("append").parquet(control_dir)
 
 
@@ -69,20 +76,20 @@ def run_until_done(query: StreamingQuery) -> None:
 
 
 def run_and_close(
-    spark: SparkSession, start: Callable[[], StreamingQuery], control_dir: str, schema: str, time_column: str
+    spark: SparkSession, start: Callable[[], StreamingQuery], control_dir: str, time_column: str
 ) -> None:
     """Process everything landed so far, declare the input complete, and let the stream emit
     its last windows. ``start`` starts the query on its checkpoint with ``availableNow``."""
     run_until_done(start())
-    close_input(spark, control_dir, schema, time_column)
+    close_input(spark, control_dir, time_column)
     run_until_done(start())
 
 
 def run_landed_and_closed(
-    spark: SparkSession, start: Callable[[], StreamingQuery], control_dir: str, schema: str, time_column: str
+    spark: SparkSession, start: Callable[[], StreamingQuery], control_dir: str, time_column: str
 ) -> None:
     """One run over input that has fully landed, for a stream read without a per-trigger file
     limit: such a stream takes every landed file, marker included, into its first micro-batch,
     so the marker cannot overtake data and a single run emits every window."""
-    close_input(spark, control_dir, schema, time_column)
+    close_input(spark, control_dir, time_column)
     run_until_done(start())
