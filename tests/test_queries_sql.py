@@ -88,7 +88,7 @@ SCANNED = [
     "word_running_count_batch", "keyed_block_sum", "keyed_block_list", "keyed_running_distinct_values",
     "profit_running_sum", "profit_running_min_by", "profit_running_max_by", "profit_running_avg",
     "profit_running_aggregates", "profit_count_trigger", "tick_session_sum", "tick_late_rows",
-    "tick_tumbling_on_time_sum", "tick_sliding_sum_on_time",
+    "tick_tumbling_on_time_sum", "tick_sliding_sum_on_time", "word_running_count", "tick_tumbling_on_time_sum_stream",
 ]
 
 

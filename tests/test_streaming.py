@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pyarrow as pa
+import pytest
 import pyarrow.parquet as pq
 from conftest import rows_of_spark
 from pyspark.sql import functions as F
@@ -42,14 +43,16 @@ def as_set(df):
     return sorted(rows_of_spark(df))
 
 
-def test_word_running_count_survives_restarts(spark, sf001, tmp_path):
+@pytest.mark.parametrize("start", ["start_word_running_count", "start_word_running_count_per_record"])
+def test_word_running_count_survives_restarts(spark, sf001, tmp_path, start):
+    start_job = getattr(jobs, start)
     table = feed(sf001, "word_lines", ["seq"])
     half = table.num_rows // 2
     landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     land_files(table.slice(0, half), landing, "word_lines", 3)
-    run_until_done(jobs.start_word_running_count(spark, landing, out, ckpt, max_files_per_trigger=1))
+    run_until_done(start_job(spark, landing, out, ckpt, max_files_per_trigger=1))
     land_files(table.slice(half), landing, "word_lines", 2, start=3)
-    run_until_done(jobs.start_word_running_count(spark, landing, out, ckpt, max_files_per_trigger=2))
+    run_until_done(start_job(spark, landing, out, ckpt, max_files_per_trigger=2))
     streamed = spark.read.parquet(out).select("seq", "word", "count")
     batch = words.word_running_count_batch(spark, sf001)
     assert as_set(streamed) == as_set(batch)

@@ -31,6 +31,7 @@ from tidemark.plans.profit import parse_profit_lines
 from tidemark.plans.ticks import parse_tick_lines
 from tidemark.plans.words import starts_with
 from tidemark.functions import tuple_text
+from tidemark.streaming.carried import start_running_counts
 from tidemark.streaming.event_time import flush_windows, read_windows, start_on_time_windows
 from tidemark.session import new_work_dir
 from tidemark.sinks import fan_out_batches, hourly_bucket
@@ -68,11 +69,23 @@ def start_word_running_count(
 ):
     """After every line starting with ``prefix``, emit (seq, word, count so far of its text).
 
-    Per-word counts live in the state store; within a micro-batch each word's lines are
-    applied in seq order, and files are expected to land in seq order.
+    Counts within a micro-batch come from a range-split running scan and per-word totals are
+    carried between micro-batches (``tidemark.streaming.carried``), so a hot word is not
+    counted by one task. Files are expected to land in seq order.
     """
     lines = read_feed_stream(spark, source_dir, "word_lines", max_files_per_trigger)
     words = lines.where(starts_with(prefix)).select("seq", F.col("line").alias("word"))
+    return start_running_counts(spark, words, ["word"], "seq", out_dir, checkpoint, "count", trigger)
+
+
+def start_word_running_count_per_record(
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, prefix: str = "N",
+    trigger: dict | None = None, max_files_per_trigger: int | None = None,
+):
+    """The same counts from a per-key stateful function in the state store, one record at a
+    time (each word's lines of a micro-batch go to one task)."""
+    lines = read_feed_stream(spark, source_dir, "word_lines", max_files_per_trigger)
+    words = lines.where(starts_with(prefix)).select("seq", F.col("line").alias("word"))
     counted = run_keyed_stream(words, RunningCountProcessor("word", "seq", "count"), ["word"], "seq")
     return _parquet_sink(counted, out_dir, checkpoint, trigger)
 
