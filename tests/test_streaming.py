@@ -138,15 +138,18 @@ def test_keyed_distinct_stream_matches_batch(spark, sf001, tmp_path):
         keyed.keyed_running_distinct_values(spark, sf001))
 
 
-def test_profit_streams_match_batch(spark, sf001, tmp_path):
+@pytest.mark.parametrize("suffix", ["", "_per_record"])
+def test_profit_streams_match_batch(spark, sf001, tmp_path, suffix):
     from tidemark.plans import profit
 
+    metrics_job = getattr(jobs, f"start_profit_running_metrics{suffix}")
+    trigger_job = getattr(jobs, f"start_profit_count_trigger{suffix}")
     metrics = run_in_two_parts(spark, sf001, tmp_path / "m", "profit_lines", lambda src, o, ckpt, m: (
-        jobs.start_profit_running_metrics(spark, src, o, ckpt, max_files_per_trigger=m)))
+        metrics_job(spark, src, o, ckpt, max_files_per_trigger=m)))
     cols = ["metric", "seq", "month", "category", "product", "value"]
     assert as_set(metrics.select(*cols)) == as_set(profit.profit_running_aggregates(spark, sf001))
     trig = run_in_two_parts(spark, sf001, tmp_path / "t", "profit_lines", lambda src, o, ckpt, m: (
-        jobs.start_profit_count_trigger(spark, src, o, ckpt, max_files_per_trigger=m)))
+        trigger_job(spark, src, o, ckpt, max_files_per_trigger=m)))
     cols = ["seq", "month", "category", "product", "profit_sum", "records"]
     assert as_set(trig.select(*cols)) == as_set(profit.profit_count_trigger(spark, sf001))
 

@@ -80,7 +80,8 @@ def _window_value(agg: Agg, w) -> Column:
     return F.max(agg.expr).over(w)
 
 
-def _total(agg: Agg) -> Column:
+def total_of(agg: Agg) -> Column:
+    """The aggregate of ``agg`` over a whole group (one range, or one micro-batch)."""
     if agg.kind == "sum":
         return F.sum(agg.expr)
     if agg.kind == "count":
@@ -98,7 +99,8 @@ def _carry(agg: Agg, total: Column, w) -> Column:
     return F.max(total).over(w)
 
 
-def _combine(agg: Agg, local: Column, carry: Column) -> Column:
+def combine_carry(agg: Agg, local: Column, carry: Column) -> Column:
+    """A running value within a range combined with the carry of everything before it."""
     if agg.kind == "count":
         return local + F.coalesce(carry, F.lit(0))
     if agg.kind == "sum":
@@ -201,7 +203,7 @@ def cumulative(
     w_local = Window.partitionBy(*part_cols).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, end)
     local = staged.select("*", *[_window_value(a, w_local).alias(f"_l_{a.name}") for a in aggs])
 
-    totals = staged.groupBy(*part_cols).agg(*[_total(a).alias(f"_t_{a.name}") for a in aggs])
+    totals = staged.groupBy(*part_cols).agg(*[total_of(a).alias(f"_t_{a.name}") for a in aggs])
     w_carry = Window.partitionBy(*([_KEY] if keys else [])).orderBy(_RANGE).rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -212,6 +214,6 @@ def cumulative(
     joined = local.join(carry, on=part_cols, how="left")
     out = joined.select(
         *[c for c in df.columns],
-        *[_combine(a, F.col(f"_l_{a.name}"), F.col(f"_c_{a.name}")).alias(a.name) for a in aggs],
+        *[combine_carry(a, F.col(f"_l_{a.name}"), F.col(f"_c_{a.name}")).alias(a.name) for a in aggs],
     )
     return out

@@ -1,19 +1,20 @@
-"""Per-record running counts as a restartable stream, computed in parallel within each
+"""Per-record running aggregates as a restartable stream, computed in parallel within each
 micro-batch and carried between micro-batches in a small table.
 
 A stateful per-key function fed one key's rows at a time sends all of a hot key's rows of a
 micro-batch to one task. Here each micro-batch (``foreachBatch``) is a batch job instead:
 
-1. the running count of every record within the micro-batch comes from the range-split scan
-   (``cumulative``), so a hot key is spread over many tasks;
-2. each key's total from earlier micro-batches (the carried table, one row per key) is joined
-   in and added;
+1. the running aggregates of every record within the micro-batch come from the range-split
+   scan (``cumulative``), so a hot key is spread over many tasks;
+2. each key's totals from earlier micro-batches (the carried table, one row per key) are
+   joined in and combined (added for sums and counts, the smaller or larger for minima and
+   maxima, which covers "the record with the smallest value" as a minimum over a struct);
 3. the micro-batch's per-key totals are merged into the carried table, written as the state
    of this micro-batch.
 
 Outputs and state are written to ``batch_id=N`` folders with overwrite and micro-batch N reads
 the state of N - 1, so a replayed micro-batch gives the same rows instead of adding to them.
-Records must land in ascending ``order`` across micro-batches.
+Records must land in ascending ``order`` across micro-batches, and keys must not be null.
 """
 
 from __future__ import annotations
@@ -24,49 +25,55 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import Agg, cumulative
+from tidemark.operators.scan import Agg, combine_carry, cumulative, total_of
 
-TOTAL = "_carried_total"
 
-
-def _carried(spark: SparkSession, state_dir: str, batch_id: int, keys: Sequence[str], schema) -> DataFrame:
-    fields = [f for f in schema.fields if f.name in keys]
-    empty = spark.createDataFrame([], ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields)
-                                  + f", {TOTAL} BIGINT")
+def _carried(spark: SparkSession, state_dir: str, batch_id: int, schema) -> DataFrame | None:
     if batch_id < 0:
-        return empty
+        return None
     try:
-        return spark.read.schema(empty.schema).parquet(f"{state_dir}/batch_id={batch_id}")
+        return spark.read.schema(schema).parquet(f"{state_dir}/batch_id={batch_id}")
     except AnalysisException:
-        return empty
+        return None
 
 
-def start_running_counts(
+def start_running_aggregates(
     spark: SparkSession,
     records: DataFrame,
     keys: Sequence[str],
     order: str,
+    aggs: Sequence[Agg],
     out_dir: str,
     checkpoint: str,
-    name: str = "count",
+    finish=None,
     trigger: dict | None = None,
 ):
-    """After every record of the stream, the number of records of its key so far (this one
-    included), written to ``out_dir`` as the record's columns plus ``name``."""
+    """After every record of the stream, running aggregates of its key so far (this record
+    included), as in ``tidemark.operators.scan.cumulative``. Each micro-batch's rows, with one
+    column per aggregate, pass through ``finish`` (a function of a DataFrame, such as a filter
+    or projection) before they are written to ``out_dir``."""
     keys = list(keys)
-    state_dir = f"{checkpoint}/carried_counts"
+    state_dir = f"{checkpoint}/carried"
+    finish = finish or (lambda df: df)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        carried = _carried(spark, state_dir, batch_id - 1, keys, batch.schema)
-        counted = cumulative(batch, keys, order, [Agg("_local", "count")])
-        # The carried table has one row per key seen so far; the optimizer broadcasts it when
-        # it is small and shuffles it by key otherwise.
-        joined = counted.join(carried, on=keys, how="left")
-        total = (F.col("_local") + F.coalesce(F.col(TOTAL), F.lit(0))).alias(name)
-        joined.select(*batch.columns, total).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
-        merged = carried.unionByName(batch.groupBy(*keys).agg(F.count(F.lit(1)).alias(TOTAL)))
-        merged.groupBy(*keys).agg(F.sum(TOTAL).alias(TOTAL)).write.mode("overwrite").parquet(
-            f"{state_dir}/batch_id={batch_id}")
+        totals = batch.groupBy(*keys).agg(*[total_of(a).alias(f"_t_{a.name}") for a in aggs])
+        carried = _carried(spark, state_dir, batch_id - 1, totals.schema)
+        local = cumulative(batch, keys, order, [Agg(f"_l_{a.name}", a.kind, a.expr) for a in aggs])
+        if carried is None:
+            joined = local.select("*", *[F.lit(None).alias(f"_t_{a.name}") for a in aggs])
+            merged = totals
+        else:
+            # One row per key seen so far: broadcast when small, shuffled by key otherwise.
+            joined = local.join(carried, on=keys, how="left")
+            both = carried.unionByName(totals)
+            merged = both.groupBy(*keys).agg(*[_merge(a, F.col(f"_t_{a.name}")).alias(f"_t_{a.name}") for a in aggs])
+        rows = joined.select(
+            *batch.columns,
+            *[combine_carry(a, F.col(f"_l_{a.name}"), F.col(f"_t_{a.name}")).alias(a.name) for a in aggs],
+        )
+        finish(rows).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        merged.write.mode("overwrite").parquet(f"{state_dir}/batch_id={batch_id}")
 
     return (
         records.writeStream.foreachBatch(each)
@@ -74,3 +81,25 @@ def start_running_counts(
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
+
+
+def _merge(agg: Agg, total):
+    if agg.kind in ("sum", "count"):
+        return F.sum(total)
+    return F.min(total) if agg.kind == "min" else F.max(total)
+
+
+def start_running_counts(
+    spark: SparkSession,
+    records: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    out_dir: str,
+    checkpoint: str,
+    name: str = "count",
+    trigger: dict | None = None,
+):
+    """After every record of the stream, the number of records of its key so far (this one
+    included), written to ``out_dir`` as the record's columns plus ``name``."""
+    return start_running_aggregates(spark, records, keys, order, [Agg(name, "count")], out_dir, checkpoint,
+                                    trigger=trigger)

@@ -31,7 +31,8 @@ from tidemark.plans.profit import parse_profit_lines
 from tidemark.plans.ticks import parse_tick_lines
 from tidemark.plans.words import starts_with
 from tidemark.functions import tuple_text
-from tidemark.streaming.carried import start_running_counts
+from tidemark.operators.scan import Agg
+from tidemark.streaming.carried import start_running_aggregates, start_running_counts
 from tidemark.streaming.event_time import flush_windows, read_windows, start_on_time_windows
 from tidemark.session import new_work_dir
 from tidemark.sinks import fan_out_batches, hourly_bucket
@@ -364,17 +365,73 @@ def start_profit_running_metrics(
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
 ):
     """After every profit record, its month's running sum, minimum, maximum and minimum and
-    maximum records, as five rows tagged by ``metric``."""
+    maximum records, as five rows tagged by ``metric``. Computed per micro-batch with the
+    range-split scan and carried month totals (``tidemark.streaming.carried``)."""
+    records = _profit_records(spark, source_dir, False, max_files_per_trigger)
+    o, p = F.col("seq"), F.col("profit")
+    aggs = [
+        Agg("_sum", "sum", p.cast("long")),
+        Agg("_min", "min", p),
+        Agg("_max", "max", p),
+        Agg("_first", "min", F.struct(o.alias("o"), "category", "product")),
+        Agg("_min_by", "min", F.struct(p.alias("v"), o.alias("t"), "category", "product")),
+        Agg("_max_by", "max", F.struct(p.alias("v"), (-o).alias("t"), "category", "product")),
+    ]
+
+    def as_metrics(rows: DataFrame) -> DataFrame:
+        first = [F.col("_first.category").alias("category"), F.col("_first.product").alias("product")]
+        metrics = F.array(
+            F.struct(F.lit("sum").alias("metric"), *first, F.col("_sum").alias("value")),
+            F.struct(F.lit("min").alias("metric"), *first, F.col("_min").cast("long").alias("value")),
+            F.struct(F.lit("min_by").alias("metric"), F.col("_min_by.category").alias("category"),
+                     F.col("_min_by.product").alias("product"), F.col("_min_by.v").cast("long").alias("value")),
+            F.struct(F.lit("max").alias("metric"), *first, F.col("_max").cast("long").alias("value")),
+            F.struct(F.lit("max_by").alias("metric"), F.col("_max_by.category").alias("category"),
+                     F.col("_max_by.product").alias("product"), F.col("_max_by.v").cast("long").alias("value")),
+        )
+        return rows.select("seq", "month", F.inline(metrics)).select(
+            "metric", "seq", "month", "category", "product", "value")
+
+    return start_running_aggregates(spark, records, ["month"], "seq", aggs, out_dir, checkpoint, as_metrics, trigger)
+
+
+def start_profit_count_trigger(
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, n: int = 5,
+    trigger: dict | None = None, max_files_per_trigger: int | None = None,
+):
+    """On every ``n``-th profit record of a month, the month's cumulative sum and count, with
+    the category and product of its first record (never reset)."""
+    records = _profit_records(spark, source_dir, True, max_files_per_trigger)
+    aggs = [
+        Agg("profit_sum", "sum", F.col("profit").cast("long")),
+        Agg("records", "count"),
+        Agg("_first", "min", F.struct(F.col("seq").alias("o"), "category", "product")),
+    ]
+
+    def every_nth(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("records") % n == 0).select(
+            "seq", "month", F.col("_first.category").alias("category"), F.col("_first.product").alias("product"),
+            "profit_sum", "records")
+
+    return start_running_aggregates(spark, records, ["month"], "seq", aggs, out_dir, checkpoint, every_nth, trigger)
+
+
+def start_profit_running_metrics_per_record(
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
+    trigger: dict | None = None, max_files_per_trigger: int | None = None,
+):
+    """The five running profit metrics from a per-key stateful function in the state store,
+    one record at a time (each month's rows of a micro-batch go to one task)."""
     records = _profit_records(spark, source_dir, False, max_files_per_trigger)
     out = run_keyed_stream(records, RunningMetricsProcessor(), ["month"], "seq")
     return _parquet_sink(out, out_dir, checkpoint, trigger)
 
 
-def start_profit_count_trigger(
+def start_profit_count_trigger_per_record(
     spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, n: int = 5,
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
 ):
-    """On every ``n``-th profit record of a month, the month's cumulative sum and count."""
+    """The count trigger from a per-key stateful function in the state store."""
     records = _profit_records(spark, source_dir, True, max_files_per_trigger)
     out = run_keyed_stream(records, CountTriggerProcessor(n), ["month"], "seq")
     return _parquet_sink(out, out_dir, checkpoint, trigger)
