@@ -117,14 +117,16 @@ def run_in_two_parts(spark, sf001, tmp_path, feed_name, start):
     return spark.read.parquet(out)
 
 
-def test_keyed_block_streams_match_batch(spark, sf001, tmp_path):
+@pytest.mark.parametrize("start", ["start_keyed_blocks", "start_keyed_blocks_per_record"])
+def test_keyed_block_streams_match_batch(spark, sf001, tmp_path, start):
     from tidemark.plans import keyed
 
+    start_job = getattr(jobs, start)
     sums = run_in_two_parts(spark, sf001, tmp_path / "sum", "keyed_values", lambda src, out, ckpt, m: (
-        jobs.start_keyed_blocks(spark, src, out, ckpt, max_files_per_trigger=m)))
+        start_job(spark, src, out, ckpt, max_files_per_trigger=m)))
     assert as_set(sums.select("key", "block", "block_sum", "last_seq")) == as_set(keyed.keyed_block_sum(spark, sf001))
     listed = run_in_two_parts(spark, sf001, tmp_path / "list", "keyed_values", lambda src, out, ckpt, m: (
-        jobs.start_keyed_blocks(spark, src, out, ckpt, listed=True, max_files_per_trigger=m)))
+        start_job(spark, src, out, ckpt, listed=True, max_files_per_trigger=m)))
     assert as_set(listed.select("key", "block", "values_text", "block_sum")) == as_set(
         keyed.keyed_block_list(spark, sf001))
 
@@ -229,3 +231,19 @@ def test_rolling_profit_windows_match_batch(spark, sf001, tmp_path):
     expected = sorted(r.v for r in batch.select(tuple_text(
         "month", "window_start", "category", "product", "profit_sum", "records").alias("v")).collect())
     assert written == expected
+
+
+def test_carried_streams_with_tiny_ranges(spark, sf001, tmp_path):
+    from tidemark.plans import keyed
+
+    spark.conf.set("tidemark.scan.rowsPerRange", "100")
+    try:
+        sums = run_in_two_parts(spark, sf001, tmp_path / "b", "keyed_values", lambda src, out, ckpt, m: (
+            jobs.start_keyed_blocks(spark, src, out, ckpt, max_files_per_trigger=m)))
+        assert as_set(sums.select("key", "block", "block_sum", "last_seq")) == as_set(
+            keyed.keyed_block_sum(spark, sf001))
+        counts = run_in_two_parts(spark, sf001, tmp_path / "w", "word_lines", lambda src, out, ckpt, m: (
+            jobs.start_word_running_count(spark, src, out, ckpt, max_files_per_trigger=m)))
+        assert as_set(counts.select("seq", "word", "count")) == as_set(words.word_running_count_batch(spark, sf001))
+    finally:
+        spark.conf.unset("tidemark.scan.rowsPerRange")

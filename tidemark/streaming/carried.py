@@ -103,3 +103,69 @@ def start_running_counts(
     included), written to ``out_dir`` as the record's columns plus ``name``."""
     return start_running_aggregates(spark, records, keys, order, [Agg(name, "count")], out_dir, checkpoint,
                                     trigger=trigger)
+
+
+def start_keyed_blocks_carried(
+    spark: SparkSession,
+    records: DataFrame,
+    key: str,
+    order: str,
+    value: str,
+    n: int,
+    out_dir: str,
+    checkpoint: str,
+    finish=None,
+    trigger: dict | None = None,
+):
+    """Consecutive blocks of ``n`` records per key, each emitted once complete.
+
+    The carried state is, per key, the number of blocks already closed and the records of the
+    open block (fewer than ``n``). Each micro-batch adds its records to the open ones, numbers
+    them with the range-split scan, groups complete blocks (one row per block: ``key``,
+    ``block``, ``block_sum``, ``last_<order>`` and ``block_values`` in order) and carries the
+    rest. ``finish`` shapes the block rows before they are written.
+    """
+    finish = finish or (lambda df: df)
+    closed_dir = f"{checkpoint}/blocks_closed"
+    open_dir = f"{checkpoint}/blocks_open"
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(key, order, value)
+        closed_schema = f"{key} {rows.schema[key].dataType.simpleString()}, closed BIGINT"
+        closed = _carried(spark, closed_dir, batch_id - 1, closed_schema)
+        still_open = _carried(spark, open_dir, batch_id - 1, rows.schema)
+        pending = rows if still_open is None else still_open.unionByName(rows)
+        numbered = cumulative(pending, [key], order, [Agg("_n", "count")])
+        if closed is not None:
+            numbered = numbered.join(closed, on=key, how="left")
+        else:
+            numbered = numbered.withColumn("closed", F.lit(None).cast("bigint"))
+        numbered = numbered.withColumn(
+            "block", F.coalesce(F.col("closed"), F.lit(0)) + F.floor((F.col("_n") - 1) / n).cast("long"))
+        blocks = numbered.groupBy(key, "block").agg(
+            F.count(F.lit(1)).alias("_size"),
+            F.sum(F.col(value).cast("long")).alias("block_sum"),
+            F.max(order).alias(f"last_{order}"),
+            F.array_sort(F.collect_list(F.struct(F.col(order).alias("o"), F.col(value).alias("v")))).alias("_items"),
+        ).persist()
+        try:
+            complete = blocks.where(F.col("_size") == n).withColumn(
+                "block_values", F.transform("_items", lambda item: item["v"])).drop("_size", "_items")
+            finish(complete).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+            done = blocks.where(F.col("_size") == n).groupBy(key).agg(F.count(F.lit(1)).alias("_done"))
+            base = closed if closed is not None else spark.createDataFrame([], closed_schema)
+            updated = base.join(done, on=key, how="full").select(
+                key, (F.coalesce("closed", F.lit(0)) + F.coalesce("_done", F.lit(0))).alias("closed"))
+            updated.write.mode("overwrite").parquet(f"{closed_dir}/batch_id={batch_id}")
+            open_rows = blocks.where(F.col("_size") < n).select(key, F.explode("_items").alias("_i")).select(
+                key, F.col("_i.o").alias(order), F.col("_i.v").alias(value))
+            open_rows.write.mode("overwrite").parquet(f"{open_dir}/batch_id={batch_id}")
+        finally:
+            blocks.unpersist()
+
+    return (
+        records.writeStream.foreachBatch(each)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )

@@ -30,9 +30,9 @@ from tidemark.plans.keyed import parse_keyed_lines
 from tidemark.plans.profit import parse_profit_lines
 from tidemark.plans.ticks import parse_tick_lines
 from tidemark.plans.words import starts_with
-from tidemark.functions import tuple_text
+from tidemark.functions import spaced_values, tuple_text
 from tidemark.operators.scan import Agg
-from tidemark.streaming.carried import start_running_aggregates, start_running_counts
+from tidemark.streaming.carried import start_keyed_blocks_carried, start_running_aggregates, start_running_counts
 from tidemark.streaming.event_time import flush_windows, read_windows, start_on_time_windows
 from tidemark.session import new_work_dir
 from tidemark.sinks import fan_out_batches, hourly_bucket
@@ -325,8 +325,25 @@ def start_keyed_blocks(
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
 ):
     """Per key, every complete block of ``n`` consecutive values: its sum and last seq, or with
-    ``listed`` its values as text and its sum. The open block lives in the state store, so a
-    restarted query finishes it with no lost or repeated blocks."""
+    ``listed`` its values as text and its sum. The open block's records and the count of closed
+    blocks are carried between micro-batches (``tidemark.streaming.carried``), so a restarted
+    query finishes an open block with no lost or repeated blocks."""
+    values = _keyed_values(spark, source_dir, max_files_per_trigger)
+
+    def shape(blocks: DataFrame) -> DataFrame:
+        if listed:
+            return blocks.select("key", "block", spaced_values(F.col("block_values")).alias("values_text"), "block_sum")
+        return blocks.select("key", "block", "block_sum", "last_seq")
+
+    return start_keyed_blocks_carried(spark, values, "key", "seq", "value", n, out_dir, checkpoint, shape, trigger)
+
+
+def start_keyed_blocks_per_record(
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, n: int = 10, listed: bool = False,
+    trigger: dict | None = None, max_files_per_trigger: int | None = None,
+):
+    """The same blocks from a per-key stateful function in the state store, one record at a
+    time (each key's rows of a micro-batch go to one task)."""
     values = _keyed_values(spark, source_dir, max_files_per_trigger)
     processor = BlockListProcessor("key", "seq", "value", n) if listed else BlockSumProcessor("key", "seq", "value", n)
     return _parquet_sink(run_keyed_stream(values, processor, ["key"], "seq"), out_dir, checkpoint, trigger)
