@@ -131,3 +131,14 @@ def test_every_job_writes_its_outputs(spark, sf0001, tmp_path):
     ingested = spark.read.parquet(str(tmp_path / "ingest" / "clicks")).where("status = 'valid'")
     assert ingested.count() == clicks.click_landing_ingest(spark, sf0001).count()
     assert read_feed(spark, sf0001, "click_lines").count() > 0
+
+
+def test_command_line_lists_and_saves(spark, sf0001, tmp_path, capsys):
+    from tidemark.__main__ import main
+    from tidemark.catalog import QUERIES
+
+    main(["list"])
+    listed = capsys.readouterr().out.splitlines()
+    assert len(listed) == len(QUERIES) and any(line.startswith("cab_top_destination:") for line in listed)
+    main(["save", "cab_top_destination", "--data", sf0001, "--out", str(tmp_path / "top")])
+    assert spark.read.parquet(str(tmp_path / "top")).count() == 1
