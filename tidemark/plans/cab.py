@@ -31,9 +31,9 @@ def parse_cab_lines(lines: DataFrame) -> DataFrame:
     parsed = parse_int(field(f, 7))
     has_passengers = (field_count(f) >= 8) & parsed.isNotNull()
     valid = (field_count(f) >= 7) & (~on_trip | has_passengers)
+    keep = [c for c in ("seq", "line") if c in lines.columns]
     return lines.select(
-        "seq",
-        "line",
+        *keep,
         field(f, 0).alias("cab_id"),
         field(f, 1).alias("plate"),
         field(f, 2).alias("cab_type"),
@@ -49,8 +49,7 @@ def parse_cab_lines(lines: DataFrame) -> DataFrame:
 
 def counted_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-trip records with readable passengers: the input of the passenger statistics."""
-    lines = read_feed(spark, data_dir, "cab_lines", ["line"]).withColumn("seq", F.lit(None).cast("long"))
-    return parse_cab_lines(lines).where("counts")
+    return parse_cab_lines(read_feed(spark, data_dir, "cab_lines", ["line"])).where("counts")
 
 
 TYPED_COLUMNS = ["seq", "cab_id", "plate", "cab_type", "driver", "on_trip", "pickup", "destination", "passengers"]
