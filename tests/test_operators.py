@@ -194,3 +194,14 @@ def test_utc_day_ignores_session_time_zone(spark):
         assert row.utc == dt.date(2026, 3, 3) and row.local == dt.date(2026, 3, 2)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_hot_key_list_is_bounded(spark, monkeypatch):
+    from tidemark.operators import joins
+
+    df = spark.createDataFrame([(i % 20,) for i in range(400)], "id INT")
+    assert joins.hot_keys(df, "id", hot_rows=10, fraction=1.0).count() == 20
+    # Beyond the bound nothing is broadcast; the join is left to adaptive execution.
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 5)
+    assert joins.hot_keys(df, "id", hot_rows=10, fraction=1.0) is None
+    assert joins.hot_keys(df, "id", hot_rows=1000, fraction=1.0) is None
