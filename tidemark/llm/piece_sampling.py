@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.llm.tokens import slices
 
@@ -213,7 +214,7 @@ def sample_pieces(docs: DataFrame, model_path: str | None = None, sharpness: flo
                 yield pa.record_batch([doc_ids, lists], names=["doc_id", "ids"])
 
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id", F.lit(seed)).alias("key"))
-    pieces = rows.mapInArrow(encode, docs.select("doc_id").schema.add("ids", "array<int>"))
+    pieces = rows.mapInArrow(encode, docs.select("doc_id").schema.add("ids", T.ArrayType(T.IntegerType())))
     return pieces.withColumn("n_pieces", F.size("ids"))
 
 
@@ -222,14 +223,15 @@ def decode_pieces(rows: DataFrame, model_path: str | None = None) -> DataFrame:
     with open(model_path or default_pieces(), "rb") as file:
         model = rows.sparkSession.sparkContext.broadcast(file.read())
     others = rows.drop("ids", "text")
+    names = [*others.columns, "text"]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode_one = _sampler(model.value, SHARPNESS).decode
         for batch in batches:
             texts = [ids.as_py() if not ids.is_valid else decode_one(ids.as_py()) for ids in batch["ids"]]
-            yield pa.record_batch([*batch.columns[:-1], pa.array(texts, pa.string())], names=[*others.columns, "text"])
+            yield pa.record_batch([*batch.columns[:-1], pa.array(texts, pa.string())], names=names)
 
-    return rows.select(*others.columns, "ids").mapInArrow(decode, others.schema.add("text", "string"))
+    return rows.select(*names[:-1], "ids").mapInArrow(decode, others.schema.add("text", "string"))
 
 
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
