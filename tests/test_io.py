@@ -51,9 +51,10 @@ def test_typed_and_quarantine_in_one_pass(spark, tmp_path):
     lines = spark.createDataFrame([(1, "7,Ann"), (2, "x,Bo"), (3, "8")], "seq BIGINT, line STRING")
     parsed = people.parse_person_lines(lines)
     write_typed_and_quarantine(parsed, F.col("valid"), ["seq", "id", "name"], str(tmp_path / "t"))
-    out = spark.read.parquet(str(tmp_path / "t"))
-    valid = out.where("status = 'valid'").select("seq", "id", "name").collect()
-    bad = out.where("status = 'quarantine'").select("seq", "line").collect()
+    valid = spark.read.parquet(str(tmp_path / "t" / "status=valid"))
+    bad = spark.read.parquet(str(tmp_path / "t" / "status=quarantine"))
+    assert valid.columns == ["seq", "id", "name"] and bad.columns == ["seq", "line"]
+    valid, bad = valid.collect(), bad.collect()
     assert [tuple(r) for r in valid] == [(1, 7, "Ann")]
     assert sorted(tuple(r) for r in bad) == [(2, "x,Bo"), (3, "8")]
 

@@ -199,9 +199,28 @@ def test_utc_day_ignores_session_time_zone(spark):
 def test_hot_key_list_is_bounded(spark, monkeypatch):
     from tidemark.operators import joins
 
-    df = spark.createDataFrame([(i % 20,) for i in range(400)], "id INT")
-    assert joins.hot_keys(df, "id", hot_rows=10, fraction=1.0).count() == 20
-    # Beyond the bound nothing is broadcast; the join is left to adaptive execution.
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 5)
-    assert joins.hot_keys(df, "id", hot_rows=10, fraction=1.0) is None
+    df = spark.createDataFrame([(i % 20,) for i in range(400)] + [(99,)] * 100, "id INT")
+    assert joins.hot_keys(df, "id", hot_rows=10, fraction=1.0).count() == 21
+    # A key with less than its share of all rows is not hot, so the list is short for any table.
+    monkeypatch.setattr(joins, "HOT_SHARE", 0.1)
+    assert [r.id for r in joins.hot_keys(df, "id", hot_rows=10, fraction=1.0).collect()] == [99]
     assert joins.hot_keys(df, "id", hot_rows=1000, fraction=1.0) is None
+
+
+def test_hot_key_of_equal_rows_joins_once_each(spark):
+    from tidemark.operators.joins import padded_join
+
+    left = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "id INT, name STRING")
+    right = spark.createDataFrame([(1, "same")] * 50 + [(3, "other")], "id INT, place STRING")
+    for how, rows in (("inner", 100), ("left", 101), ("right", 101), ("full", 102)):
+        assert padded_join(left, right, "id", how, hot_rows=5).count() == rows
+
+
+def test_iteration_goes_on_while_the_condition_is_null(spark):
+    from tidemark.operators import iterate_until
+
+    start = spark.createDataFrame([(1, None), (2, 5)], "id INT, n INT")
+    result = iterate_until(
+        start, lambda df: df.select("id", F.coalesce(F.col("n") + 1, F.lit(4)).alias("n")), lambda df: df.n >= 5, 10
+    )
+    assert sorted(map(tuple, result.finished.collect())) == [(1, 5), (2, 5)]

@@ -247,3 +247,41 @@ def test_carried_streams_with_tiny_ranges(spark, sf001, tmp_path):
         assert as_set(counts.select("seq", "word", "count")) == as_set(words.word_running_count_batch(spark, sf001))
     finally:
         spark.conf.unset("tidemark.scan.rowsPerRange")
+
+
+def test_click_ingest_keeps_records_that_land_an_hour_late(spark, tmp_path):
+    # Made up for the test: the second file holds a record that landed long before the first's.
+    newest = dt.datetime(2026, 3, 2, 12)
+    rows = [
+        [(1, newest, "u1,n,192.0.2.1,US,a.example,5"), (2, newest, "u2,n,192.0.2.1,US,a.example,bad")],
+        [(3, newest - dt.timedelta(hours=1), "u3,n,192.0.2.1,US,a.example,7"), (2, newest, "u2,n,192.0.2.1,US,a.example,bad")],
+    ]
+    landing, table, bad, ckpt = (str(tmp_path / n) for n in ("landing", "table", "bad", "ckpt"))
+    for n, part in enumerate(rows):
+        columns = dict(zip(("seq", "arrived_at", "line"), map(list, zip(*part, strict=True)), strict=True))
+        land_files(pa.table(columns), landing, "click_lines", 1, start=n)
+    run_until_done(jobs.start_click_ingest(spark, landing, table, bad, ckpt, max_files_per_trigger=1))
+    assert sorted(r.seq for r in spark.read.parquet(table).collect()) == [1, 3]
+    assert [r.seq for r in spark.read.parquet(bad).collect()] == [2]
+
+
+@pytest.mark.parametrize(
+    "job",
+    ["word_running_count", "click_stream_ingest", "click_site_window_counts_stream", "tick_tumbling_on_time_sum_stream",
+     "tick_sliding_sum_stream", "tick_session_sum_stream"],
+)
+def test_streams_read_tables_of_several_files(spark, sf0001, tmp_path, job):
+    for name in ("word_lines", "click_lines", "tick_lines"):
+        table = spark.read.parquet(os.path.join(sf0001, f"{name}.parquet"))
+        table.repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    run = getattr(jobs, job)
+    expected = as_set(run(spark, sf0001))
+    assert expected and as_set(run(spark, str(tmp_path))) == expected
+
+
+def test_lost_state_is_an_error(spark, tmp_path):
+    from tidemark.streaming.carried import LostState, _carried
+
+    assert _carried(spark, str(tmp_path / "none"), -1, "key INT") is None
+    with pytest.raises(LostState):
+        _carried(spark, str(tmp_path / "none"), 0, "key INT")

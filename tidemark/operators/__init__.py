@@ -2,7 +2,6 @@
 
 from tidemark.operators.aggregates import (
     group_avg,
-    group_count,
     group_sum,
     keyed_reduce,
     top_k_per_group,
@@ -11,13 +10,9 @@ from tidemark.operators.aggregates import (
 from tidemark.operators.blocks import block_lists, block_reduce, block_sums, complete_blocks, numbered_blocks
 from tidemark.operators.iterate import IterationResult, RoundLimitExceeded, iterate_until
 from tidemark.operators.joins import (
-    full_outer_join,
-    inner_join,
-    left_outer_join,
     padded_join,
-    right_outer_join,
 )
-from tidemark.operators.records import keyed_raw, one_per_seq, parse_delimited, quarantined_rows, valid_rows
+from tidemark.operators.records import one_per_seq, parse_delimited
 from tidemark.operators.routing import parity_routes, split_routes, union_routes
 from tidemark.operators.running import (
     count_trigger,
@@ -52,25 +47,18 @@ __all__ = [
     "count_trigger",
     "cumulative",
     "first_seen",
-    "full_outer_join",
     "group_avg",
-    "group_count",
     "group_sum",
-    "inner_join",
     "iterate_until",
-    "keyed_raw",
     "keyed_reduce",
     "last_instant",
-    "left_outer_join",
     "numbered_blocks",
     "one_per_seq",
     "padded_join",
     "parity_routes",
     "parse_delimited",
     "pick_per_window",
-    "quarantined_rows",
     "range_plan",
-    "right_outer_join",
     "run_keyed_batch",
     "run_keyed_stream",
     "running_avg",
@@ -85,7 +73,6 @@ __all__ = [
     "top_row_by",
     "tumbling",
     "union_routes",
-    "valid_rows",
     "watermark_before",
     "window_end_micros",
 ]

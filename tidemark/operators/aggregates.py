@@ -18,11 +18,6 @@ def group_sum(df: DataFrame, keys: Sequence[str], value: str, name: str = "total
     return df.groupBy(*keys).agg(F.sum(F.col(value).cast("long")).alias(name))
 
 
-def group_count(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
-    """Number of rows per key."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
 def group_avg(df: DataFrame, keys: Sequence[str], value: str, name: str = "avg") -> DataFrame:
     """Floating-point mean per key: the 64-bit sum over the count."""
     return df.groupBy(*keys).agg(

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.session import ensure_checkpoint_dir
 
@@ -40,12 +41,16 @@ def iterate_until(
 
     Rows already done before any step finish as they are. Each round applies ``step`` to the
     unfinished rows; stepped rows that are done go to ``finished``, the others are recorded in
-    ``trace`` and fed back. Raises ``RoundLimitExceeded`` if rows remain after ``max_rounds``.
+    ``trace`` and fed back. A row whose condition is null is not done. Raises ``RoundLimitExceeded`` if rows remain after ``max_rounds``.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    finished_parts = [df.where(done(df))]
+
+    def is_done(rows: DataFrame) -> Column:
+        return F.coalesce(done(rows), F.lit(False))
+
+    finished_parts = [df.where(is_done(df))]
     trace_parts = []
-    current = df.where(~done(df))
+    current = df.where(~is_done(df))
     rounds = 0
     while True:
         current = current.checkpoint(eager=True) if rounds % checkpoint_every == 0 else current
@@ -54,8 +59,8 @@ def iterate_until(
         if rounds >= max_rounds:
             raise RoundLimitExceeded(f"rows still unfinished after {max_rounds} rounds")
         stepped = step(current)
-        finished_parts.append(stepped.where(done(stepped)))
-        current = stepped.where(~done(stepped))
+        finished_parts.append(stepped.where(is_done(stepped)))
+        current = stepped.where(~is_done(stepped))
         trace_parts.append(current)
         rounds += 1
     finished = finished_parts[0]

@@ -11,9 +11,10 @@ execution can split a skewed partition only for some join types (not for a full
 nor for the right side of a left join), so hot keys of the right side are salted here:
 
 * hot keys are estimated from a sample of the right side: a key is hot when its sampled count
-  scaled up reaches ``hot_rows``. There are at most (right rows / ``hot_rows``) of them, so the
-  list is small and is broadcast to mark rows;
-* a right row with a hot key goes to one of ``salts`` sub-keys (by a hash of the row); a left
+  scaled up reaches ``hot_rows`` and it has at least one in ``1 / HOT_SHARE`` of the sampled rows.
+  The share bounds their number whatever the table's size, so the list is broadcast to mark rows;
+* a right row with a hot key goes to one of ``salts`` sub-keys by its place in the input, so that
+  equal rows spread too; a left
   row with a hot key is copied to every sub-key; the join runs on (key, sub-key);
 * every pair still meets exactly once. A copied left row can look unmatched in a sub-key that
   received no right rows, but a hot key always has right rows, so those rows are dropped.
@@ -33,20 +34,20 @@ HOT_ROWS_CONF = "tidemark.join.hotKeyRows"
 SAMPLE_CONF = "tidemark.join.hotKeySample"
 DEFAULT_HOT_ROWS = 2_000_000
 DEFAULT_SAMPLE = 0.01
-# Upper bound on the broadcast list of hot keys; beyond it the join is left to adaptive execution.
-MAX_HOT_KEYS = 100_000
+# Share of the rows that a hot key has at least; so there are at most 1 / HOT_SHARE hot keys.
+HOT_SHARE = 1e-4
 
 
 def hot_keys(df: DataFrame, key: str, hot_rows: int, fraction: float) -> DataFrame | None:
     """Keys of ``df`` estimated (from a ``fraction`` sample) to hold at least ``hot_rows`` rows,
-    or None when there are none. The result holds at most rows / ``hot_rows`` keys."""
+    and ``HOT_SHARE`` of them all, or None when there are none."""
     sample = df.select(key).where(F.col(key).isNotNull())
     if fraction < 1.0:
         sample = sample.sample(fraction=fraction, seed=17)
-    threshold = max(1, int(hot_rows * fraction))
+    threshold = max(1, int(hot_rows * fraction), sample.count() * HOT_SHARE)
     hot = sample.groupBy(key).count().where(F.col("count") >= threshold).select(key)
-    keys = hot.limit(MAX_HOT_KEYS + 1).collect()
-    if not keys or len(keys) > MAX_HOT_KEYS:
+    keys = hot.collect()
+    if not keys:
         return None
     return df.sparkSession.createDataFrame(keys, hot.schema)
 
@@ -88,7 +89,7 @@ def padded_join(
             "_salt", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
         ).withColumnRenamed("_hot", "_left_hot")
         rt = rt.withColumn(
-            "_salt", F.when(is_hot, F.pmod(F.xxhash64(*right.columns), F.lit(salts))).otherwise(F.lit(0))
+            "_salt", F.when(is_hot, F.pmod(F.monotonically_increasing_id(), F.lit(salts))).otherwise(F.lit(0))
         ).drop("_hot")
         joined = lt.join(rt, on=[key, "_salt"], how=_HOW[how])
         if how in ("left", "full"):
@@ -107,23 +108,3 @@ def padded_join(
         *[padded(c, "_left_present") for c in left_cols],
         *[padded(c, "_right_present") for c in right_cols],
     )
-
-
-def inner_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Matching pairs only."""
-    return padded_join(left, right, key, "inner")
-
-
-def left_outer_join(left: DataFrame, right: DataFrame, key: str, fill: str | None = "NULL") -> DataFrame:
-    """Every left record; a missing right side is padded."""
-    return padded_join(left, right, key, "left", fill)
-
-
-def right_outer_join(left: DataFrame, right: DataFrame, key: str, fill: str | None = "NULL") -> DataFrame:
-    """Every right record with its key; a missing left side is padded."""
-    return padded_join(left, right, key, "right", fill)
-
-
-def full_outer_join(left: DataFrame, right: DataFrame, key: str, fill: str | None = "NULL") -> DataFrame:
-    """Both sides kept; the key comes from whichever side is present."""
-    return padded_join(left, right, key, "full", fill)

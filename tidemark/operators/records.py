@@ -56,26 +56,12 @@ def parse_delimited(
     return df.select(*keep, F.col(line), *parsed, F.coalesce(ok, F.lit(False)).alias(valid))
 
 
-def keyed_raw(df: DataFrame, index: int, name: str = "key", line: str = "line") -> DataFrame:
-    """Field ``index`` of each line as ``name``, keeping the whole raw line next to it (for
-    counting distinct raw lines per key)."""
-    return df.withColumn(name, field(split_fields(line), index))
-
-
-def valid_rows(parsed: DataFrame, columns: Sequence[str], valid: str = "valid") -> DataFrame:
-    """The typed rows of valid lines, with the given columns."""
-    return parsed.where(F.col(valid)).select(*columns)
-
-
-def quarantined_rows(parsed: DataFrame, valid: str = "valid") -> DataFrame:
-    """The sequence number and raw line of every invalid line."""
-    return parsed.where(~F.col(valid)).select("seq", "line")
-
-
 def one_per_seq(df: DataFrame, seq: str = "seq") -> DataFrame:
     """Keep one row per sequence number: repeated deliveries of a record collapse to one.
 
-    Repeated deliveries are identical rows, so which copy survives does not matter. The
-    shuffle is by sequence number, which has no hot values.
+    Repeated deliveries are identical rows, so whole rows are compared: that needs no sort, as
+    choosing one row of each sequence number would. ``seq`` must be among the columns.
     """
-    return df.dropDuplicates([seq])
+    if seq not in df.columns:
+        raise ValueError(f"the rows need their sequence number {seq}")
+    return df.distinct()

@@ -86,8 +86,8 @@ def sum_count_range(records: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def keyed_user_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each key's records folded by a user-supplied associative function (``sum_count_range``)."""
+def keyed_user_reduce(spark: SparkSession, data_dir: str, fold=sum_count_range, schema=USER_FOLD_SCHEMA) -> DataFrame:
+    """Each key's records folded by an associative function that the caller may supply."""
     values = keyed_typed_values(spark, data_dir)
     records = values.select(
         "key",
@@ -96,17 +96,17 @@ def keyed_user_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("value").alias("value_min"),
         F.col("value").alias("value_max"),
     )
-    return keyed_reduce(records, ["key"], sum_count_range, USER_FOLD_SCHEMA)
+    return keyed_reduce(records, ["key"], fold, schema)
 
 
-def keyed_stateful_emit(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+def keyed_stateful_emit(spark: SparkSession, data_dir: str, n: int = 10, processor=None) -> DataFrame:
     """A per-key stateful function run record by record in seq order.
 
-    The function kept here is the block counter: it keeps a count and a sum per key, emits the
-    sum when the count reaches ``n`` and resets. Its output equals ``keyed_block_sum``.
+    Without a ``processor`` of the caller's, it is the block counter: it keeps a count and a sum per
+    key, emits the sum when the count reaches ``n`` and resets, which equals ``keyed_block_sum``.
     """
-    return run_keyed_batch(keyed_typed_values(spark, data_dir), BlockSumProcessor("key", "seq", "value", n),
-                           ["key"], "seq")
+    processor = processor or BlockSumProcessor("key", "seq", "value", n)
+    return run_keyed_batch(keyed_typed_values(spark, data_dir), processor, ["key"], "seq")
 
 
 def run_keyed_jobs(spark: SparkSession, data_dir: str, out_dir: str) -> None:

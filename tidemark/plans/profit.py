@@ -188,7 +188,7 @@ def run_profit_jobs(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     metrics = profit_running_aggregates(spark, data_dir)
     fan_out(metrics, [
         lambda df, m=m: write_lines(df.where(F.col("metric") == m),
-                                    tuple_text("month", "category", "product", "value"), f"{out_dir}/running_{m}")
+                                    tuple_text("month", "category", "product", "value"), f"{out_dir}/running_{m}", single_file=True)
         for m in ("sum", "min", "min_by", "max", "max_by")
     ])
     write_lines(profit_running_avg(spark, data_dir), tuple_text("month", "avg_profit"), f"{out_dir}/running_avg",

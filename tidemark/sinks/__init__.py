@@ -6,7 +6,6 @@ from tidemark.sinks.text import (
     hourly_bucket,
     start_rolling_text,
     write_lines,
-    write_table,
     write_typed_and_quarantine,
 )
 
@@ -16,6 +15,5 @@ __all__ = [
     "hourly_bucket",
     "start_rolling_text",
     "write_lines",
-    "write_table",
     "write_typed_and_quarantine",
 ]

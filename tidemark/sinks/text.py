@@ -29,14 +29,6 @@ def write_lines(
     out.write.mode(mode).option("lineSep", line_sep).text(path)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-    """Write a typed table as Parquet."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def write_typed_and_quarantine(
     parsed: DataFrame,
     valid: Column,
@@ -44,16 +36,17 @@ def write_typed_and_quarantine(
     path: str,
     mode: str = "overwrite",
 ) -> None:
-    """Write valid rows and quarantined raw lines in one pass over the input.
+    """Write valid rows and quarantined raw lines from one computation of ``parsed``.
 
-    Rows land in ``path/status=valid`` (the typed columns) and ``path/status=quarantine``
-    (``seq`` and the raw ``line``). One scan feeds both outputs.
+    Rows land in ``path/status=valid`` (the typed columns only) and ``path/status=quarantine``
+    (``seq`` and the raw ``line``). The parsed rows are kept, on disk where memory is short, while
+    both are written.
     """
-    status = F.when(valid, F.lit("valid")).otherwise(F.lit("quarantine"))
-    # Typed values are kept only on valid rows, the raw line only on quarantined ones.
-    columns = [F.col("seq")] + [F.when(valid, F.col(c)).alias(c) for c in typed_columns if c != "seq"]
-    columns.append(F.when(~valid, F.col("line")).alias("line"))
-    parsed.select(*columns, status.alias("status")).write.mode(mode).partitionBy("status").parquet(path)
+    ok = F.coalesce(valid, F.lit(False))
+    fan_out(parsed, [
+        lambda df: df.where(ok).select(*typed_columns).write.mode(mode).parquet(f"{path}/status=valid"),
+        lambda df: df.where(~ok).select("seq", "line").write.mode(mode).parquet(f"{path}/status=quarantine"),
+    ])
 
 
 def fan_out(df: DataFrame, writers: Iterable[Callable[[DataFrame], None]]) -> None:

@@ -46,10 +46,11 @@ def read_feed_stream(
 ) -> DataFrame:
     """Read the Parquet files of feed ``name`` landing in ``source_dir`` as a stream.
 
-    Files are matched by the glob ``<name>*.parquet`` so that several feeds can share a landing
-    folder; new files are picked up as they land and progress is kept in the query checkpoint.
+    Files and folders are matched by ``<name>*.parquet``, so several feeds can share a landing
+    folder and a table may be one file or a folder of part files; new files are picked up as they
+    land and progress is kept in the query checkpoint.
     """
-    reader = spark.readStream.schema(FEED_SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(FEED_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{name}*.parquet")

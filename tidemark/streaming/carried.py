@@ -28,13 +28,18 @@ from pyspark.sql import functions as F
 from tidemark.operators.scan import Agg, combine_carry, cumulative, total_of
 
 
+class LostState(RuntimeError):
+    """Raised when the state carried from the previous micro-batch cannot be read."""
+
+
 def _carried(spark: SparkSession, state_dir: str, batch_id: int, schema) -> DataFrame | None:
+    """The state after micro-batch ``batch_id``; only the first micro-batch starts without any."""
     if batch_id < 0:
         return None
     try:
         return spark.read.schema(schema).parquet(f"{state_dir}/batch_id={batch_id}")
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        raise LostState(f"no state of micro-batch {batch_id} in {state_dir}") from error
 
 
 def start_running_aggregates(

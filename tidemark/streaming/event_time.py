@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.scan import Agg, cumulative
+from tidemark.streaming.carried import LostState
 
 STATE_SCHEMA = "window_start_ms BIGINT, window_end_ms BIGINT, value_sum BIGINT, ticks BIGINT"
 WATERMARK_SCHEMA = "watermark_ms BIGINT"
@@ -40,8 +41,8 @@ def _read_state(spark: SparkSession, state_dir: str, batch_id: int) -> tuple[int
     try:
         watermark = spark.read.schema(WATERMARK_SCHEMA).parquet(f"{state_dir}/watermark/batch_id={batch_id}").first()
         windows = spark.read.schema(STATE_SCHEMA).parquet(f"{state_dir}/windows/batch_id={batch_id}")
-    except AnalysisException:
-        return None, empty
+    except AnalysisException as error:
+        raise LostState(f"no state of micro-batch {batch_id} in {state_dir}") from error
     return (watermark["watermark_ms"] if watermark else None), windows
 
 

@@ -103,28 +103,34 @@ def word_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_click_ingest(
     spark: SparkSession, source_dir: str, table_dir: str, quarantine_dir: str, checkpoint: str,
-    delay: str = "15 minutes", trigger: dict | None = None, max_files_per_trigger: int | None = None,
+    trigger: dict | None = None, max_files_per_trigger: int | None = None,
 ):
     """Append newly landed click lines to the typed click table, quarantining bad lines.
 
-    Repeated deliveries of a seq are dropped across reads while they fall within ``delay`` of
-    landing time (the feed lands in ``arrived_at`` order, and copies carry the same landing
-    time). Each micro-batch writes its own ``batch_id=N`` folder with overwrite, so a batch
-    replayed after a failure replaces its earlier partial output instead of duplicating it.
+    However late a record lands, it is loaded, and repeated deliveries of a seq are loaded once:
+    copies carry the same landing time, so each micro-batch is compared with what earlier ones
+    loaded for the landing days it holds. Each micro-batch writes its own ``batch_id=N`` folder
+    with overwrite, so a batch replayed after a failure replaces its earlier partial output.
     """
     stream = read_feed_stream(spark, source_dir, "click_lines", max_files_per_trigger)
-    distinct = stream.withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(["seq"])
-    parsed = parse_click_lines(distinct, padded_seconds=True)
+    parsed = parse_click_lines(stream, padded_seconds=True).withColumn("landed_on", F.to_date("arrived_at"))
     valid = (F.col("fields") >= 6) & F.col("seconds").isNotNull()
     staged = parsed.withColumn("_valid", F.coalesce(valid, F.lit(False)))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.dropDuplicates(["seq"])
+        if batch_id:
+            days = [row[0] for row in batch.select("landed_on").distinct().collect()]
+            for folder in (table_dir, quarantine_dir):
+                loaded = spark.read.schema("seq BIGINT, batch_id BIGINT, landed_on DATE").parquet(folder)
+                earlier = loaded.where((F.col("batch_id") < batch_id) & F.col("landed_on").isin(days))
+                batch = batch.join(earlier.select("seq"), "seq", "left_anti")
         batch.persist()
         try:
-            batch.where("_valid").select(*LANDED_COLUMNS).write.mode("overwrite").parquet(
-                f"{table_dir}/batch_id={batch_id}")
-            batch.where(~F.col("_valid")).select("seq", "line").write.mode("overwrite").parquet(
-                f"{quarantine_dir}/batch_id={batch_id}")
+            batch.where("_valid").select(*LANDED_COLUMNS, "landed_on").write.mode("overwrite").partitionBy(
+                "landed_on").parquet(f"{table_dir}/batch_id={batch_id}")
+            batch.where(~F.col("_valid")).select("seq", "line", "landed_on").write.mode("overwrite").partitionBy(
+                "landed_on").parquet(f"{quarantine_dir}/batch_id={batch_id}")
         finally:
             batch.unpersist()
 
@@ -225,23 +231,6 @@ def start_tick_session_stream(
     return _parquet_sink(out, out_dir, checkpoint, trigger)
 
 
-def start_tick_window_stream(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, control_dir: str,
-    size: str = "2 seconds", slide: str | None = None, trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
-):
-    """Tumbling (or sliding, with ``slide``) event-time window sums of tick values with a
-    zero-delay watermark; each window is emitted once, when the watermark passes its end."""
-    ticks = _tick_stream(spark, source_dir, control_dir, max_files_per_trigger)
-    window = F.window("event_time", size, slide) if slide else F.window("event_time", size)
-    sums = ticks.groupBy(window.alias("w")).agg(
-        F.sum(F.col("value").cast("long")).alias("value_sum"), F.count(F.lit(1)).alias("ticks")
-    )
-    out = sums.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "value_sum", "ticks")
-    return _parquet_sink(out, out_dir, checkpoint, trigger)
-
-
 def start_tick_sliding_fan_out(
     spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, control_dir: str,
     size: str = "4 seconds", slide: str = "2 seconds", trigger: dict | None = None,
