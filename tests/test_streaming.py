@@ -285,3 +285,9 @@ def test_lost_state_is_an_error(spark, tmp_path):
     assert _carried(spark, str(tmp_path / "none"), -1, "key INT") is None
     with pytest.raises(LostState):
         _carried(spark, str(tmp_path / "none"), 0, "key INT")
+
+
+def test_keyed_block_sum_stream_equals_batch(spark, sf0001):
+    from tidemark.plans.keyed import keyed_block_sum
+
+    assert as_set(jobs.keyed_block_sum_stream(spark, sf0001)) == as_set(keyed_block_sum(spark, sf0001))

@@ -35,7 +35,7 @@ from tidemark.operators.scan import Agg
 from tidemark.streaming.carried import start_keyed_blocks_carried, start_running_aggregates, start_running_counts
 from tidemark.streaming.event_time import flush_windows, read_windows, start_on_time_windows
 from tidemark.session import new_work_dir
-from tidemark.sinks import fan_out_batches, hourly_bucket
+from tidemark.sinks import fan_out_batches, hourly_bucket, write_lines
 from tidemark.sources import read_feed_stream
 from tidemark.streaming.runner import (
     control_stream,
@@ -327,6 +327,16 @@ def start_keyed_blocks(
     return start_keyed_blocks_carried(spark, values, "key", "seq", "value", n, out_dir, checkpoint, shape, trigger)
 
 
+def keyed_block_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Block sums of ten values per key, run as a stream over the keyed values; the sums are also
+    written as text lines next to the stream's output."""
+    work = new_work_dir(spark, "keyed-block-sum")
+    run_until_done(start_keyed_blocks(spark, data_dir, f"{work}/out", f"{work}/checkpoint"))
+    blocks = spark.read.parquet(f"{work}/out").select("key", "block", "block_sum", "last_seq")
+    write_lines(blocks, F.col("block_sum").cast("string"), f"{work}/lines")
+    return blocks
+
+
 def start_keyed_blocks_per_record(
     spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, n: int = 10, listed: bool = False,
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
