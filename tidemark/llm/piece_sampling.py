@@ -28,6 +28,8 @@ SHARPNESS = 0.5
 
 #: Log-weight of the bytes of letters that no piece has.
 _BYTE_WEIGHT = -25.0
+#: Bytes of text whose lattice is held at a time.
+_LATTICE_BYTES = 3 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -203,7 +205,7 @@ def sample_pieces(docs: DataFrame, model_path: str | None = None, sharpness: flo
         sampler = _sampler(model.value, sharpness)
         for batch in batches:
             at = 0
-            for texts in slices(batch["text"]):
+            for texts in slices(batch["text"], _LATTICE_BYTES):
                 doc_ids = batch["doc_id"].slice(at, len(texts))
                 keys = batch["key"].slice(at, len(texts)).to_numpy()
                 at += len(texts)
