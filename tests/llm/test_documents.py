@@ -123,6 +123,24 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert kept.columns == docs.columns and kept.count() == len(set(group))
 
 
+@pytest.fixture
+def cut_anew(spark, tmp_path):
+    """Made-up texts in twelve files, and a switch that has later reads cut them into fewer partitions."""
+    rows = [(n, words(n // 2, 60) + " " + words(900, 40)) for n in range(48)]
+    spark.createDataFrame(rows, "doc_id BIGINT, text STRING").repartition(12, "doc_id").write.parquet(f"{tmp_path}/docs")
+    parts = "spark.sql.files.minPartitionNum"
+    spark.conf.set(parts, 12)
+    yield spark.read.parquet(f"{tmp_path}/docs"), lambda: spark.conf.set(parts, 2)
+    spark.conf.unset(parts)
+
+
+def test_one_near_duplicate_stays_when_the_table_is_cut_anew(cut_anew):
+    docs, fewer_partitions = cut_anew
+    kept = simhash.drop_near_duplicates(docs)
+    fewer_partitions()
+    assert sorted(r.doc_id // 2 for r in kept.collect()) == list(range(24))
+
+
 def test_close_fingerprints_are_found_in_divided_lists(spark):
     rng = random.Random(3)
     base = rng.getrandbits(63)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import smallest_member
+from tidemark.llm.numbered import with_row_numbers
 from tidemark.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 3
@@ -147,8 +148,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs``, a table that reads the same each time, less all but the first of each group."""
-    numbered = docs.withColumn("near_duplicate_row", F.monotonically_increasing_id())
+    """The rows of ``docs`` less all but the first of each group."""
+    numbered = with_row_numbers(docs, "near_duplicate_row")
     rows = numbered.select(F.col("near_duplicate_row").alias("doc_id"), "text")
     kept = near_duplicates(rows, shingle_words, max_bits).where("doc_id = component_id")
     kept = kept.select(F.col("doc_id").alias("near_duplicate_row"))
