@@ -174,6 +174,16 @@ def test_repeated_text_equals_a_set_of_all_strings(spark, docs, monkeypatch, mos
     assert cut.columns == docs.columns and cut.count() == docs.count()
 
 
+def test_repeated_text_is_cut_from_its_own_row_when_the_table_is_cut_anew(cut_anew):
+    docs, fewer_partitions = cut_anew
+    expected = Counter(map(tuple, repeated_text.repeated_text_report(docs).collect()))
+    report, cut = repeated_text.repeated_text_report(docs), repeated_text.remove_repeated_text(docs)
+    fewer_partitions()
+    assert Counter(map(tuple, report.collect())) == expected
+    kept = {(r.doc_id, hashlib.sha256(r.text.encode()).hexdigest()) for r in cut.collect()}
+    assert kept == {(doc_id, digest) for doc_id, *_, digest in expected}
+
+
 def test_languages_and_toxicity_are_learned(spark):
     # Made-up languages of different letters; the toxic texts have one word of their own.
     rows = [(n, words(n, 30, letters), lang) for n in range(240) for letters, lang in [(("abcdefg", "xx"), ("defghij", "yy"))[n % 2]]]
