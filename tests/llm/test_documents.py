@@ -174,6 +174,26 @@ def test_repeated_text_equals_a_set_of_all_strings(spark, docs, monkeypatch, mos
     assert cut.columns == docs.columns and cut.count() == docs.count()
 
 
+def test_copies_of_a_common_passage_are_compared_in_small_groups(spark, monkeypatch):
+    compare, passage = repeated_text._later_strings, words(1, 60)[:120]
+
+    def small_groups_only(runs, least):
+        assert len(runs) < 200
+        return compare(runs, least)
+
+    monkeypatch.setattr(repeated_text, "MOST_RUNS", 20)
+    monkeypatch.setattr(repeated_text, "_BYTES_AT_ONCE", 2000)
+    monkeypatch.setattr(repeated_text, "_later_strings", small_groups_only)
+    rows = [(n, f"{words(2 * n + 5, 20)}|{passage}|{words(2 * n + 6, 20)}") for n in range(600)]
+    report = repeated_text.repeated_text_report(spark.createDataFrame(rows, "doc_id BIGINT, text STRING"))
+    seen, expected = set(), {}
+    for doc_id, text in rows:
+        strings = [text[a : a + 100] for a in range(len(text) - 99)]
+        expected[doc_id] = len({b for a, string in enumerate(strings) if string in seen for b in range(a, a + 100)})
+        seen.update(strings)
+    assert {r.doc_id: r.n_removed for r in report.collect()} == expected
+
+
 def test_repeated_text_is_cut_from_its_own_row_when_the_table_is_cut_anew(cut_anew):
     docs, fewer_partitions = cut_anew
     expected = Counter(map(tuple, repeated_text.repeated_text_report(docs).collect()))
