@@ -70,3 +70,10 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     root = checkpoint_root(spark)
     name = f"tidemark-{purpose}-{uuid.uuid4().hex[:12]}"
     return f"{root}/{name}" if "://" in root else os.path.join(root, name)
+
+
+def finished_write(spark: SparkSession, pattern: str) -> str | None:
+    """A folder that fits ``pattern`` (with ``*``) and holds a completed write, in any store Spark reaches."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern, "_SUCCESS")
+    found = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker)
+    return found[0].getPath().getParent().toString() if found else None
