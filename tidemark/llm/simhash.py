@@ -148,12 +148,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` less all but the first of each group."""
-    numbered = with_row_numbers(docs, "near_duplicate_row")
-    rows = numbered.select(F.col("near_duplicate_row").alias("doc_id"), "text")
+    """The rows of ``docs`` less all but the first of each group.
+
+    Null, blank and repeated texts are grouped as in ``near_duplicates``, so one of each stays. All
+    columns are kept, whatever their names; ids need not be unique or known.
+    """
+    numbered = with_row_numbers(docs.select(F.struct("*").alias("document")), "row")
+    rows = numbered.select(F.col("row").alias("doc_id"), "document.text")
     kept = near_duplicates(rows, shingle_words, max_bits).where("doc_id = component_id")
-    kept = kept.select(F.col("doc_id").alias("near_duplicate_row"))
-    return numbered.join(kept, "near_duplicate_row", "left_semi").select(*docs.columns)
+    return numbered.join(kept.select(F.col("doc_id").alias("row")), "row", "left_semi").select("document.*")
 
 
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.tokens import slices
 from tidemark.llm.words import distinct_words
+from tidemark.session import ensure_checkpoint_dir
 
 #: N-gram lengths; a word's n-grams include the spaces around it.
 LENGTHS = (4, 5)
@@ -76,18 +77,24 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(sums, -500, 500)))
 
 
-def fit(text: np.ndarray, gram: np.ndarray, toxic: np.ndarray, rounds: int = 300, penalty: float = 1e-3) -> ToxicityModel:
-    """Fit on distinct (text, n-gram) pairs and the label of each text."""
-    toxic = toxic.astype(float)
-    sides = [np.bincount(gram[toxic[text] == side], minlength=BUCKETS) for side in (1, 0)]
-    rates = [(1 + side) / (2 + max(1, (toxic == label).sum())) for side, label in zip(sides, (1, 0), strict=True)]
-    ratio = np.log(rates[0] / rates[1])
-    ratio[(sides[0] + sides[1] < LEAST_TEXTS) | (np.abs(ratio) < LEAST_RATIO)] = 0
-    used = np.flatnonzero(ratio)
-    place = np.zeros(BUCKETS, np.int64)
-    place[used] = np.arange(len(used))
-    kept = ratio[gram] != 0
-    text, column, value = text[kept], place[gram[kept]], ratio[gram[kept]]
+def ratios(counts: np.ndarray, texts: tuple[int, int]) -> np.ndarray:
+    """Naive Bayes log-count ratios of n-grams: how much commoner each is in toxic texts.
+
+    ``counts`` has the other and the toxic texts with each n-gram, ``texts`` how many there are of
+    both. N-grams that are too rare or about as common in both get 0, and with it no weight.
+    """
+    other, toxic = ((1 + side) / (2 + size) for side, size in zip(counts, texts, strict=True))
+    ratio = np.log(toxic / other)
+    ratio[(counts.sum(0) < LEAST_TEXTS) | (np.abs(ratio) < LEAST_RATIO)] = 0
+    return ratio
+
+
+def fit(
+    text: np.ndarray, gram: np.ndarray, toxic: np.ndarray, ratio: np.ndarray, rounds: int = 300, penalty: float = 1e-3
+) -> ToxicityModel:
+    """Fit on distinct (text, n-gram) pairs whose n-gram has a ratio, and the label of each text."""
+    toxic, used = toxic.astype(float), np.flatnonzero(ratio)
+    column, value = np.searchsorted(used, gram), ratio[gram]
     # Gradient steps with a rate per weight, each class counting half.
     share = np.where(toxic == 1, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (1 - toxic).sum()))
     weight, bias, seen, seen_bias = np.zeros(len(used)), 0.0, np.full(len(used), 1e-8), 1e-8
@@ -106,30 +113,60 @@ def fit(text: np.ndarray, gram: np.ndarray, toxic: np.ndarray, rounds: int = 300
 def train_toxicity(docs: DataFrame, labels: DataFrame, texts_per_class: int = TEXTS_PER_CLASS) -> ToxicityModel:
     """Fit on at most about ``texts_per_class`` labelled texts of each class.
 
-    ``labels`` has ``doc_id`` and ``toxic``; null labels are left out. The sample is picked by a
-    hash of the id, so its size has a bound whatever the table's. Without labels every score is 0.5.
+    ``labels`` has ``doc_id`` and ``toxic``; null labels are left out, and repeated rows count once.
+    The sample is picked by a hash of the id, so its size has a bound whatever the table's. N-grams
+    are counted on the executors; the driver gets only those that can carry a weight. Without labelled
+    texts of both classes every score is 0.5.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)").distinct()
     counts = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     rate = F.when(F.col("toxic") == 1, texts_per_class / counts.get(1, 1)).otherwise(texts_per_class / counts.get(0, 1))
     picked = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < rate * (1 << 20))
-    sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "toxic")
+    ensure_checkpoint_dir(docs.sparkSession)
+    sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "toxic").checkpoint()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros((2, BUCKETS), np.int64)
+        for batch in batches:
+            toxic, at = batch["toxic"].to_numpy(), 0
+            for texts in slices(batch["text"]):
+                text, gram = ngrams_by_text(texts)
+                for side in (0, 1):
+                    found[side] += np.bincount(gram[toxic[at + text] == side], minlength=BUCKETS)
+                at += len(texts)
+        gram = np.flatnonzero(found.any(0))
+        yield pa.record_batch([pa.array(gram), *map(pa.array, found[:, gram])], names=["gram", "other", "toxic"])
+
+    sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    if len(sizes) < 2:
+        return ToxicityModel(np.zeros(BUCKETS), 0.0)
+    grams = sample.mapInArrow(count, "gram long, other long, toxic long").groupBy("gram").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic"))
+    common = grams.where(F.col("other") + F.col("toxic") >= LEAST_TEXTS).toPandas()  # at most a row per place
+    table = np.zeros((2, BUCKETS), np.int64)
+    table[:, common["gram"]] = common["other"], common["toxic"]
+    ratio = ratios(table, (sizes[0], sizes[1]))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text, gram = ngrams_by_text(batch["text"])
-            parts = np.split(gram.astype(np.int32), np.searchsorted(text, np.arange(1, len(batch["text"]))))
-            grams = pa.array([p.tobytes() for p in parts[: batch.num_rows]], pa.binary())
-            yield pa.record_batch([grams, batch["toxic"]], names=["grams", "toxic"])
+            grams = []
+            for texts in slices(batch["text"]):
+                text, gram = ngrams_by_text(texts, ratio)
+                parts = np.split(gram.astype(np.int32), np.searchsorted(text, np.arange(1, len(texts))))
+                grams += [p.tobytes() for p in parts[: len(texts)]]
+            yield pa.record_batch([pa.array(grams, pa.binary()), batch["toxic"]], names=["grams", "toxic"])
 
     rows = sample.mapInArrow(read, "grams binary, toxic int").collect()
     grams = [np.frombuffer(r["grams"], np.int32) for r in rows]
     text = np.repeat(np.arange(len(rows)), [len(g) for g in grams])
-    return fit(text, np.concatenate([*grams, np.empty(0, np.int32)]), np.array([r["toxic"] for r in rows], int))
+    return fit(text, np.concatenate([*grams, np.empty(0, np.int32)]), np.array([r["toxic"] for r in rows], int), ratio)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *keep: Column | str) -> DataFrame:
-    """The columns ``keep`` of every row and its ``toxicity`` (0 to 1); null texts count as empty."""
+    """The columns ``keep`` of every row and its ``toxicity`` (0 to 1).
+
+    Null texts count as empty, and equal texts get equal scores. To keep columns of any name, pass
+    them as one struct.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.select(*keep, F.col("text").alias("scored_text"))
     kept = rows.drop("scored_text")
