@@ -1,9 +1,12 @@
 """Phrases whose words keep company more often than chance, mined as Toivonen does.
 
 A sample proposes which phrases are frequent. One pass over all texts counts these and their negative
-border: phrases that were not proposed, but whose parts one word shorter all were. Counts are exact. If a
-phrase of the border turns out to be frequent, the phrases that it could be part of have not been counted
-yet. One more pass counts them all, as it takes along what may turn out to be frequent by its own count.
+border: phrases that were not proposed, but whose parts one word shorter all were. Where the border turns
+out to be frequent, longer phrases may be too that have not been counted yet. Another pass counts those;
+it takes along what may be frequent by its own count, so that afterwards the border is closed.
+
+The border is much larger than what is frequent. So it is counted by hash codes, and the few codes that
+reach the least count are counted again by name in the second pass. All results are counts by name.
 """
 
 from __future__ import annotations
@@ -32,16 +35,21 @@ SPACES = b"\x20\x09"
 STOPS = b".,;:!?\x0a\x0b\x0c\x0d"
 
 #: The part of all documents that proposes phrases, and the part of the expected count that suffices there.
+#: Repeated words within one text nearly always fail some border, so a lower count would save no pass.
 SAMPLE_PART = 1 / 8
-SAMPLE_SLACK = 0.25
+SAMPLE_SLACK = 0.7
+
+#: Bytes of text whose phrases a task holds at a time.
+_TEXT_AT_ONCE = 4 << 20
 
 #: Places of the filter that stands for a set of phrases. It never misses one; a full filter has more
 #: phrases counted than needed, which changes no result.
 FILTER_BITS = 26
+_PLACE = np.uint64(64 - FILTER_BITS + 6)
 
 _IS_STOP = np.isin(np.arange(256), list(STOPS))
 
-_COUNTED = "lang string, phrase string, words int, code long, n long"
+_COUNTED = "lang string, phrase string, code long, n long"
 
 
 @dataclass
@@ -55,13 +63,16 @@ class PhraseFilter:
         """The filter of the phrases' ``code``."""
         bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
         if phrases:
-            place, bit = F.shiftrightunsigned("code", 64 - FILTER_BITS + 6), F.expr("shiftleft(1L, cast(code & 63 as int))")
+            place, bit = F.shiftrightunsigned("code", int(_PLACE)), F.expr("shiftleft(1L, cast(code & 63 as int))")
             found = phrases.groupBy(place.alias("place")).agg(F.bit_or(bit).alias("bits")).toPandas()  # one row a place
             bits[found["place"]] = found["bits"]
         return cls(bits.view(np.uint64))
 
+    def __or__(self, other: PhraseFilter) -> PhraseFilter:
+        return PhraseFilter(self.bits | other.bits)
+
     def has(self, codes: np.ndarray) -> np.ndarray:
-        return (self.bits[codes >> np.uint64(64 - FILTER_BITS + 6)] >> (codes & np.uint64(63)) & np.uint64(1)).astype(bool)
+        return (self.bits[codes >> _PLACE] >> (codes & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def _mix(codes: np.ndarray) -> np.ndarray:
@@ -69,43 +80,56 @@ def _mix(codes: np.ndarray) -> np.ndarray:
     return codes ^ codes >> np.uint64(32)
 
 
-def count_phrases(texts: pa.Array, langs: pa.Array, known: PhraseFilter, counted: PhraseFilter | None) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases that may be frequent as far as the filters tell.
+def _hashes(words: list[bytes | str]) -> np.ndarray:
+    return np.array([xxhash.xxh3_64_intdigest(w) for w in words], np.uint64)
+
+
+def count_phrases(
+    texts: pa.Array, langs: pa.Array, proposed: PhraseFilter, found: PhraseFilter | None = None, only: int | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Counts of the phrases that may be frequent as far as the filters tell, as (``lang, phrase, code, n``).
 
-    The first pass has no ``counted``. It counts all single words, the longer phrases whose two parts
-    one word shorter are both ``known``, and a phrase of no words that stands for all words. Later the
-    filter of the first pass is ``counted``; what it had counted is left out, and a part need not be
-    known if it is counted now.
+    Single words and phrases whose two parts one word shorter are ``proposed`` are counted: by name if
+    they are proposed themselves, else by code. A phrase of no words stands for all words. With ``only``,
+    just phrases of that many words are counted, all by code. With ``found``, the filter of all that was
+    frequent in a pass without it, the rest is counted by name: what was frequent by code, and phrases
+    whose parts were not all proposed, but were found or are being counted now.
     """
-    found = byte_words(texts, SPACES + STOPS)
-    size = len(found.words)
-    coded, langs = found.words.dictionary_encode(), langs.dictionary_encode()
+    words = byte_words(texts, SPACES + STOPS)
+    size = len(words.words)
+    coded, langs = words.words.dictionary_encode(), langs.dictionary_encode()
     word, vocabulary = coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_numpy(zero_copy_only=False)
-    lang, names = np.repeat(langs.indices.to_numpy(), np.diff(found.bounds)).astype(np.int64), langs.dictionary
-    hashes = lambda words: np.array([xxhash.xxh3_64_intdigest(w) for w in words], np.uint64)
-    word_codes = _mix(hashes(names.to_pylist())[:, None] ^ hashes(vocabulary))  # a row for each language
-    if not counted:
-        times = np.bincount(lang * len(vocabulary) + word, minlength=word_codes.size).reshape(word_codes.shape)
-        yield _batch(names, [b""] * len(names), 0, np.zeros(len(names), np.uint64), times.sum(1))
-        of, which = np.nonzero(times)
-        yield _batch(names.take(pa.array(of)), vocabulary[which], 1, word_codes[of, which], times[of, which])
+    lang, names = np.repeat(langs.indices.to_numpy(), np.diff(words.bounds)).astype(np.int64), langs.dictionary
+    if not found and not only:
+        yield _by_name(names, [b""] * len(names), np.zeros(len(names), np.uint64), np.bincount(lang, minlength=len(names)))
 
     # Whether each word belongs together with the next one.
-    text = np.repeat(np.arange(len(texts)), np.diff(found.bounds))
-    stops = np.cumsum(_IS_STOP[found.data], dtype=np.int32)[found.begins]
+    text = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
+    stops = np.cumsum(_IS_STOP[words.data], dtype=np.int32)[words.begins]
     joined = (np.diff(text) == 0) & (np.diff(stops) == 0)
-    single = word_codes[lang, word]
-    codes, whole, possible = single, np.ones(size, bool), known.has(single)  # of phrases that begin at each place
+    single = _mix(_hashes(vocabulary)[word] ^ _hashes(names.to_pylist())[lang])
+    # Of the phrases of n words that begin at each place:
+    codes, whole, border, possible = single, np.ones(size, bool), np.ones(size, bool), np.zeros(size, bool)
     line, begins = b"", None
-    for n in range(2, min(LONGEST, size) + 1):
-        whole = whole[:-1] & joined[n - 2 :]
-        wanted = whole & possible[:-1] & possible[1:]
-        if counted:
-            before = counted.has(codes)
-            wanted &= ~(before[:-1] & before[1:])
-        codes = _mix(codes[:-1] * np.uint64(0x9E3779B97F4A7C15) + single[n - 1 :])
-        possible = known.has(codes) | wanted if counted else known.has(codes)
-        at = np.flatnonzero(wanted)
+    for n in range(1, min(only or LONGEST, size) + 1):
+        if n > 1:
+            whole = whole[:-1] & joined[n - 2 :]
+            border = whole & is_proposed[:-1] & is_proposed[1:]
+            possible = whole & possible[:-1] & possible[1:]
+            codes = _mix(codes[:-1] * np.uint64(0x9E3779B97F4A7C15) + single[n - 1 :])
+        is_proposed = proposed.has(codes)
+        if only:
+            if n == only:
+                yield _by_code(codes[border])
+            continue
+        if found:
+            was_found = found.has(codes)
+            named = ~is_proposed & np.where(border, was_found, possible)
+            possible = was_found | named
+        else:
+            named = border & is_proposed
+            yield _by_code(codes[border & ~is_proposed])
+        at = np.flatnonzero(named)
         if not len(at):
             continue
         ids = lang[at] * len(vocabulary) + word[at]
@@ -113,9 +137,20 @@ def count_phrases(texts: pa.Array, langs: pa.Array, known: PhraseFilter, counted
             ids = np.unique(ids, return_inverse=True)[1] * len(vocabulary) + word[at + k]
         _, first, times = np.unique(ids, return_index=True, return_counts=True)
         first = at[first]
-        line, begins = (line, begins) if line else _in_line(found.words)
+        line, begins = (line, begins) if line else _in_line(words.words)
         spans = zip(begins[first].tolist(), (begins[first + n] - 1).tolist(), strict=True)
-        yield _batch(names.take(pa.array(lang[first])), [line[a:b] for a, b in spans], n, codes[first], times)
+        yield _by_name(names.take(pa.array(lang[first])), [line[a:b] for a, b in spans], codes[first], times)
+
+
+def _by_name(langs: pa.Array, phrases: list[bytes], codes: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+    columns = [langs, pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(codes.view(np.int64)), pa.array(times.astype(np.int64))]
+    return pa.record_batch(columns, names=["lang", "phrase", "code", "n"])
+
+
+def _by_code(codes: np.ndarray) -> pa.RecordBatch:
+    codes, times = np.unique(codes, return_counts=True)
+    columns = [pa.nulls(len(codes), pa.string())] * 2 + [pa.array(codes.view(np.int64)), pa.array(times.astype(np.int64))]
+    return pa.record_batch(columns, names=["lang", "phrase", "code", "n"])
 
 
 def _in_line(words: pa.Array) -> tuple[bytes, np.ndarray]:
@@ -129,44 +164,27 @@ def _in_line(words: pa.Array) -> tuple[bytes, np.ndarray]:
     return line.tobytes(), begins
 
 
-def _batch(langs: pa.Array, phrases: list[bytes], words: int, codes: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
-    columns = [
-        langs,
-        pa.array(phrases, pa.binary()).cast(pa.string()),
-        pa.array(np.full(len(phrases), words, np.int32)),
-        pa.array(codes.view(np.int64)),
-        pa.array(times.astype(np.int64)),
-    ]
-    return pa.record_batch(columns, names=["lang", "phrase", "words", "code", "n"])
-
-
-def _mine(docs: DataFrame, known: PhraseFilter, least: int) -> tuple[DataFrame, PhraseFilter]:
-    """All phrases with at least ``least`` occurrences, and the filter of those that others can extend."""
-    frequent = _frequent(docs, least, known)
-    extended = _extended(frequent)
-    if (extended.bits & ~known.bits).any():
-        frequent = frequent.unionByName(_frequent(docs, least, extended, known))
-        extended = _extended(frequent)
-    return frequent, extended
-
-
-def _extended(frequent: DataFrame) -> PhraseFilter:
-    return PhraseFilter.of(frequent.where(F.col("words").between(1, LONGEST - 1)))
-
-
-def _frequent(docs: DataFrame, least: int, *filters: PhraseFilter) -> DataFrame:
-    """What ``count_phrases`` counts with these filters in all documents, from ``least`` on."""
-    shared = docs.sparkSession.sparkContext.broadcast((*filters, None)[:2])
+def _frequent(docs: DataFrame, least: int, *filters: PhraseFilter | int | None) -> DataFrame:
+    """What ``count_phrases`` counts in all documents, from ``least`` on."""
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for texts in slices(batch["text"]):
+            for texts in slices(batch["text"], _TEXT_AT_ONCE):
                 yield from count_phrases(texts, batch["lang"].slice(at, len(texts)), *shared.value)
                 at += len(texts)
 
-    counts = docs.mapInArrow(count, _COUNTED).groupBy("lang", "phrase", "words", "code").agg(F.sum("n").alias("n"))
-    return counts.where((F.col("n") >= least) | (F.col("words") == 0)).checkpoint()
+    counts = docs.mapInArrow(count, _COUNTED).groupBy("lang", "phrase", "code").agg(F.sum("n").alias("n"))
+    return counts.where((F.col("n") >= least) | (F.col("phrase") == "")).checkpoint()
+
+
+def propose(sample: DataFrame, least: int) -> PhraseFilter:
+    """The phrases with ``least`` occurrences in the sample, found one word longer each time."""
+    proposed = PhraseFilter.of()
+    for words in range(1, LONGEST + 1):
+        proposed |= PhraseFilter.of(_frequent(sample, least, proposed, None, words))
+    return proposed
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, sample_part: float = SAMPLE_PART) -> DataFrame:
@@ -177,9 +195,14 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, sample_part: flo
     """
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col("text").cast("string"), F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"))
-    sample_least = max(2, int(least * sample_part * SAMPLE_SLACK))
-    _, proposed = _mine(rows.sample(sample_part, seed=1), PhraseFilter.of(), sample_least)
-    return _mine(rows, proposed, least)[0].drop("code")
+    sample = rows.sample(sample_part, seed=1).checkpoint()
+    proposed = propose(sample, max(2, int(least * sample_part * SAMPLE_SLACK)))
+    frequent = _frequent(rows, least, proposed)
+    if not frequent.where("phrase is null").isEmpty():  # the border has failed
+        named = _frequent(rows, least, proposed, PhraseFilter.of(frequent.where("phrase is null or phrase != ''")))
+        frequent = frequent.where("phrase is not null").unionByName(named)
+    words = F.when(F.col("phrase") == "", 0).otherwise(F.regexp_count("phrase", F.lit(" ")) + 1)
+    return frequent.select("lang", "phrase", words.alias("words"), "n")
 
 
 def collocations(docs: DataFrame, most: int = 2000, least: int = LEAST_COUNT, absorbed_percent: int = 100, sample_part: float = SAMPLE_PART) -> DataFrame:
