@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -151,23 +151,48 @@ def test_quantiles_within_rank_bound(spark, sf001):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "right", "full"])
-def test_salted_join_equals_plain_join(spark, how):
+def test_join_with_hot_keys_equals_plain_join(spark, how):
     from tidemark.operators import padded_join
 
-    # Key 1 is hot on the right; key 5 has a left row and no right rows; key 9 only right rows.
-    left = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (5, "d"), (None, "e")], "id INT, name STRING")
-    right_rows = [(1, f"p{i}") for i in range(300)] + [(2, "q"), (9, "r"), (9, "r"), (None, "s")]
-    right = spark.createDataFrame(right_rows, "id INT, place STRING")
+    # Key 1 is hot on the right, 2 on the left, 3 on both; 4 and 5 are hot without a partner.
+    many = lambda key, n: [(key, f"{key}-{i % 7}") for i in range(n)]
+    left_rows = [*many(1, 2), *many(2, 300), *many(3, 150), *many(4, 200), (6, "a"), (None, "e")]
+    right_rows = [*many(1, 300), *many(2, 3), *many(3, 120), *many(5, 200), (7, "r"), (7, "r"), (None, "s")]
+    left = spark.createDataFrame(left_rows, "id INT, name STRING").repartition(4)
+    right = spark.createDataFrame(right_rows, "id INT, place STRING").repartition(3)
     spark.conf.set("tidemark.join.hotKeySample", "1.0")
     try:
-        salted = padded_join(left, right, "id", how, hot_rows=50, salts=8)
-        plain = padded_join(left, right, "id", how, hot_rows=10_000)
-        assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
-        assert salted.count() == plain.count()
+        spread = padded_join(left, right, "id", how, hot_rows=50).collect()
+        plain = padded_join(left, right, "id", how, hot_rows=10_000).collect()
+        assert Counter(map(tuple, spread)) == Counter(map(tuple, plain))
     finally:
         spark.conf.unset("tidemark.join.hotKeySample")
 
 
+def test_hot_keys_of_both_sides_spread_over_cells(spark):
+    from tidemark.operators import joins
+
+    hot = spark.createDataFrame([(1, "same")] * 1000 + [(2, "x")], "id INT, name STRING").repartition(2)
+    parts = joins.hot_keys(hot, "id", hot_rows=100, fraction=1.0)
+    assert parts == {1: 10}
+    grids = spark.createDataFrame([(1, 10, 4)], "id INT, _rows INT, _columns INT")
+    dealt = joins._dealt(hot, grids, "id", "_rows", "_columns").where("id = 1").groupBy("_rows", "_columns").count()
+    cells = {(r[0], r[1]): r[2] for r in dealt.collect()}
+    assert len(cells) == 40 and max(cells.values()) <= 110
+
+
+def test_ranges_hold_about_as_many_rows_each_beside_a_stray_one(spark):
+    from tidemark.operators.scan import range_cuts, with_ranges
+
+    # A week of bursts in microseconds, one stray row at time 0 and one far in the future.
+    times = [1_772_409_600_000_000 + (i // 50) * 3_000_000_000 + (i % 50) * 50_000 for i in range(10_000)]
+    df = spark.createDataFrame([(t,) for t in [0, *times, 2**62]], "t BIGINT")
+    cuts = range_cuts(df, ["k"], "t", 500, None)
+    ranged, _ = with_ranges(df, [], "t", cuts)
+    counts = [r["count"] for r in ranged.groupBy("_scan_range").count().collect()]
+    assert len(counts) >= 20 and max(counts) <= 2 * 500
+
+
 def test_two_phase_top_k_equals_single_phase(spark):
     from tidemark.operators import top_k_per_group
 
@@ -200,11 +225,11 @@ def test_hot_key_list_is_bounded(spark, monkeypatch):
     from tidemark.operators import joins
 
     df = spark.createDataFrame([(i % 20,) for i in range(400)] + [(99,)] * 100, "id INT")
-    assert joins.hot_keys(df, "id", hot_rows=10, fraction=1.0).count() == 21
+    assert len(joins.hot_keys(df, "id", hot_rows=10, fraction=1.0)) == 21
     # A key with less than its share of all rows is not hot, so the list is short for any table.
     monkeypatch.setattr(joins, "HOT_SHARE", 0.1)
-    assert [r.id for r in joins.hot_keys(df, "id", hot_rows=10, fraction=1.0).collect()] == [99]
-    assert joins.hot_keys(df, "id", hot_rows=1000, fraction=1.0) is None
+    assert joins.hot_keys(df, "id", hot_rows=10, fraction=1.0) == {99: 10}
+    assert joins.hot_keys(df, "id", hot_rows=1000, fraction=1.0) == {}
 
 
 def test_hot_key_of_equal_rows_joins_once_each(spark):

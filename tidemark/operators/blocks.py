@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import spaced_values
-from tidemark.operators.scan import Agg, cumulative
+from tidemark.operators.scan import Agg, RangePlan, cumulative
 
 
 def numbered_blocks(
     df: DataFrame, keys: Sequence[str], order: str, n: int, rows_per_range: int | None = None,
-    plan: tuple[int, int, int] | None = None,
+    plan: RangePlan | None = None,
 ) -> DataFrame:
     """Add ``block`` (0-based) to every record: its block within the key."""
     numbered = cumulative(df, keys, order, [Agg("_block_row", "count")], rows_per_range=rows_per_range, plan=plan)
@@ -33,7 +33,7 @@ def complete_blocks(
     value: str,
     n: int,
     rows_per_range: int | None = None,
-    plan: tuple[int, int, int] | None = None,
+    plan: RangePlan | None = None,
 ) -> DataFrame:
     """One row per complete block: keys, block, ``block_sum`` (64-bit), ``last_<order>``, and
     ``block_values``, the block's values in order (an array of at most ``n`` values)."""

@@ -8,22 +8,27 @@ side is present.
 The join strategy is left to the optimizer: a side whose size statistics fall below the
 broadcast threshold is broadcast, otherwise both sides are shuffled on the key. Adaptive
 execution can split a skewed partition only for some join types (not for a full outer join,
-nor for the right side of a left join), so hot keys of the right side are salted here:
-
-* hot keys are estimated from a sample of the right side: a key is hot when its sampled count
-  scaled up reaches ``hot_rows`` and it has at least one in ``1 / HOT_SHARE`` of the sampled rows.
-  The share bounds their number whatever the table's size, so the list is broadcast to mark rows;
-* a right row with a hot key goes to one of ``salts`` sub-keys by its place in the input, so that
-  equal rows spread too; a left
-  row with a hot key is copied to every sub-key; the join runs on (key, sub-key);
-* every pair still meets exactly once. A copied left row can look unmatched in a sub-key that
-  received no right rows, but a hot key always has right rows, so those rows are dropped.
+nor for the outer side of a left or right join), so hot keys of either side are spread here over
+a grid of sub-keys:
+
+* hot keys are estimated from a sample of each side: a key is hot when its sampled count scaled up
+  reaches ``hot_rows`` and it has at least ``HOT_SHARE`` of the sampled rows. The share bounds their
+  number whatever the table's size, so the list is broadcast to mark rows;
+* a key gets a grid with a row for every ``hot_rows`` of its left rows and a column for every
+  ``hot_rows`` of its right rows. A left row takes one grid row, by its place in the input so that
+  equal rows spread too, and is copied to all columns; a right row takes one column and is copied
+  to all grid rows. The join runs on the key and the grid cell;
+* every pair meets in exactly one cell. A copy can look unmatched in a cell that got no rows of the
+  other side. Copies exist only where the other side has many rows of the key, so unmatched copies
+  are always dropped.
 
 The result is the same whichever keys are marked hot; marking only changes the balance.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,18 +43,17 @@ DEFAULT_SAMPLE = 0.01
 HOT_SHARE = 1e-4
 
 
-def hot_keys(df: DataFrame, key: str, hot_rows: int, fraction: float) -> DataFrame | None:
-    """Keys of ``df`` estimated (from a ``fraction`` sample) to hold at least ``hot_rows`` rows,
-    and ``HOT_SHARE`` of them all, or None when there are none."""
+def hot_keys(df: DataFrame, key: str, hot_rows: int, fraction: float) -> dict:
+    """Keys of ``df`` estimated (from a ``fraction`` sample) to hold at least ``hot_rows`` rows, and
+    ``HOT_SHARE`` of them all, with the number of parts of ``hot_rows`` that their rows make."""
     sample = df.select(key).where(F.col(key).isNotNull())
     if fraction < 1.0:
         sample = sample.sample(fraction=fraction, seed=17)
-    threshold = max(1, int(hot_rows * fraction), sample.count() * HOT_SHARE)
-    hot = sample.groupBy(key).count().where(F.col("count") >= threshold).select(key)
-    keys = hot.collect()
-    if not keys:
-        return None
-    return df.sparkSession.createDataFrame(keys, hot.schema)
+    # The total comes first, then the largest keys: no more of them can have the share.
+    counts = sample.rollup(key).agg(F.count(F.lit(1)).alias("n"), F.grouping(key).alias("all"))
+    total, *largest = counts.orderBy(F.desc("all"), F.desc("n")).limit(1 + round(1 / HOT_SHARE)).collect() or [None]
+    least = max(1, int(hot_rows * fraction), total["n"] * HOT_SHARE if total else 0)
+    return {r[key]: max(2, math.ceil(r["n"] / fraction / hot_rows)) for r in largest if r["n"] >= least}
 
 
 def padded_join(
@@ -59,13 +63,12 @@ def padded_join(
     how: str = "inner",
     fill: str | None = "NULL",
     hot_rows: int | None = None,
-    salts: int = 64,
 ) -> DataFrame:
     """Join ``left`` and ``right`` on ``key``; pad missing partners with ``fill``.
 
-    Output columns: the key, then ``left``'s other columns, then ``right``'s. Right-side keys
-    with at least ``hot_rows`` rows (default: session setting ``tidemark.join.hotKeyRows``)
-    are spread over ``salts`` sub-keys.
+    Output columns: the key, then ``left``'s other columns, then ``right``'s. Keys with at
+    least ``hot_rows`` rows on a side (default: session setting ``tidemark.join.hotKeyRows``) are
+    spread over sub-keys.
     """
     if how not in _HOW:
         raise ValueError(f"unknown join type: {how}")
@@ -77,25 +80,20 @@ def padded_join(
     conf = left.sparkSession.conf
     hot_rows = hot_rows or int(conf.get(HOT_ROWS_CONF, None) or DEFAULT_HOT_ROWS)
     fraction = float(conf.get(SAMPLE_CONF, None) or DEFAULT_SAMPLE)
-    hot = hot_keys(right, key, hot_rows, fraction)
-    if hot is None:
-        joined = lt.join(rt, on=key, how=_HOW[how])
+    hot_left, hot_right = (hot_keys(df, key, hot_rows, fraction) for df in (left, right))
+    if hot_left or hot_right:
+        grids = [(k, hot_left.get(k, 1), hot_right.get(k, 1)) for k in {*hot_left, *hot_right}]
+        schema = left.select(key).schema.add("_rows", "integer").add("_columns", "integer")
+        grids = F.broadcast(left.sparkSession.createDataFrame(grids, schema))
+        lt = _dealt(lt, grids, key, "_rows", "_columns").withColumnRenamed("_copied", "_left_copied")
+        rt = _dealt(rt, grids, key, "_columns", "_rows").withColumnRenamed("_copied", "_right_copied")
+        joined = lt.join(rt, on=[key, "_rows", "_columns"], how=_HOW[how])
+        lost = (F.col("_left_copied") & F.col("_right_present").isNull()) | (
+            F.col("_right_copied") & F.col("_left_present").isNull()
+        )
+        joined = joined.where(~F.coalesce(lost, F.lit(False)))
     else:
-        marked = F.broadcast(hot.withColumn("_hot", F.lit(True)))
-        lt = lt.join(marked, on=key, how="left")
-        rt = rt.join(marked, on=key, how="left")
-        is_hot = F.coalesce(F.col("_hot"), F.lit(False))
-        lt = lt.withColumn(
-            "_salt", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
-        ).withColumnRenamed("_hot", "_left_hot")
-        rt = rt.withColumn(
-            "_salt", F.when(is_hot, F.pmod(F.monotonically_increasing_id(), F.lit(salts))).otherwise(F.lit(0))
-        ).drop("_hot")
-        joined = lt.join(rt, on=[key, "_salt"], how=_HOW[how])
-        if how in ("left", "full"):
-            # A copied left row of a hot key is unmatched only in sub-keys without right rows.
-            spurious = F.coalesce(F.col("_left_hot"), F.lit(False)) & F.col("_right_present").isNull()
-            joined = joined.where(~spurious)
+        joined = lt.join(rt, on=key, how=_HOW[how])
 
     def padded(col: str, present: str):
         c = F.col(col)
@@ -108,3 +106,14 @@ def padded_join(
         *[padded(c, "_left_present") for c in left_cols],
         *[padded(c, "_right_present") for c in right_cols],
     )
+
+
+def _dealt(df: DataFrame, grids: DataFrame, key: str, own: str, other: str) -> DataFrame:
+    """``df`` with the cell of each row in its key's grid: one place of its ``own`` axis, and a copy
+    for each place of the ``other``. ``_copied`` tells rows whose key is hot on the other side."""
+    sized = df.join(grids, on=key, how="left")
+    place = F.pmod(F.monotonically_increasing_id(), F.coalesce(own, F.lit(1))).cast("int")
+    places = F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)
+    copied = F.coalesce(F.col(other) > 1, F.lit(False))
+    dealt = sized.withColumns({"_place": place, "_copied": copied}).drop(own)
+    return dealt.withColumn(other, F.explode(places)).withColumnRenamed("_place", own)

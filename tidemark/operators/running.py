@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import Agg, cumulative
+from tidemark.operators.scan import Agg, RangePlan, cumulative
 
 _FIRST = "_first_record"
 _BEST = "_best_record"
@@ -38,7 +38,7 @@ def _with_carry(df: DataFrame, carry: Sequence[str], prefix: str) -> DataFrame:
 
 def running_count(
     df: DataFrame, keys: Sequence[str], order: str, name: str = "count", rows_per_range: int | None = None,
-    plan: tuple[int, int, int] | None = None,
+    plan: RangePlan | None = None,
 ) -> DataFrame:
     """Number of the key's rows so far, this one included."""
     return cumulative(df, keys, order, [Agg(name, "count")], rows_per_range=rows_per_range, plan=plan)
@@ -54,7 +54,7 @@ def running_fold(
     carry: Sequence[str] = (),
     carry_prefix: str = "first_",
     rows_per_range: int | None = None,
-    plan: tuple[int, int, int] | None = None,
+    plan: RangePlan | None = None,
 ) -> DataFrame:
     """Running ``sum``, ``min`` or ``max`` of ``value``; ``carry`` fields of the first record.
 
@@ -77,7 +77,7 @@ def running_extreme_record(
     largest: bool,
     prefix: str = "best_",
     rows_per_range: int | None = None,
-    plan: tuple[int, int, int] | None = None,
+    plan: RangePlan | None = None,
 ) -> DataFrame:
     """The record with the smallest (or largest) ``value`` so far; the earliest wins ties.
 
@@ -97,7 +97,7 @@ def running_extreme_record(
 def running_avg(
     df: DataFrame, keys: Sequence[str], order: str, value: str, name: str = "avg",
     rows_per_range: int | None = None,
-    plan: tuple[int, int, int] | None = None,
+    plan: RangePlan | None = None,
 ) -> DataFrame:
     """Floating-point mean of ``value`` so far: 64-bit sum over the count."""
     out = cumulative(
@@ -130,7 +130,7 @@ def first_seen(df: DataFrame, keys: Sequence[str], value: Column | str, order: s
 def running_distinct_count(
     df: DataFrame, keys: Sequence[str], order: str, value: Column | str, name: str = "distinct",
     rows_per_range: int | None = None,
-    plan: tuple[int, int, int] | None = None,
+    plan: RangePlan | None = None,
 ) -> DataFrame:
     """Exact number of distinct ``value`` so far per key, emitted for repeats too."""
     flagged = first_seen(df, keys, value, order, name="_first_seen")
@@ -149,7 +149,7 @@ def count_trigger(
     count_name: str = "records",
     carry_prefix: str = "first_",
     rows_per_range: int | None = None,
-    plan: tuple[int, int, int] | None = None,
+    plan: RangePlan | None = None,
 ) -> DataFrame:
     """On every ``every``-th record of a key, its cumulative sum and count (never reset).
 

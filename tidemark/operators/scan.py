@@ -5,7 +5,9 @@ textbook plan, ``Window.partitionBy(keys).orderBy(order)``, sends each key to on
 holding a third of the rows (a hot month, site or user) becomes one long task, and a keyless
 scan (a global watermark, keyless sessions) runs in a single partition.
 
-``cumulative`` splits the order axis into ranges of about ``rows_per_range`` rows:
+``cumulative`` splits the order axis into ranges of about ``rows_per_range`` rows each. The cuts lie at
+quantiles of the order, so neither bursts nor a stray row far from all others unbalance them; only rows
+of one order number always stay together. Then:
 
 1. within each (key, range) a window computes the local running aggregate;
 2. each (key, range) is reduced to one total row (a small table, one row per key and range);
@@ -27,6 +29,8 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +39,9 @@ DEFAULT_ROWS_PER_RANGE = 2_000_000
 # Session setting that overrides the default range size for every scan of the session.
 ROWS_PER_RANGE_CONF = "tidemark.scan.rowsPerRange"
 
+# Quantiles of the order that a plan knows; more ranges than that are cut evenly between them.
+QUANTILES = 4096
+
 _KEY = "_scan_key"
 _RANGE = "_scan_range"
 
@@ -128,39 +135,48 @@ def rows_per_range_of(df: DataFrame, rows_per_range: int | None = None) -> int:
     return int(configured) if configured else DEFAULT_ROWS_PER_RANGE
 
 
-def range_plan(df: DataFrame, order: str, rows_per_range: int | None = None) -> tuple[int, int, int]:
-    """(ranges, lowest order number, range width) for ``df`` cut into ranges of the order.
-
-    Runs one small aggregate job; the ranges are equal-width cuts of the order axis sized so
-    that on average each holds ``rows_per_range`` rows.
-    """
-    rows_per_range = rows_per_range_of(df, rows_per_range)
-    o = order_number(df, order)
-    row = df.agg(F.min(o).alias("lo"), F.max(o).alias("hi"), F.count(o).alias("n")).first()
-    if row is None or row["n"] == 0 or row["lo"] is None:
-        return 1, 0, 1
-    ranges = max(1, math.ceil(row["n"] / max(1, rows_per_range)))
-    width = max(1, math.ceil((row["hi"] - row["lo"] + 1) / ranges))
-    return ranges, int(row["lo"]), int(width)
-
-
-def effective_plan(
-    df: DataFrame, keys: Sequence[str], order: str, rows_per_range: int | None, plan: tuple[int, int, int] | None
-) -> tuple[int, int, int]:
-    """The range plan to use: ``plan`` or a fresh one; a keyless scan always gets ranges."""
-    ranges, lo, width = plan or range_plan(df, order, rows_per_range)
-    if ranges == 1 and not keys and width > 1:
-        # A keyless window would gather every row into one partition; cut at least one range
-        # per core instead, whatever the size.
-        parallelism = max(2, df.sparkSession.sparkContext.defaultParallelism)
-        ranges, width = parallelism, math.ceil(width / parallelism)
-    return ranges, lo, width
-
-
-def with_ranges(df: DataFrame, keys: Sequence[str], order: str, lo: int, width: int) -> tuple[DataFrame, list[str]]:
+@dataclass(frozen=True)
+class RangePlan:
+    """How many ranges the rows of an order axis need, and its quantiles from lowest to highest."""
+
+    ranges: int
+    quantiles: tuple[float, ...] = ()
+
+    def cuts(self, at_least: int = 1) -> list[float]:
+        """The order numbers at which all ranges but the first begin."""
+        ranges = max(self.ranges, at_least)
+        places = np.arange(1, ranges) * (len(self.quantiles) - 1) / ranges
+        if not self.quantiles or ranges == 1:
+            return []
+        cuts = np.unique(np.interp(places, np.arange(len(self.quantiles)), self.quantiles))
+        return cuts[cuts > self.quantiles[0]].tolist()
+
+
+def range_plan(df: DataFrame, order: str, rows_per_range: int | None = None) -> RangePlan:
+    """The plan that cuts ``df`` into ranges of about ``rows_per_range`` rows; runs one small job."""
+    o = order_number(df, order).cast("double")
+    shares = [k / QUANTILES for k in range(QUANTILES + 1)]
+    quantiles = F.percentile_approx(o, shares, 10 * QUANTILES)
+    row = df.agg(quantiles.alias("quantiles"), F.count(o).alias("n")).first()
+    ranges = math.ceil(row["n"] / max(1, rows_per_range_of(df, rows_per_range)))
+    return RangePlan(max(1, ranges), tuple(row["quantiles"] or ()))
+
+
+def range_cuts(
+    df: DataFrame, keys: Sequence[str], order: str, rows_per_range: int | None, plan: RangePlan | None
+) -> list[float]:
+    """Where to cut, by ``plan`` or a fresh one. A keyless scan always gets ranges: without, its window
+    would gather every row into one partition."""
+    plan = plan or range_plan(df, order, rows_per_range)
+    return plan.cuts(1 if keys else max(2, df.sparkSession.sparkContext.defaultParallelism))
+
+
+def with_ranges(df: DataFrame, keys: Sequence[str], order: str, cuts: list[float]) -> tuple[DataFrame, list[str]]:
     """Add the range number (and a struct of the keys) that a range-split scan partitions by;
     returns the frame and the partition columns."""
-    staged = df.withColumn(_RANGE, F.floor((order_number(df, order) - F.lit(lo)) / F.lit(width)))
+    number = f"{_RANGE}_order"
+    bucketizer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=number, outputCol=_RANGE, handleInvalid="keep")
+    staged = bucketizer.transform(df.withColumn(number, order_number(df, order).cast("double"))).drop(number)
     if keys:
         # One struct key: nulls compare equal inside it, so null keys join like any other.
         staged = staged.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
@@ -176,7 +192,7 @@ def cumulative(
     tiebreak: Sequence[str] = (),
     inclusive: bool = True,
     rows_per_range: int | None = None,
-    plan: tuple[int, int, int] | None = None,
+    plan: RangePlan | None = None,
 ) -> DataFrame:
     """Add running aggregates per key, in ascending ``order`` (then ``tiebreak``).
 
@@ -192,13 +208,13 @@ def cumulative(
     keys = list(keys)
     ordering = [F.col(order)] + [F.col(c) for c in tiebreak]
     end = Window.currentRow if inclusive else -1
-    ranges, lo, width = effective_plan(df, keys, order, rows_per_range, plan)
+    cuts = range_cuts(df, keys, order, rows_per_range, plan)
 
-    if ranges == 1:
+    if not cuts:
         w = Window.partitionBy(*keys).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, end)
         return df.select("*", *[_window_value(a, w).alias(a.name) for a in aggs])
 
-    staged, part_cols = with_ranges(df, keys, order, lo, width)
+    staged, part_cols = with_ranges(df, keys, order, cuts)
 
     w_local = Window.partitionBy(*part_cols).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, end)
     local = staged.select("*", *[_window_value(a, w_local).alias(f"_l_{a.name}") for a in aggs])

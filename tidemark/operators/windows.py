@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import Agg, cumulative, effective_plan, with_ranges
+from tidemark.operators.scan import Agg, RangePlan, cumulative, range_cuts, with_ranges
 
 
 def _col(c: Column | str) -> Column:
@@ -79,7 +79,7 @@ def sessions(
     aggs: dict[str, Column],
     tiebreak: Sequence[str] = (),
     rows_per_range: int | None = None,
-    plan: tuple[int, int, int] | None = None,
+    plan: RangePlan | None = None,
 ) -> DataFrame:
     """Split each key's rows into sessions: a row more than the gap after the previous row of
     its key (in time order) starts a new session; exactly the gap apart stays in the session.
@@ -100,17 +100,17 @@ def sessions(
     t = "_sess_t"
     staged = df.withColumn(t, F.unix_micros(F.col(time).cast("timestamp")))
     ordering = [F.col(t)] + [F.col(c) for c in tiebreak]
-    ranges, lo, width = effective_plan(staged, keys, t, rows_per_range, plan)
+    cuts = range_cuts(staged, keys, t, rows_per_range, plan)
     upto = (Window.unboundedPreceding, Window.currentRow)
 
-    if ranges == 1:
+    if not cuts:
         w = Window.partitionBy(*keys).orderBy(*ordering)
         prev = F.lag(t).over(w)
         mark = F.when(prev.isNull() | (F.col(t) - prev > gap_micros), F.col(t))
         marked = staged.withColumn("_sess_mark", mark).withColumn(
             "_sess_start", F.max("_sess_mark").over(w.rowsBetween(*upto)))
     else:
-        ranged, part = with_ranges(staged, keys, t, lo, width)
+        ranged, part = with_ranges(staged, keys, t, cuts)
         w = Window.partitionBy(*part).orderBy(*ordering)
         prev = F.lag(t).over(w)
         local = ranged.select(
@@ -147,7 +147,7 @@ def sessions(
 
 def watermark_before(
     df: DataFrame, order: str, event_time: str, name: str = "watermark", rows_per_range: int | None = None,
-    plan: tuple[int, int, int] | None = None,
+    plan: RangePlan | None = None,
 ) -> DataFrame:
     """Add the event-time watermark seen just before each row: the largest event time among
     rows earlier in ``order`` (null for the first row). No disorder is allowed for."""

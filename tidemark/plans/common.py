@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from tidemark.operators.scan import range_plan
+from tidemark.operators.scan import RangePlan, range_plan
 from tidemark.sources import read_feed
 
 
-def feed_range_plan(spark: SparkSession, data_dir: str, feed: str, column: str) -> tuple[int, int, int]:
+def feed_range_plan(spark: SparkSession, data_dir: str, feed: str, column: str) -> RangePlan:
     """Order ranges for running scans, sized from a one-column scan of the raw feed.
 
     Reading only ``column`` of the raw table costs a fraction of recomputing the parsed,

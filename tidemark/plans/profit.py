@@ -24,7 +24,7 @@ from tidemark.operators import (
     running_fold,
     tumbling,
 )
-from tidemark.operators.scan import Agg, cumulative
+from tidemark.operators.scan import Agg, RangePlan, cumulative
 from tidemark.plans.common import feed_range_plan
 from tidemark.sinks import fan_out, start_rolling_text, write_lines, write_typed_and_quarantine
 from tidemark.sources import read_feed
@@ -47,7 +47,7 @@ def profit_records(spark: SparkSession, data_dir: str, padded: bool = False, tim
     return parsed.where("valid").select(*keep, "month", "category", "product", "profit")
 
 
-def _plan(spark: SparkSession, data_dir: str) -> tuple[int, int, int]:
+def _plan(spark: SparkSession, data_dir: str) -> RangePlan:
     return feed_range_plan(spark, data_dir, "profit_lines", "seq")
 
 
