@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import pyarrow as pa
 import pytest
@@ -87,22 +88,69 @@ def test_click_window_counts_stream_closes_at_end(spark, sf001, tmp_path):
     assert as_set(streamed) == as_set(clicks.click_site_window_counts(spark, sf001))
 
 
-def test_tick_sessions_stream(spark, tmp_path):
-    # Ticks shifted by 10 s so they stay clear of the initial watermark.
-    lines = ["10000,1", "10500,2", "11500,4", "12501,8", "14000,16"]
-    table = pa.table({"seq": pa.array(range(1, 6), pa.int64()), "line": lines})
-    landing, out, ckpt, control = (str(tmp_path / n) for n in ("landing", "out", "ckpt", "control"))
-    land_files(table, landing, "tick_lines", 5)
-    run_and_close(spark, lambda: jobs.start_tick_session_stream(spark, landing, out, ckpt, control,
-                                                                max_files_per_trigger=2),
-                  control, "event_time")
-    rows = sorted((r.window_start, r.window_end, r.value_sum, r.ticks) for r in spark.read.parquet(out).collect())
-    base = dt.datetime(1970, 1, 1)
+def plain_sessions(lines: list[tuple[int, str]], gap: int) -> tuple[set, list[int]]:
+    """Sessions (first, last, sum, ticks) of the ticks that are on time, and the seq of the others."""
+    watermark, on_time, late = None, [], []
+    for seq, line in lines:
+        ms, value = map(int, line.split(","))
+        if watermark is not None and watermark - ms > gap:
+            late.append(seq)
+        else:
+            on_time.append((ms, value))
+        watermark = ms if watermark is None else max(watermark, ms)
+    found: list[list[int]] = []
+    for ms, value in sorted(on_time):
+        if found and ms - found[-1][1] <= gap:
+            found[-1][1:] = [ms, found[-1][2] + value, found[-1][3] + 1]
+        else:
+            found.append([ms, ms, value, 1])
+    return {tuple(f) for f in found}, late
+
+
+@pytest.mark.parametrize("reads", [1, 5])
+def test_tick_session_stream_does_not_depend_on_reads(spark, tmp_path, reads):
+    from tidemark.streaming.event_time import flush_windows, read_windows
 
-    def at(ms):
-        return base + dt.timedelta(milliseconds=ms)
+    # Made-up ticks in bursts, some late by less than the gap, some by more, one that joins two bursts.
+    rng = random.Random(2)
+    times = [10_000, 11_001, 10_500, 13_000, 11_900, 11_999, 20_000]
+    times += [30_000 + 1400 * (n // 4) + rng.randint(-1200, 600) for n in range(200)]
+    lines = [(n, f"{ms},{n % 9}") for n, ms in enumerate(times)]
+    table = pa.table({"seq": pa.array([n for n, _ in lines], pa.int64()), "line": [line for _, line in lines]})
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    land_files(table, landing, "tick_lines", reads)
+    run_until_done(jobs.start_tick_session_stream(spark, landing, out, ckpt, max_files_per_trigger=1))
+    flush_windows(spark, ckpt, out, gap_ms=1000)
+    expected, late = plain_sessions(lines, 1000)
+    at = lambda ms: dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms)
+    found = {tuple(r) for r in read_windows(spark, out).collect()}
+    assert found == {(at(first), at(last + 1000), total, count) for first, last, total, count in expected}
+    assert late and sorted(r.seq for r in spark.read.parquet(f"{out}/late").collect()) == late
+
+
+def test_window_stream_stops_when_reads_go_back(spark, tmp_path):
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    table = pa.table({"seq": pa.array([5, 6, 1, 2], pa.int64()), "line": ["5,1", "6,1", "1,1", "2,1"]})
+    land_files(table, landing, "tick_lines", 2)
+    with pytest.raises(Exception, match="begins with seq 1, after 6"):
+        run_until_done(jobs.start_tick_on_time_windows(spark, landing, out, ckpt, max_files_per_trigger=1))
+
+
+def test_ticks_at_the_ends_of_64_bits(spark, tmp_path):
+    from tidemark.plans import ticks
 
-    assert rows == [(at(10000), at(12500), 7, 3), (at(12501), at(13501), 8, 1), (at(14000), at(15000), 16, 1)]
+    most = 2**63 - 1
+    lines = ["5000,1", f"{most},2", "5100,4", f"{-most - 1},8", "7000,16"]
+    table = pa.table({"seq": pa.array(range(5), pa.int64()), "line": lines})
+    pq.write_table(table, tmp_path / "tick_lines.parquet")
+    late = {(r.seq, r.lateness_ms) for r in ticks.tick_late_rows(spark, str(tmp_path)).collect()}
+    assert late == {(2, most - 5100), (3, None), (4, most - 7000)}
+    at = dt.datetime(1970, 1, 1, 0, 0, 4)
+    for job in (ticks.tick_tumbling_on_time_sum, jobs.tick_tumbling_on_time_sum_stream):
+        rows = {(r.window_start, r.value_sum, r.ticks) for r in job(spark, str(tmp_path)).collect()}
+        assert rows == {(at, 1, 1), (None, 2, 1)}
+    assert ticks.tick_session_sum(spark, str(tmp_path)).count() == 4
+    assert sum(r.value_sum for r in ticks.tick_sliding_sum(spark, str(tmp_path)).collect()) == 2 * 31
 
 
 def run_in_two_parts(spark, sf001, tmp_path, feed_name, start):
@@ -157,6 +205,7 @@ def test_profit_streams_match_batch(spark, sf001, tmp_path, suffix):
 
 
 def test_block_reduce_stream_and_tick_fan_out(spark, sf001, tmp_path):
+    from tidemark.operators import sliding
     from tidemark.plans import keyed, ticks
 
     folded = run_in_two_parts(spark, sf001, tmp_path / "r", "keyed_values", lambda src, o, ckpt, m: (
@@ -172,7 +221,7 @@ def test_block_reduce_stream_and_tick_fan_out(spark, sf001, tmp_path):
     # With all ticks in one micro-batch nothing is behind the watermark: plain sliding sums.
     streamed = spark.read.parquet(f"{out}/table").select("window_start", "window_end", "value_sum")
     padded = ticks.ticks(spark, sf001, padded=True)
-    expected = ticks.sliding(padded, [], "event_time", "4 seconds", "2 seconds",
+    expected = sliding(padded, [], "event_time", "4 seconds", "2 seconds",
                              {"value_sum": F.sum(F.col("value").cast("long"))})
     assert as_set(streamed) == as_set(expected)
     assert spark.read.text(f"{out}/rolling").count() == streamed.count()
@@ -189,7 +238,7 @@ def test_on_time_windows_stream_matches_batch_across_restarts(spark, sf001, tmp_
     run_until_done(jobs.start_tick_on_time_windows(spark, landing, out, ckpt, max_files_per_trigger=1))
     land_files(table.slice(third), landing, "tick_lines", 4, start=3)
     run_until_done(jobs.start_tick_on_time_windows(spark, landing, out, ckpt, max_files_per_trigger=2))
-    flush_windows(spark, ckpt, out)
+    flush_windows(spark, ckpt, out, 2000)
     assert as_set(read_windows(spark, out)) == as_set(ticks.tick_tumbling_on_time_sum(spark, sf001))
     late = spark.read.parquet(f"{out}/late").select("seq")
     assert sorted(r.seq for r in late.collect()) == sorted(r.seq for r in ticks.tick_late_rows(spark, sf001).collect())

@@ -26,13 +26,15 @@ from tidemark.operators.running import (
 from tidemark.operators.scan import Agg, cumulative, range_plan
 from tidemark.operators.stateful import KeyedProcessor, run_keyed_batch, run_keyed_stream
 from tidemark.operators.windows import (
+    floor_div,
     last_instant,
+    number_sessions,
     pick_per_window,
     sessions,
     sliding,
     tumbling,
     watermark_before,
-    window_end_micros,
+    window_numbers,
 )
 
 __all__ = [
@@ -51,7 +53,9 @@ __all__ = [
     "group_sum",
     "iterate_until",
     "keyed_reduce",
+    "floor_div",
     "last_instant",
+    "number_sessions",
     "numbered_blocks",
     "one_per_seq",
     "padded_join",
@@ -74,5 +78,5 @@ __all__ = [
     "tumbling",
     "union_routes",
     "watermark_before",
-    "window_end_micros",
+    "window_numbers",
 ]

@@ -46,6 +46,23 @@ def sliding(
     )
 
 
+def floor_div(value: Column | str, size: int) -> Column:
+    """``value / size`` rounded down, in whole numbers of any size: no overflow, no rounding error."""
+    value = _col(value)
+    quotient = F.call_function("div", value, F.lit(size).cast("long"))
+    return quotient - F.when(value % size < 0, 1).otherwise(0)
+
+
+def window_numbers(time: Column | str, size: int, slide: int) -> Column:
+    """All windows that hold ``time``, a whole number: window ``n`` is ``[n * slide, n * slide + size)``.
+
+    ``size`` is a multiple of ``slide``. Numbers stay within 64 bits where bounds would not.
+    """
+    if size % slide:
+        raise ValueError("the size of a window must be a multiple of its slide")
+    return F.transform(F.sequence(F.lit(0), F.lit(size // slide - 1)), lambda i: floor_div(time, slide) - i)
+
+
 def last_instant(end: Column | str) -> Column:
     """The last instant of a half-open window: its end minus one microsecond."""
     return _col(end) - F.expr("INTERVAL 1 MICROSECOND")
@@ -81,12 +98,37 @@ def sessions(
     rows_per_range: int | None = None,
     plan: RangePlan | None = None,
 ) -> DataFrame:
-    """Split each key's rows into sessions: a row more than the gap after the previous row of
-    its key (in time order) starts a new session; exactly the gap apart stays in the session.
+    """Split each key's rows into sessions by the timestamp ``time`` (see ``number_sessions``).
 
     Returns keys, ``session_start`` (first time), ``session_end`` (last time plus the gap) and
-    the aggregates. The time axis is cut into ranges (see ``cumulative``) and one shuffle by
-    (key, range) serves the whole search for session starts:
+    the aggregates.
+    """
+    micros = df.withColumn("_sess_time", F.unix_micros(F.col(time).cast("timestamp")))
+    found = number_sessions(micros, keys, "_sess_time", gap_micros, aggs, tiebreak, rows_per_range, plan)
+    return found.select(
+        *keys,
+        F.timestamp_micros("session_start").alias("session_start"),
+        F.timestamp_micros(F.col("session_last") + gap_micros).alias("session_end"),
+        *aggs,
+    )
+
+
+def number_sessions(
+    df: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    gap: int,
+    aggs: dict[str, Column],
+    tiebreak: Sequence[str] = (),
+    rows_per_range: int | None = None,
+    plan: RangePlan | None = None,
+) -> DataFrame:
+    """Split each key's rows into sessions by ``time``, any 64-bit whole number: a row more than the
+    gap after the previous row of its key starts a new session; exactly the gap apart stays in it.
+
+    Returns keys, ``session_start`` (first time), ``session_last`` (last time) and the aggregates.
+    The time axis is cut into ranges (see ``cumulative``) and one shuffle by (key, range) serves the
+    whole search for session starts:
 
     * within a range, each row but the first compares itself with the previous row (``lag``);
     * a small table of range totals (first time, last time, latest start found inside the
@@ -98,15 +140,17 @@ def sessions(
     The grouping by session then aggregates partially.
     """
     t = "_sess_t"
-    staged = df.withColumn(t, F.unix_micros(F.col(time).cast("timestamp")))
+    staged = df.withColumn(t, F.col(time).cast("long"))
     ordering = [F.col(t)] + [F.col(c) for c in tiebreak]
     cuts = range_cuts(staged, keys, t, rows_per_range, plan)
     upto = (Window.unboundedPreceding, Window.currentRow)
+    # A difference beyond 64 bits is null, and larger than any gap.
+    parted = lambda later, earlier: F.coalesce(F.try_subtract(later, earlier) > gap, later > earlier)
 
     if not cuts:
         w = Window.partitionBy(*keys).orderBy(*ordering)
         prev = F.lag(t).over(w)
-        mark = F.when(prev.isNull() | (F.col(t) - prev > gap_micros), F.col(t))
+        mark = F.when(prev.isNull() | parted(F.col(t), prev), F.col(t))
         marked = staged.withColumn("_sess_mark", mark).withColumn(
             "_sess_start", F.max("_sess_mark").over(w.rowsBetween(*upto)))
     else:
@@ -114,9 +158,7 @@ def sessions(
         w = Window.partitionBy(*part).orderBy(*ordering)
         prev = F.lag(t).over(w)
         local = ranged.select(
-            "*",
-            prev.isNull().alias("_sess_first"),
-            F.when(prev.isNotNull() & (F.col(t) - prev > gap_micros), F.col(t)).alias("_sess_mark"),
+            "*", F.when(prev.isNotNull() & parted(F.col(t), prev), F.col(t)).alias("_sess_mark")
         ).withColumn("_sess_local", F.max("_sess_mark").over(w.rowsBetween(*upto)))
         totals = local.groupBy(*part).agg(
             F.min(t).alias("_r_first"), F.max(t).alias("_r_last"), F.max("_sess_mark").alias("_r_marked")
@@ -125,7 +167,7 @@ def sessions(
         prev_last = F.max("_r_last").over(before)
         carried = totals.select(
             *part, "_r_first", "_r_marked",
-            (prev_last.isNull() | (F.col("_r_first") - prev_last > gap_micros)).alias("_r_first_starts"),
+            (prev_last.isNull() | parted(F.col("_r_first"), prev_last)).alias("_r_first_starts"),
         ).withColumn(
             "_r_latest", F.greatest("_r_marked", F.when(F.col("_r_first_starts"), F.col("_r_first")))
         ).withColumn("_r_carry", F.max("_r_latest").over(before))
@@ -135,28 +177,16 @@ def sessions(
         )
         marked = joined.withColumn("_sess_start", start)
     grouped = marked.groupBy(*keys, "_sess_start").agg(
-        F.max(t).alias("_sess_last"), *[c.alias(n) for n, c in aggs.items()]
-    )
-    return grouped.select(
-        *keys,
-        F.timestamp_micros("_sess_start").alias("session_start"),
-        F.timestamp_micros(F.col("_sess_last") + gap_micros).alias("session_end"),
-        *aggs,
+        F.max(t).alias("session_last"), *[c.alias(n) for n, c in aggs.items()]
     )
+    return grouped.select(*keys, F.col("_sess_start").alias("session_start"), "session_last", *aggs)
 
 
 def watermark_before(
     df: DataFrame, order: str, event_time: str, name: str = "watermark", rows_per_range: int | None = None,
     plan: RangePlan | None = None,
 ) -> DataFrame:
-    """Add the event-time watermark seen just before each row: the largest event time among
-    rows earlier in ``order`` (null for the first row). No disorder is allowed for."""
-    micros = F.unix_micros(F.col(event_time).cast("timestamp"))
-    out = cumulative(df, [], order, [Agg("_wm", "max", micros)], inclusive=False, rows_per_range=rows_per_range, plan=plan)
-    return out.withColumn(name, F.timestamp_micros("_wm")).drop("_wm")
-
-
-def window_end_micros(event_time: Column, size_micros: int) -> Column:
-    """End (exclusive, in microseconds) of the epoch-aligned tumbling window holding the time."""
-    t = F.unix_micros(event_time.cast("timestamp"))
-    return (F.floor(t / size_micros) + 1) * size_micros
+    """Add the event-time watermark seen just before each row: the largest event time (a timestamp
+    or a whole number) among rows earlier in ``order`` (null for the first). No disorder is allowed for."""
+    latest = Agg(name, "max", F.col(event_time))
+    return cumulative(df, [], order, [latest], inclusive=False, rows_per_range=rows_per_range, plan=plan)

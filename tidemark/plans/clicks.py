@@ -28,7 +28,7 @@ from tidemark.operators import (
     union_routes,
 )
 from tidemark.plans.common import feed_range_plan
-from tidemark.session import new_work_dir
+from tidemark.session import ensure_checkpoint_dir, new_work_dir
 from tidemark.sinks import write_lines, write_typed_and_quarantine
 from tidemark.sources import read_feed
 
@@ -53,10 +53,12 @@ def click_records(spark: SparkSession, data_dir: str, padded_seconds: bool = Fal
     return parse_click_lines(read_feed(spark, data_dir, "click_lines"), padded_seconds)
 
 
-def us_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct US visit records: at least five fields and country exactly ``US``."""
-    clicks = click_records(spark, data_dir)
-    return one_per_seq(clicks.where((F.col("fields") >= 5) & (F.col("country") == "US")))
+def us_clicks(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """``seq`` and ``columns`` of distinct US visit records: at least five fields, country exactly ``US``.
+
+    Only these columns are compared and shuffled to drop repeated deliveries."""
+    clicks = click_records(spark, data_dir).where((F.col("fields") >= 5) & (F.col("country") == "US"))
+    return one_per_seq(clicks.select("seq", *columns))
 
 
 def site_window_counts(us: DataFrame, size: str) -> DataFrame:
@@ -65,7 +67,7 @@ def site_window_counts(us: DataFrame, size: str) -> DataFrame:
 
 def click_site_window_counts(spark: SparkSession, data_dir: str, size: str = "5 milliseconds") -> DataFrame:
     """US visits per site and tumbling window of landing time."""
-    return site_window_counts(us_clicks(spark, data_dir), size)
+    return site_window_counts(us_clicks(spark, data_dir, "arrived_at", "site"), size)
 
 
 def site_window_avg_time(us: DataFrame, size: str) -> DataFrame:
@@ -81,7 +83,7 @@ def site_window_avg_time(us: DataFrame, size: str) -> DataFrame:
 def click_site_window_avg_time(spark: SparkSession, data_dir: str, size: str = "5 milliseconds") -> DataFrame:
     """Truncated integer mean of seconds spent per site and window, over US records with a
     valid seconds field."""
-    return site_window_avg_time(us_clicks(spark, data_dir), size)
+    return site_window_avg_time(us_clicks(spark, data_dir, "arrived_at", "site", "fields", "seconds"), size)
 
 
 def _nested(us: DataFrame, inner: str, outer: str, keys: list[str], largest: bool) -> DataFrame:
@@ -98,14 +100,14 @@ def click_site_window_max_count(
     spark: SparkSession, data_dir: str, inner: str = "5 milliseconds", outer: str = "5 milliseconds"
 ) -> DataFrame:
     """Per site and outer window, the inner window with the most US visits (earliest on ties)."""
-    return _nested(us_clicks(spark, data_dir), inner, outer, ["site"], largest=True)
+    return _nested(us_clicks(spark, data_dir, "arrived_at", "site"), inner, outer, ["site"], largest=True)
 
 
 def click_site_window_min_count(
     spark: SparkSession, data_dir: str, inner: str = "5 milliseconds", outer: str = "5 milliseconds"
 ) -> DataFrame:
     """Per site and outer window, the inner window with the fewest US visits (earliest on ties)."""
-    return _nested(us_clicks(spark, data_dir), inner, outer, ["site"], largest=False)
+    return _nested(us_clicks(spark, data_dir, "arrived_at", "site"), inner, outer, ["site"], largest=False)
 
 
 def click_busiest_site_per_window(
@@ -113,13 +115,13 @@ def click_busiest_site_per_window(
 ) -> DataFrame:
     """Per outer window, the site and inner window with the most US visits, comparing sites;
     ties go to the earliest inner window, then the smallest site."""
-    out = _nested(us_clicks(spark, data_dir), inner, outer, [], largest=True)
+    out = _nested(us_clicks(spark, data_dir, "arrived_at", "site"), inner, outer, [], largest=True)
     return out.select("window_start", "site", "inner_start", "clicks")
 
 
 def click_running_distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """After every US visit (in seq order), the distinct raw lines seen so far for its site."""
-    us = us_clicks(spark, data_dir).select("seq", "site", "line")
+    us = us_clicks(spark, data_dir, "site", "line")
     plan = feed_range_plan(spark, data_dir, "click_lines", "seq")
     return running_distinct_count(us, ["site"], "seq", "line", "distinct_lines", plan=plan).select(
         "seq", "site", "distinct_lines"
@@ -128,17 +130,23 @@ def click_running_distinct_lines(spark: SparkSession, data_dir: str) -> DataFram
 
 def click_running_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """After every US visit (in seq order), the distinct user ids seen so far on its site."""
-    us = us_clicks(spark, data_dir).select("seq", "site", "user")
+    us = us_clicks(spark, data_dir, "site", "user")
     plan = feed_range_plan(spark, data_dir, "click_lines", "seq")
     return running_distinct_count(us, ["site"], "seq", "user", "distinct_users", plan=plan).select(
         "seq", "site", "distinct_users"
     )
 
 
+REPORT_COLUMNS = ["arrived_at", "site", "line", "fields", "seconds"]
+
+
 def click_report(spark: SparkSession, data_dir: str, size: str = "5 milliseconds") -> DataFrame:
     """The whole US click report as one table tagged by ``metric``: window counts, their
-    per-site maximum and minimum, truncated mean seconds, and running distinct lines."""
-    us = us_clicks(spark, data_dir)
+    per-site maximum and minimum, truncated mean seconds, and running distinct lines.
+
+    The feed is read once: its distinct US records are kept in the shared checkpoint folder."""
+    ensure_checkpoint_dir(spark)
+    us = us_clicks(spark, data_dir, *REPORT_COLUMNS).checkpoint()
     counts = site_window_counts(us, size)
     windowed = {
         "clicks": counts.select("site", "window_start", F.col("clicks").alias("value")),
@@ -152,8 +160,7 @@ def click_report(spark: SparkSession, data_dir: str, size: str = "5 milliseconds
     tagged = union_routes(windowed, "metric").select(
         "metric", "site", "window_start", F.lit(None).cast("long").alias("seq"), "value"
     )
-    plan = feed_range_plan(spark, data_dir, "click_lines", "seq")
-    distinct = running_distinct_count(us.select("seq", "site", "line"), ["site"], "seq", "line", "value", plan=plan)
+    distinct = running_distinct_count(us.select("seq", "site", "line"), ["site"], "seq", "line", "value")
     lines = distinct.select(F.lit("distinct_lines").alias("metric"), "site",
                             F.lit(None).cast("timestamp").alias("window_start"), "seq", "value")
     return tagged.unionByName(lines)
@@ -164,7 +171,8 @@ LANDED_COLUMNS = ["seq", "arrived_at", "user", "network", "ip", "country", "site
 
 def landed_clicks(clicks: DataFrame) -> DataFrame:
     """Valid distinct records of parsed click rows: six fields and a valid seconds field."""
-    return one_per_seq(clicks).where((F.col("fields") >= 6) & F.col("seconds").isNotNull()).select(*LANDED_COLUMNS)
+    valid = clicks.where((F.col("fields") >= 6) & F.col("seconds").isNotNull())
+    return one_per_seq(valid.select(*LANDED_COLUMNS))
 
 
 def click_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +182,8 @@ def click_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_daily_site_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day and site, over all countries: visits, distinct users and total seconds."""
-    clicks = one_per_seq(click_records(spark, data_dir, padded_seconds=True).where(F.col("fields") >= 5))
+    clicks = click_records(spark, data_dir, padded_seconds=True).where(F.col("fields") >= 5)
+    clicks = one_per_seq(clicks.select("seq", "arrived_at", "site", "user", "seconds"))
     return clicks.groupBy(utc_day("arrived_at").alias("day"), "site").agg(
         F.count(F.lit(1)).alias("clicks"),
         F.countDistinct("user").alias("users"),
@@ -189,7 +198,7 @@ def click_approx_distinct_users(spark: SparkSession, data_dir: str, relative_err
     sketches merge by register maximum, so the estimate does not depend on how rows are
     partitioned, and each task ships one fixed-size sketch per site.
     """
-    clicks = one_per_seq(click_records(spark, data_dir).where(F.col("fields") >= 5))
+    clicks = one_per_seq(click_records(spark, data_dir).where(F.col("fields") >= 5).select("seq", "site", "user"))
     return clicks.groupBy("site").agg(
         F.count(F.lit(1)).alias("clicks"),
         F.approx_count_distinct("user", relative_error).alias("approx_users"),
@@ -204,7 +213,9 @@ def click_time_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1_0
     record count, and sketches merge across tasks.
     """
     clicks = one_per_seq(
-        click_records(spark, data_dir, padded_seconds=True).where((F.col("fields") >= 6) & F.col("seconds").isNotNull())
+        click_records(spark, data_dir, padded_seconds=True)
+        .where((F.col("fields") >= 6) & F.col("seconds").isNotNull())
+        .select("seq", "site", "seconds")
     )
     out = clicks.groupBy("site").agg(
         F.count(F.lit(1)).alias("records"),
@@ -216,8 +227,10 @@ def click_time_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1_0
 def click_user_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Each user's visits split into sessions by more than ``gap_minutes`` of landing time."""
     clicks = one_per_seq(
-        click_records(spark, data_dir).where((F.col("fields") >= 5) & (F.col("user") != ""))
-    ).select("seq", "arrived_at", "user", "site")
+        click_records(spark, data_dir)
+        .where((F.col("fields") >= 5) & (F.col("user") != ""))
+        .select("seq", "arrived_at", "user", "site")
+    )
     plan = feed_range_plan(spark, data_dir, "click_lines", "arrived_at")
     return sessions(clicks, ["user"], "arrived_at", gap_minutes * 60 * 1_000_000,
                     {"clicks": F.count(F.lit(1)), "sites": F.countDistinct("site")}, tiebreak=["seq"], plan=plan)
@@ -225,7 +238,7 @@ def click_user_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 3
 
 def click_top_sites_per_day(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Per UTC day, the ``k`` sites with the most US visits, ranked (ties by site)."""
-    us = us_clicks(spark, data_dir)
+    us = us_clicks(spark, data_dir, "arrived_at", "site")
     daily = us.groupBy(utc_day("arrived_at").alias("day"), "site").agg(F.count(F.lit(1)).alias("clicks"))
     top = top_k_per_group(daily, ["day"], [F.col("clicks").desc(), F.col("site").asc()], k, "rank",
                           spread_by=F.col("site"))
@@ -257,7 +270,7 @@ def click_line_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def click_country_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct records per exact country text, with its trimmed upper-case form and whether
     the text already is that form: it sizes what an exact country filter leaves out."""
-    records = one_per_seq(click_records(spark, data_dir).where(F.col("fields") >= 5))
+    records = one_per_seq(click_records(spark, data_dir).where(F.col("fields") >= 5).select("seq", "country"))
     normalized = F.upper(F.trim(F.col("country")))
     return records.groupBy("country").agg(F.count(F.lit(1)).alias("records")).select(
         "country",
@@ -272,7 +285,7 @@ def run_click_report(spark: SparkSession, data_dir: str, out_dir: str, size: str
     folder, which also cuts the lineage), then write each metric of the report to its own text
     output, replacing earlier runs."""
     staged = f"{new_work_dir(spark, 'click-report')}/us_clicks"
-    us_clicks(spark, data_dir).write.mode("overwrite").parquet(staged)
+    us_clicks(spark, data_dir, *REPORT_COLUMNS).write.mode("overwrite").parquet(staged)
     us = spark.read.parquet(staged)
     counts = site_window_counts(us, size)
     write_lines(counts, tuple_text("site", "clicks"), f"{out_dir}/clicks", single_file=True)

@@ -8,20 +8,23 @@ The watermark seen just before a tick is the largest event time among valid tick
 seq. A tick is late for a window once that watermark is at or past the window's end. The
 watermark is a keyless running maximum, computed with the range-split scan so that it never
 runs in a single task.
+
+Times are kept as whole milliseconds until a result is formed. A tick may carry any 64-bit number; where
+a time or window bound is beyond what a timestamp can hold, the timestamp is null and the row stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import epoch_millis_to_timestamp, tuple_text
-from tidemark.operators import parse_delimited, sessions, sliding, tumbling, watermark_before, window_end_micros
+from tidemark.operators import floor_div, number_sessions, parse_delimited, watermark_before, window_numbers
 from tidemark.plans.common import feed_range_plan
 from tidemark.sinks import fan_out, write_lines, write_typed_and_quarantine
 from tidemark.sources import read_feed
 
-SECOND_MICROS = 1_000_000
+SECOND = 1000  # in milliseconds
 
 
 def parse_tick_lines(lines: DataFrame, padded: bool = False) -> DataFrame:
@@ -41,61 +44,88 @@ def tick_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticks(spark, data_dir).select("seq", "event_time", "value")
 
 
-def tick_sliding_sum(spark: SparkSession, data_dir: str, size: str = "4 seconds", slide: str = "2 seconds") -> DataFrame:
-    """Sum of tick values per event-time window ``size`` wide, a new one every ``slide``."""
-    return sliding(ticks(spark, data_dir), [], "event_time", size, slide,
-                   {"value_sum": F.sum(F.col("value").cast("long"))})
+def window_sums(ticks: DataFrame, size_ms: int, slide_ms: int, *more: Column) -> DataFrame:
+    """Sums of ``value`` (and ``more`` aggregates) for each ``number`` of a window in ``ticks``."""
+    grouped = ticks.groupBy("number").agg(F.sum(F.col("value").cast("long")).alias("value_sum"), *more)
+    others = [c for c in grouped.columns if c != "number"]
+    return grouped.select(*window_bounds("number", size_ms, slide_ms), *others)
+
+
+def window_bounds(number: str, size_ms: int, slide_ms: int) -> list[Column]:
+    """``window_start`` and ``window_end`` of windows by number."""
+    start = F.try_multiply(F.col(number), F.lit(slide_ms))
+    return [
+        epoch_millis_to_timestamp(start).alias("window_start"),
+        epoch_millis_to_timestamp(F.try_add(start, F.lit(size_ms))).alias("window_end"),
+    ]
+
 
+def tick_sliding_sum(spark: SparkSession, data_dir: str, size_ms: int = 4 * SECOND, slide_ms: int = 2 * SECOND) -> DataFrame:
+    """Sum of tick values per event-time window ``size_ms`` wide, a new one every ``slide_ms``."""
+    numbered = ticks(spark, data_dir).select("value", F.explode(window_numbers("epoch_ms", size_ms, slide_ms)).alias("number"))
+    return window_sums(numbered, size_ms, slide_ms)
 
-def tick_session_sum(spark: SparkSession, data_dir: str, gap_ms: int = 1000) -> DataFrame:
+
+def tick_session_sum(spark: SparkSession, data_dir: str, gap_ms: int = SECOND) -> DataFrame:
     """Sum of tick values per burst: a tick more than ``gap_ms`` after the previous one (in
     event time, over all ticks) starts a new burst. Bounds are the first tick's time and the
     last tick's time plus the gap."""
-    out = sessions(ticks(spark, data_dir), [], "event_time", gap_ms * 1000,
-                   {"value_sum": F.sum(F.col("value").cast("long")), "ticks": F.count(F.lit(1))},
-                   tiebreak=["seq"])
-    return out.select(F.col("session_start").alias("window_start"), F.col("session_end").alias("window_end"),
-                      "value_sum", "ticks")
+    sums = {"value_sum": F.sum(F.col("value").cast("long")), "ticks": F.count(F.lit(1))}
+    return session_bounds(number_sessions(ticks(spark, data_dir), [], "epoch_ms", gap_ms, sums, ["seq"]), gap_ms)
+
+
+def session_bounds(sessions: DataFrame, gap_ms: int) -> DataFrame:
+    """Sessions of ticks with their bounds as timestamps."""
+    return sessions.select(
+        epoch_millis_to_timestamp("session_start").alias("window_start"),
+        epoch_millis_to_timestamp(F.try_add("session_last", F.lit(gap_ms))).alias("window_end"),
+        "value_sum", "ticks",
+    )
 
 
 def ticks_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid ticks (white space around numbers allowed) with the watermark seen before each."""
+    """Valid ticks (white space around numbers allowed) with ``watermark_ms`` as seen before each."""
     plan = feed_range_plan(spark, data_dir, "tick_lines", "seq")
-    return watermark_before(ticks(spark, data_dir, padded=True), "seq", "event_time", "watermark", plan=plan)
+    return watermark_before(ticks(spark, data_dir, padded=True), "seq", "epoch_ms", "watermark_ms", plan=plan)
 
 
-def tick_late_rows(spark: SparkSession, data_dir: str, size_seconds: int = 2) -> DataFrame:
-    """Ticks that a zero-delay watermark drops from ``size_seconds`` tumbling windows, with how
-    far the watermark had passed them."""
-    marked = ticks_with_watermark(spark, data_dir)
-    end = window_end_micros(F.col("event_time"), size_seconds * SECOND_MICROS)
-    late = marked.where(F.unix_micros("watermark") >= end)
-    return late.select("seq", "event_time", "value",
-                       (F.unix_millis("watermark") - F.col("epoch_ms")).alias("lateness_ms"))
+def window_passed(
+    number: Column | str, size_ms: int, slide_ms: int, watermark_ms: Column | str = "watermark_ms"
+) -> Column:
+    """Whether the watermark is at or past the end of the window; false before there is one."""
+    ends = (F.col(number) if isinstance(number, str) else number) + size_ms // slide_ms
+    return F.coalesce(floor_div(watermark_ms, slide_ms) >= ends, F.lit(False))
 
 
-def tick_tumbling_on_time_sum(spark: SparkSession, data_dir: str, size_seconds: int = 2) -> DataFrame:
+def lateness_ms() -> Column:
+    """How far the watermark had passed a tick; null beyond 64 bits."""
+    return F.try_subtract("watermark_ms", "epoch_ms").alias("lateness_ms")
+
+
+def tick_late_rows(spark: SparkSession, data_dir: str, size_ms: int = 2 * SECOND) -> DataFrame:
+    """Ticks that a zero-delay watermark drops from tumbling windows, with how far the watermark
+    had passed them."""
+    late = ticks_with_watermark(spark, data_dir).where(window_passed(floor_div("epoch_ms", size_ms), size_ms, size_ms))
+    return late.select("seq", "event_time", "value", lateness_ms())
+
+
+def tick_tumbling_on_time_sum(spark: SparkSession, data_dir: str, size_ms: int = 2 * SECOND) -> DataFrame:
     """Per tumbling event-time window, the sum and count of ticks that were not late."""
-    marked = ticks_with_watermark(spark, data_dir)
-    end = window_end_micros(F.col("event_time"), size_seconds * SECOND_MICROS)
-    on_time = marked.where(F.col("watermark").isNull() | (F.unix_micros("watermark") < end))
-    return tumbling(on_time, [], "event_time", f"{size_seconds} seconds",
-                    {"value_sum": F.sum(F.col("value").cast("long")), "ticks": F.count(F.lit(1))})
+    return window_sums(_on_time(spark, data_dir, size_ms, size_ms), size_ms, size_ms, F.count(F.lit(1)).alias("ticks"))
 
 
 def tick_sliding_sum_on_time(
-    spark: SparkSession, data_dir: str, size_seconds: int = 4, slide_seconds: int = 2
+    spark: SparkSession, data_dir: str, size_ms: int = 4 * SECOND, slide_ms: int = 2 * SECOND
 ) -> DataFrame:
     """Sliding-window sums where a tick adds only to the windows still open for it: a window
     has closed once the watermark seen before the tick is at or past its end."""
-    marked = ticks_with_watermark(spark, data_dir)
-    windows = marked.select(
-        "value", "watermark", F.window("event_time", f"{size_seconds} seconds", f"{slide_seconds} seconds").alias("w")
-    )
-    open_ = windows.where(F.col("watermark").isNull() | (F.col("watermark") < F.col("w.end")))
-    return open_.groupBy("w").agg(F.sum(F.col("value").cast("long")).alias("value_sum")).select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "value_sum"
-    )
+    return window_sums(_on_time(spark, data_dir, size_ms, slide_ms), size_ms, slide_ms)
+
+
+def _on_time(spark: SparkSession, data_dir: str, size_ms: int, slide_ms: int) -> DataFrame:
+    numbers = F.explode(window_numbers("epoch_ms", size_ms, slide_ms)).alias("number")
+    numbered = ticks_with_watermark(spark, data_dir).select("value", "watermark_ms", numbers)
+    return numbered.where(~window_passed("number", size_ms, slide_ms))
 
 
 def run_tick_jobs(spark: SparkSession, data_dir: str, out_dir: str) -> None:

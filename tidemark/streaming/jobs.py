@@ -25,7 +25,7 @@ from tidemark.operators.stateful import (
     RunningMetricsProcessor,
     run_keyed_stream,
 )
-from tidemark.plans.clicks import LANDED_COLUMNS, parse_click_lines
+from tidemark.plans.clicks import CLICK_LANDING_INGEST_SQL, LANDED_COLUMNS, parse_click_lines
 from tidemark.plans.keyed import parse_keyed_lines
 from tidemark.plans.profit import parse_profit_lines
 from tidemark.plans.ticks import parse_tick_lines
@@ -33,7 +33,7 @@ from tidemark.plans.words import starts_with
 from tidemark.functions import spaced_values, tuple_text
 from tidemark.operators.scan import Agg
 from tidemark.streaming.carried import start_keyed_blocks_carried, start_running_aggregates, start_running_counts
-from tidemark.streaming.event_time import flush_windows, read_windows, start_on_time_windows
+from tidemark.streaming.event_time import flush_windows, read_windows, start_on_time_sessions, start_on_time_windows
 from tidemark.session import new_work_dir
 from tidemark.sinks import fan_out_batches, hourly_bucket, write_lines
 from tidemark.sources import read_feed_stream
@@ -113,7 +113,7 @@ def start_click_ingest(
     with overwrite, so a batch replayed after a failure replaces its earlier partial output.
     """
     stream = read_feed_stream(spark, source_dir, "click_lines", max_files_per_trigger)
-    parsed = parse_click_lines(stream, padded_seconds=True).withColumn("landed_on", F.to_date("arrived_at"))
+    parsed = parse_click_lines(stream).withColumn("landed_on", F.to_date("arrived_at"))
     valid = (F.col("fields") >= 6) & F.col("seconds").isNotNull()
     staged = parsed.withColumn("_valid", F.coalesce(valid, F.lit(False)))
 
@@ -216,19 +216,20 @@ def _tick_stream(spark: SparkSession, source_dir: str, control_dir: str, max_fil
 
 
 def start_tick_session_stream(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, control_dir: str,
-    gap: str = "1 second", trigger: dict | None = None, max_files_per_trigger: int | None = None,
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, gap_ms: int = 1000,
+    trigger: dict | None = None, max_files_per_trigger: int | None = None,
 ):
-    """Sum of tick values per session (bursts separated by more than ``gap`` of event time),
-    with a zero-delay watermark: a session is emitted once the watermark passes its end and
-    ticks behind the watermark are dropped."""
-    ticks = _tick_stream(spark, source_dir, control_dir, max_files_per_trigger)
-    sessions = ticks.groupBy("_all", F.session_window("event_time", gap).alias("s")).agg(
-        F.sum(F.col("value").cast("long")).alias("value_sum"), F.count(F.lit(1)).alias("ticks")
-    )
-    out = sessions.select(F.col("s.start").alias("window_start"), F.col("s.end").alias("window_end"),
-                          "value_sum", "ticks")
-    return _parquet_sink(out, out_dir, checkpoint, trigger)
+    """Sum of tick values per session (bursts separated by more than ``gap_ms`` of event time).
+
+    The watermark allows no disorder: a tick goes to ``out_dir/late`` once an earlier one was more than
+    the gap younger. See ``tidemark.streaming.event_time``."""
+    records = _tick_records(spark, source_dir, max_files_per_trigger)
+    return start_on_time_sessions(records, out_dir, checkpoint, gap_ms, trigger)
+
+
+def _tick_records(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+    data = read_feed_stream(spark, source_dir, "tick_lines", max_files_per_trigger)
+    return parse_tick_lines(data, padded=True).where("valid").select("seq", "epoch_ms", "value")
 
 
 def start_tick_sliding_fan_out(
@@ -261,44 +262,38 @@ def start_tick_sliding_fan_out(
 
 
 def start_tick_on_time_windows(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, size_seconds: int = 2,
-    slide_seconds: int | None = None, trigger: dict | None = None, max_files_per_trigger: int | None = None,
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, size_ms: int = 2000,
+    slide_ms: int | None = None, trigger: dict | None = None, max_files_per_trigger: int | None = None,
 ):
-    """Tick value sums per event-time window (tumbling, or sliding with ``slide_seconds``) where
+    """Tick value sums per event-time window (tumbling, or sliding with ``slide_ms``) where
     a tick adds only to windows the watermark seen just before it has not passed; late ticks go
     to ``out_dir/late``. See ``tidemark.streaming.event_time``."""
-    data = read_feed_stream(spark, source_dir, "tick_lines", max_files_per_trigger)
-    records = parse_tick_lines(data, padded=True).where("valid").select("seq", "epoch_ms", "value")
-    slide_ms = slide_seconds * 1000 if slide_seconds else None
-    return start_on_time_windows(spark, records, out_dir, checkpoint, size_seconds * 1000, slide_ms, trigger)
+    records = _tick_records(spark, source_dir, max_files_per_trigger)
+    return start_on_time_windows(records, out_dir, checkpoint, size_ms, slide_ms, trigger)
 
 
-def tick_tumbling_on_time_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def tick_tumbling_on_time_sum_stream(spark: SparkSession, data_dir: str, size_ms: int = 2000) -> DataFrame:
     """Two-second on-time window sums of the tick feed, run as a stream and flushed at the end."""
     work = new_work_dir(spark, "tick-on-time")
-    run_until_done(start_tick_on_time_windows(spark, data_dir, f"{work}/out", f"{work}/checkpoint"))
-    flush_windows(spark, f"{work}/checkpoint", f"{work}/out")
+    run_until_done(start_tick_on_time_windows(spark, data_dir, f"{work}/out", f"{work}/checkpoint", size_ms))
+    flush_windows(spark, f"{work}/checkpoint", f"{work}/out", size_ms)
     return read_windows(spark, f"{work}/out")
 
 
-def tick_sliding_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def tick_sliding_sum_stream(spark: SparkSession, data_dir: str, size_ms: int = 4000, slide_ms: int = 2000) -> DataFrame:
     """Four-second windows every two seconds of on-time tick sums, run as a stream."""
     work = new_work_dir(spark, "tick-sliding")
-    run_until_done(start_tick_on_time_windows(spark, data_dir, f"{work}/out", f"{work}/checkpoint", 4, 2))
-    flush_windows(spark, f"{work}/checkpoint", f"{work}/out")
+    run_until_done(start_tick_on_time_windows(spark, data_dir, f"{work}/out", f"{work}/checkpoint", size_ms, slide_ms))
+    flush_windows(spark, f"{work}/checkpoint", f"{work}/out", size_ms, slide_ms)
     return read_windows(spark, f"{work}/out").select("window_start", "window_end", "value_sum")
 
 
-def tick_session_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Session sums of the tick feed computed by the stream, last session closed at the end."""
+def tick_session_sum_stream(spark: SparkSession, data_dir: str, gap_ms: int = 1000) -> DataFrame:
+    """Session sums of the tick feed computed by the stream, open sessions closed at the end."""
     work = new_work_dir(spark, "tick-sessions")
-    control = f"{work}/control"
-    run_landed_and_closed(
-        spark,
-        lambda: start_tick_session_stream(spark, data_dir, f"{work}/out", f"{work}/checkpoint", control),
-        control, "event_time",
-    )
-    return spark.read.parquet(f"{work}/out").select("window_start", "window_end", "value_sum", "ticks")
+    run_until_done(start_tick_session_stream(spark, data_dir, f"{work}/out", f"{work}/checkpoint", gap_ms))
+    flush_windows(spark, f"{work}/checkpoint", f"{work}/out", gap_ms=gap_ms)
+    return read_windows(spark, f"{work}/out")
 
 
 # Keyed values and profits, record by record --------------------------------------------------
@@ -455,13 +450,4 @@ def start_profit_count_trigger_per_record(
 
 # DuckDB SQL over the feed tables that states each job's result; the tests compare the jobs with it.
 
-CLICK_STREAM_INGEST_SQL = """
-WITH d AS (SELECT DISTINCT seq, arrived_at, line FROM click_lines),
-f AS (SELECT seq, arrived_at, string_split(line, ',') AS a FROM d),
-c AS (
-  SELECT seq, arrived_at, len(a) AS n, a[1] AS user, a[2] AS network, a[3] AS ip, a[4] AS country, a[5] AS site,
-         TRY_CAST(regexp_extract(a[6], '^\\s*([+-]?[0-9]+)\\s*$', 1) AS INTEGER) AS seconds
-  FROM f
-)
-SELECT seq, arrived_at, user, network, ip, country, site, seconds FROM c WHERE n >= 6 AND seconds IS NOT NULL
-"""
+CLICK_STREAM_INGEST_SQL = CLICK_LANDING_INGEST_SQL  # a stream loads what a batch does
