@@ -143,3 +143,29 @@ def test_command_line_lists_and_saves(spark, sf0001, tmp_path, capsys):
     assert len(listed) == len(QUERIES) and any(line.startswith("cab_top_destination:") for line in listed)
     main(["save", "cab_top_destination", "--data", sf0001, "--out", str(tmp_path / "top")])
     assert spark.read.parquet(str(tmp_path / "top")).count() == 1
+
+
+def test_default_job_prints_and_rolls_all_sliding_sums(spark, sf0001, tmp_path, capsys):
+    from tidemark.__main__ import main
+
+    out = str(tmp_path / "ticks")
+    for _ in range(2):  # text files are replaced, rolling ones added to
+        main(["--data", sf0001, "--out", out])
+    expected = ticks.tick_sliding_sum(spark, sf0001)
+    lines = [f"({r.window_start},{r.window_end},{r.value_sum})" for r in expected.selectExpr(
+        "cast(window_start as string) window_start", "cast(window_end as string) window_end", "value_sum").collect()]
+    printed = [line for line in capsys.readouterr().out.splitlines() if line.startswith("(")]
+    assert sorted(printed) == sorted(2 * lines) and len(lines) > 20
+    assert sorted(r.value for r in spark.read.text(f"{out}/sliding_text").collect()) == sorted(lines)
+    rolled = spark.read.text(f"{out}/sliding_rolling").collect()
+    assert sorted(r.value for r in rolled) == sorted(2 * lines)
+    assert all(r.value[1:14].replace(" ", "--") == r.bucket for r in rolled)
+
+
+def test_batch_outputs_roll_in_hourly_folders(spark, sf0001, tmp_path):
+    ticks.run_tick_jobs(spark, sf0001, str(tmp_path / "ticks"))
+    rolled = spark.read.text(str(tmp_path / "ticks" / "sessions_rolling"))
+    assert rolled.count() == ticks.tick_session_sum(spark, sf0001).count() and "bucket" in rolled.columns
+    profit.run_profit_jobs(spark, sf0001, str(tmp_path / "profit"))
+    rolled = spark.read.text(str(tmp_path / "profit" / "count_trigger"))
+    assert rolled.count() == profit.profit_count_trigger(spark, sf0001).count() and "bucket" in rolled.columns

@@ -4,6 +4,10 @@
     python -m tidemark show cab_top_destination --data /data/feeds [--rows 20]
     python -m tidemark save click_daily_site_summary --data /data/feeds --out /data/out/summary
     python -m tidemark write clicks --data /data/feeds --out /data/out/clicks
+
+Without a command, the sliding sums of ticks are computed, printed and written:
+
+    python -m tidemark --data /data/feeds --out /data/out/ticks
 """
 
 from __future__ import annotations
@@ -11,12 +15,13 @@ from __future__ import annotations
 import argparse
 
 from tidemark.catalog import JOB_SETS, QUERIES
+from tidemark.plans.ticks import run_tick_sliding
 from tidemark.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tidemark", description=__doc__.splitlines()[0])
-    sub = parser.add_subparsers(dest="command", required=True)
+    sub = parser.add_subparsers(dest="command")
     sub.add_parser("list", help="list the jobs")
     for name, text in (("show", "print a job's first rows"), ("save", "save a job's result as Parquet")):
         p = sub.add_parser(name, help=text)
@@ -29,7 +34,12 @@ def main(argv: list[str] | None = None) -> None:
     w.add_argument("--data", required=True)
     w.add_argument("--out", required=True)
     parser.add_argument("--master", default=None, help="Spark master, such as local[8]")
+    # Used without a command only; commands have their own, which keep what they are given.
+    parser.add_argument("--data", dest="default_data", help="folder holding tick_lines.parquet")
+    parser.add_argument("--out", dest="default_out", help="output folder")
     args = parser.parse_args(argv)
+    if not args.command and not (args.default_data and args.default_out):
+        parser.error("give a command, or --data and --out for the sliding sums of ticks")
 
     if args.command == "list":
         for name in sorted(QUERIES):
@@ -37,7 +47,9 @@ def main(argv: list[str] | None = None) -> None:
             print(f"{name}: {doc[0] if doc else ''}")
         return
     spark = build_session(master=args.master)
-    if args.command == "show":
+    if not args.command:
+        run_tick_sliding(spark, args.default_data, args.default_out)
+    elif args.command == "show":
         QUERIES[args.job](spark, args.data).show(args.rows, truncate=False)
     elif args.command == "save":
         if not args.out:

@@ -26,7 +26,7 @@ from tidemark.operators import (
 )
 from tidemark.operators.scan import Agg, RangePlan, cumulative
 from tidemark.plans.common import feed_range_plan
-from tidemark.sinks import fan_out, start_rolling_text, write_lines, write_typed_and_quarantine
+from tidemark.sinks import fan_out, start_rolling_text, write_lines, write_rolling_lines, write_typed_and_quarantine
 from tidemark.sources import read_feed
 
 PROFIT_FIELDS = [("sale_date_text", "string"), ("month", "string"), ("category", "string"),
@@ -194,8 +194,8 @@ def run_profit_jobs(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     write_lines(profit_running_avg(spark, data_dir), tuple_text("month", "avg_profit"), f"{out_dir}/running_avg",
                 single_file=True)
     trigger = profit_count_trigger(spark, data_dir)
-    write_lines(trigger, tuple_text("month", "category", "product", "profit_sum", "records"),
-                f"{out_dir}/count_trigger")
+    write_rolling_lines(trigger, tuple_text("month", "category", "product", "profit_sum", "records"),
+                        f"{out_dir}/count_trigger")
 
 
 def start_profit_tumbling_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,

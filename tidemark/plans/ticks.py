@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import epoch_millis_to_timestamp, tuple_text
 from tidemark.operators import floor_div, number_sessions, parse_delimited, watermark_before, window_numbers
 from tidemark.plans.common import feed_range_plan
-from tidemark.sinks import fan_out, write_lines, write_typed_and_quarantine
+from tidemark.sinks import fan_out, print_lines, write_lines, write_rolling_lines, write_typed_and_quarantine
 from tidemark.sources import read_feed
 
 SECOND = 1000  # in milliseconds
@@ -128,19 +128,29 @@ def _on_time(spark: SparkSession, data_dir: str, size_ms: int, slide_ms: int) ->
     return numbered.where(~window_passed("number", size_ms, slide_ms))
 
 
+def run_tick_sliding(spark: SparkSession, data_dir: str, out_dir: str, console: bool = True) -> None:
+    """Deliver the sliding sums to several sinks from one computation: one text file that replaces
+    the last run's, rolling files in the hourly folder of each window's start, and the console."""
+    line = tuple_text("window_start", "window_end", "value_sum")
+    writers = [
+        lambda df: write_lines(df, line, f"{out_dir}/sliding_text", single_file=True),
+        lambda df: write_rolling_lines(df, line, f"{out_dir}/sliding_rolling", F.col("window_start")),
+        lambda df: print_lines(df, line),
+    ]
+    fan_out(tick_sliding_sum(spark, data_dir), writers if console else writers[:2])
+
+
 def run_tick_jobs(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write the typed ticks, the sliding sums to several sinks, session sums, and late ticks
+    """Write the typed ticks, the sliding and session sums to text and rolling files, and late ticks
     to their own output apart from the window results."""
     parsed = parse_tick_lines(read_feed(spark, data_dir, "tick_lines"))
     write_typed_and_quarantine(parsed, F.col("valid"), ["seq", "event_time", "value"], f"{out_dir}/typed")
-    line = tuple_text("window_start", "window_end", "value_sum")
-    fan_out(tick_sliding_sum(spark, data_dir), [
-        lambda df: write_lines(df, line, f"{out_dir}/sliding_text", single_file=True),
-        lambda df: write_lines(df.withColumn("bucket", F.date_format("window_start", "yyyy-MM-dd--HH")), line,
-                               f"{out_dir}/sliding_rolling"),
+    run_tick_sliding(spark, data_dir, out_dir, console=False)
+    session_line = tuple_text("window_start", "window_end", "value_sum", "ticks")
+    fan_out(tick_session_sum(spark, data_dir), [
+        lambda df: write_lines(df, session_line, f"{out_dir}/sessions", single_file=True),
+        lambda df: write_rolling_lines(df, session_line, f"{out_dir}/sessions_rolling", F.col("window_start")),
     ])
-    write_lines(tick_session_sum(spark, data_dir), tuple_text("window_start", "window_end", "value_sum", "ticks"),
-                f"{out_dir}/sessions", single_file=True)
     write_lines(tick_late_rows(spark, data_dir), tuple_text("seq", "event_time", "value", "lateness_ms"),
                 f"{out_dir}/late_ticks")
     write_lines(tick_tumbling_on_time_sum(spark, data_dir), tuple_text("window_start", "value_sum", "ticks"),

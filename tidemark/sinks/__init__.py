@@ -4,8 +4,10 @@ from tidemark.sinks.text import (
     fan_out,
     fan_out_batches,
     hourly_bucket,
+    print_lines,
     start_rolling_text,
     write_lines,
+    write_rolling_lines,
     write_typed_and_quarantine,
 )
 
@@ -13,7 +15,9 @@ __all__ = [
     "fan_out",
     "fan_out_batches",
     "hourly_bucket",
+    "print_lines",
     "start_rolling_text",
     "write_lines",
+    "write_rolling_lines",
     "write_typed_and_quarantine",
 ]

@@ -29,6 +29,25 @@ def write_lines(
     out.write.mode(mode).option("lineSep", line_sep).text(path)
 
 
+def write_rolling_lines(
+    df: DataFrame, line: Column, path: str, time: Column | None = None, max_records_per_file: int = 1_000_000
+) -> None:
+    """Append one text line per row to part files in hourly folders, next to those of earlier runs.
+
+    The hour is that of ``time``, or of the write by default. A part file rolls at
+    ``max_records_per_file`` rows; large hours are written by several tasks.
+    """
+    bucket = hourly_bucket(F.current_timestamp() if time is None else time)
+    rows = df.select(line.alias("value"), bucket.alias("bucket")).hint("rebalance", F.col("bucket"))
+    rows.write.mode("append").option("maxRecordsPerFile", max_records_per_file).partitionBy("bucket").text(path)
+
+
+def print_lines(df: DataFrame, line: Column) -> None:
+    """Print a text line for every row, holding one partition at a time."""
+    for row in df.select(line.alias("value")).toLocalIterator():
+        print(row["value"])
+
+
 def write_typed_and_quarantine(
     parsed: DataFrame,
     valid: Column,

@@ -35,7 +35,7 @@ from tidemark.operators.scan import Agg
 from tidemark.streaming.carried import start_keyed_blocks_carried, start_running_aggregates, start_running_counts
 from tidemark.streaming.event_time import flush_windows, read_windows, start_on_time_sessions, start_on_time_windows
 from tidemark.session import new_work_dir
-from tidemark.sinks import fan_out_batches, hourly_bucket, write_lines
+from tidemark.sinks import fan_out_batches, hourly_bucket, print_lines, write_lines
 from tidemark.sources import read_feed_stream
 from tidemark.streaming.runner import (
     control_stream,
@@ -255,7 +255,7 @@ def start_tick_sliding_fan_out(
         batch.write.mode("overwrite").parquet(f"{out_dir}/table/batch_id={batch_id}")
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        batch.show(truncate=False)
+        print_lines(batch, line)
 
     writers = [rolling, table] + ([show] if console else [])
     return fan_out_batches(out, writers, checkpoint, trigger)
