@@ -53,8 +53,12 @@ class ChatTemplate:
 
     def _inside_controls(self, found: str) -> str:
         """``found`` behind the first character of control strings, which may have been escaped before."""
-        more = f"{re.escape(self.escape)}*"
-        return "|".join(f"(?<={re.escape(c[0])}){found}(?={more}{re.escape(c[1:])})" for c in self.controls)
+        more, rests = f"{re.escape(self.escape)}*", {}
+        for control in self.controls:
+            rests.setdefault(control[0], []).append(re.escape(control[1:]))
+        # Found by their first character, which few places of a text have.
+        found_after = (f"(?<={re.escape(c)}){found}(?={more}(?:{'|'.join(rest)}))" for c, rest in rests.items())
+        return "|".join(found_after)
 
 
 def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
