@@ -44,9 +44,8 @@ def as_set(df):
     return sorted(rows_of_spark(df))
 
 
-@pytest.mark.parametrize("start", ["start_word_running_count", "start_word_running_count_per_record"])
-def test_word_running_count_survives_restarts(spark, sf001, tmp_path, start):
-    start_job = getattr(jobs, start)
+def test_word_running_count_survives_restarts(spark, sf001, tmp_path):
+    start_job = jobs.start_word_running_count
     table = feed(sf001, "word_lines", ["seq"])
     half = table.num_rows // 2
     landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
@@ -165,7 +164,7 @@ def run_in_two_parts(spark, sf001, tmp_path, feed_name, start):
     return spark.read.parquet(out)
 
 
-@pytest.mark.parametrize("start", ["start_keyed_blocks", "start_keyed_blocks_per_record"])
+@pytest.mark.parametrize("start", ["start_keyed_blocks", "start_keyed_stateful_emit"])
 def test_keyed_block_streams_match_batch(spark, sf001, tmp_path, start):
     from tidemark.plans import keyed
 
@@ -173,6 +172,8 @@ def test_keyed_block_streams_match_batch(spark, sf001, tmp_path, start):
     sums = run_in_two_parts(spark, sf001, tmp_path / "sum", "keyed_values", lambda src, out, ckpt, m: (
         start_job(spark, src, out, ckpt, max_files_per_trigger=m)))
     assert as_set(sums.select("key", "block", "block_sum", "last_seq")) == as_set(keyed.keyed_block_sum(spark, sf001))
+    if start == "start_keyed_stateful_emit":
+        return
     listed = run_in_two_parts(spark, sf001, tmp_path / "list", "keyed_values", lambda src, out, ckpt, m: (
         start_job(spark, src, out, ckpt, listed=True, max_files_per_trigger=m)))
     assert as_set(listed.select("key", "block", "values_text", "block_sum")) == as_set(
@@ -188,12 +189,11 @@ def test_keyed_distinct_stream_matches_batch(spark, sf001, tmp_path):
         keyed.keyed_running_distinct_values(spark, sf001))
 
 
-@pytest.mark.parametrize("suffix", ["", "_per_record"])
-def test_profit_streams_match_batch(spark, sf001, tmp_path, suffix):
+def test_profit_streams_match_batch(spark, sf001, tmp_path):
     from tidemark.plans import profit
 
-    metrics_job = getattr(jobs, f"start_profit_running_metrics{suffix}")
-    trigger_job = getattr(jobs, f"start_profit_count_trigger{suffix}")
+    metrics_job = jobs.start_profit_running_metrics
+    trigger_job = jobs.start_profit_count_trigger
     metrics = run_in_two_parts(spark, sf001, tmp_path / "m", "profit_lines", lambda src, o, ckpt, m: (
         metrics_job(spark, src, o, ckpt, max_files_per_trigger=m)))
     cols = ["metric", "seq", "month", "category", "product", "value"]
@@ -209,7 +209,7 @@ def test_block_reduce_stream_and_tick_fan_out(spark, sf001, tmp_path):
     from tidemark.plans import keyed, ticks
 
     folded = run_in_two_parts(spark, sf001, tmp_path / "r", "keyed_values", lambda src, o, ckpt, m: (
-        jobs.start_keyed_block_reduce(spark, src, o, ckpt, reducer=max, max_files_per_trigger=m)))
+        jobs.start_keyed_block_reduce(spark, src, o, ckpt, reducer=F.greatest, max_files_per_trigger=m)))
     batch = keyed.keyed_block_reduce(spark, sf001, reducer=lambda a, b: F.greatest(a, b))
     assert as_set(folded.select("key", "block", "block_value", "last_seq")) == as_set(batch)
 

@@ -64,10 +64,10 @@ QUERIES = {
     "tick_sliding_sum": ticks.tick_sliding_sum,
     "tick_session_sum": ticks.tick_session_sum,
     "tick_late_rows": ticks.tick_late_rows,
-    "tick_tumbling_on_time_sum": ticks.tick_tumbling_on_time_sum,
+    "tick_tumbling_on_time_sum": streams.tick_tumbling_on_time_sum_stream,
     "tick_sliding_sum_on_time": ticks.tick_sliding_sum_on_time,
     "tick_session_sum_stream": streams.tick_session_sum_stream,
-    "tick_tumbling_on_time_sum_stream": streams.tick_tumbling_on_time_sum_stream,
+    "tick_tumbling_on_time_sum_batch": ticks.tick_tumbling_on_time_sum,
     "tick_sliding_sum_stream": streams.tick_sliding_sum_stream,
 }
 

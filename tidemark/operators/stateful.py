@@ -122,164 +122,3 @@ class BlockSumProcessor(KeyedProcessor):
             f"last_{self.order}": int(record[self.order]),
         }
         return {"block": state["block"] + 1, "count": 0, "sum": 0}, [row]
-
-
-class RunningCountProcessor(KeyedProcessor):
-    """Emits, after every record, the number of records of its key so far."""
-
-    def __init__(self, key: str, order: str, name: str = "count"):
-        self.key, self.order, self.name = key, order, name
-        self.output_schema = f"{order} BIGINT, {key} STRING, {name} BIGINT"
-
-    def initial_state(self):
-        return 0
-
-    def process(self, state, record):
-        state = int(state) + 1
-        return state, [{self.order: int(record[self.order]), self.key: record[self.key], self.name: state}]
-
-
-class BlockReduceProcessor(KeyedProcessor):
-    """Folds every block of ``n`` consecutive values of a key with ``reducer`` (a function of
-    two numbers, addition by default), emits the result, then resets; the running fold of the
-    open block is the state."""
-
-    def __init__(self, key: str, order: str, value: str, n: int = 10, reducer=None):
-        self.key, self.order, self.value, self.n = key, order, value, n
-        self.reducer = reducer or (lambda a, b: a + b)
-        self.output_schema = f"{key} BIGINT, block BIGINT, block_value BIGINT, last_{order} BIGINT"
-
-    def initial_state(self):
-        return {"block": 0, "count": 0, "acc": None}
-
-    def process(self, state, record):
-        v = int(record[self.value])
-        acc = v if state["acc"] is None else self.reducer(state["acc"], v)
-        count = state["count"] + 1
-        if count < self.n:
-            return {"block": state["block"], "count": count, "acc": acc}, []
-        row = {self.key: int(record[self.key]), "block": state["block"], "block_value": acc,
-               f"last_{self.order}": int(record[self.order])}
-        return {"block": state["block"] + 1, "count": 0, "acc": None}, [row]
-
-
-class BlockListProcessor(KeyedProcessor):
-    """Emits every block of ``n`` consecutive values of a key as text (each value preceded by
-    one space) with its sum, then resets; the open block's values are the state."""
-
-    def __init__(self, key: str, order: str, value: str, n: int = 10):
-        self.key, self.order, self.value, self.n = key, order, value, n
-        self.output_schema = f"{key} BIGINT, block BIGINT, values_text STRING, block_sum BIGINT"
-
-    def initial_state(self):
-        return {"block": 0, "values": []}
-
-    def process(self, state, record):
-        values = state["values"] + [int(record[self.value])]
-        if len(values) < self.n:
-            return {"block": state["block"], "values": values}, []
-        row = {
-            self.key: int(record[self.key]),
-            "block": state["block"],
-            "values_text": "".join(f" {v}" for v in values),
-            "block_sum": sum(values),
-        }
-        return {"block": state["block"] + 1, "values": []}, [row]
-
-
-class DistinctValuesProcessor(KeyedProcessor):
-    """Emits, after every record, the number of distinct values its key has had so far.
-
-    The state is the set of values seen, so it grows with the key's distinct values.
-    """
-
-    def __init__(self, key: str, order: str, value: str, name: str = "distinct_values",
-                 key_type: str = "BIGINT", value_type: str = "BIGINT"):
-        self.key, self.order, self.value, self.name = key, order, value, name
-        self.key_type, self.value_type = key_type, value_type
-        self.output_schema = f"{order} BIGINT, {key} {key_type}, {name} BIGINT"
-
-    def initial_state(self):
-        return []
-
-    def _cast(self, v, typ: str):
-        return int(v) if typ == "BIGINT" else str(v)
-
-    def process(self, state, record):
-        seen = state if isinstance(state, set) else set(state)
-        seen.add(self._cast(record[self.value], self.value_type))
-        key = self._cast(record[self.key], self.key_type)
-        row = {self.order: int(record[self.order]), self.key: key, self.name: len(seen)}
-        return seen, [row]
-
-    @staticmethod
-    def encode(state):
-        return sorted(state)
-
-
-class RunningMetricsProcessor(KeyedProcessor):
-    """Emits, after every record, five running metrics of its key: ``sum``, ``min`` and ``max``
-    (with category and product of the key's first record) and ``min_by`` / ``max_by`` (the
-    record with the smallest or largest value so far, the earliest winning ties)."""
-
-    output_schema = "metric STRING, seq BIGINT, month STRING, category STRING, product STRING, value BIGINT"
-
-    def __init__(self, key: str = "month", order: str = "seq", value: str = "profit"):
-        self.key, self.order, self.value = key, order, value
-
-    def initial_state(self):
-        return None
-
-    def process(self, state, record):
-        v = int(record[self.value])
-        here = [v, record["category"], record["product"]]
-        if state is None:
-            state = {"first": here[1:], "sum": 0, "min": v, "max": v, "min_by": here, "max_by": here}
-        state = dict(state)
-        state["sum"] += v
-        state["min"] = min(state["min"], v)
-        state["max"] = max(state["max"], v)
-        if v < state["min_by"][0]:
-            state["min_by"] = here
-        if v > state["max_by"][0]:
-            state["max_by"] = here
-        seq, month = int(record[self.order]), record[self.key]
-        first_cat, first_prod = state["first"]
-        rows = [
-            ("sum", first_cat, first_prod, state["sum"]),
-            ("min", first_cat, first_prod, state["min"]),
-            ("min_by", state["min_by"][1], state["min_by"][2], state["min_by"][0]),
-            ("max", first_cat, first_prod, state["max"]),
-            ("max_by", state["max_by"][1], state["max_by"][2], state["max_by"][0]),
-        ]
-        return state, [
-            {"metric": m, "seq": seq, "month": month, "category": c, "product": p, "value": val}
-            for m, c, p, val in rows
-        ]
-
-
-class CountTriggerProcessor(KeyedProcessor):
-    """On every ``n``-th record of a key, emits its cumulative sum and count (never reset),
-    with category and product of the key's first record."""
-
-    output_schema = ("seq BIGINT, month STRING, category STRING, product STRING, profit_sum BIGINT, "
-                     "records BIGINT")
-
-    def __init__(self, n: int = 5, key: str = "month", order: str = "seq", value: str = "profit"):
-        self.n, self.key, self.order, self.value = n, key, order, value
-
-    def initial_state(self):
-        return None
-
-    def process(self, state, record):
-        if state is None:
-            state = {"first": [record["category"], record["product"]], "sum": 0, "count": 0}
-        state = dict(state)
-        state["sum"] += int(record[self.value])
-        state["count"] += 1
-        if state["count"] % self.n:
-            return state, []
-        return state, [{
-            "seq": int(record[self.order]), "month": record[self.key], "category": state["first"][0],
-            "product": state["first"][1], "profit_sum": state["sum"], "records": state["count"],
-        }]

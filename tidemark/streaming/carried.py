@@ -52,16 +52,19 @@ def start_running_aggregates(
     checkpoint: str,
     finish=None,
     trigger: dict | None = None,
+    prepare=None,
 ):
     """After every record of the stream, running aggregates of its key so far (this record
     included), as in ``tidemark.operators.scan.cumulative``. Each micro-batch's rows, with one
     column per aggregate, pass through ``finish`` (a function of a DataFrame, such as a filter
-    or projection) before they are written to ``out_dir``."""
+    or projection) before they are written to ``out_dir``. ``prepare``, a function of a DataFrame
+    and the micro-batch's id, may change the records before anything is aggregated."""
     keys = list(keys)
     state_dir = f"{checkpoint}/carried"
     finish = finish or (lambda df: df)
 
     def each(batch: DataFrame, batch_id: int) -> None:
+        batch = prepare(batch, batch_id) if prepare else batch
         totals = batch.groupBy(*keys).agg(*[total_of(a).alias(f"_t_{a.name}") for a in aggs])
         carried = _carried(spark, state_dir, batch_id - 1, totals.schema)
         local = cumulative(batch, keys, order, [Agg(f"_l_{a.name}", a.kind, a.expr) for a in aggs])
@@ -110,6 +113,55 @@ def start_running_counts(
                                     trigger=trigger)
 
 
+def start_running_distinct(
+    spark: SparkSession,
+    records: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    value: str,
+    out_dir: str,
+    checkpoint: str,
+    name: str = "distinct",
+    trigger: dict | None = None,
+):
+    """After every record of the stream, the number of distinct values of its key so far, written to
+    ``out_dir`` as ``order``, the keys and ``name``.
+
+    The values seen are a table of (keys, value) rows that each micro-batch adds its new ones to, so
+    neither a key with many values nor a frequent value is held by one task. ``order`` identifies a
+    record: repeated deliveries are counted once, in whichever micro-batches they come. Null values
+    count as none.
+    """
+    pair = [*keys, value]
+    seen_dir = f"{checkpoint}/seen"
+
+    def earlier(path: str, schema, batch_id: int) -> DataFrame:
+        try:
+            return spark.read.schema(schema.add("batch_id", "long")).parquet(path).where(F.col("batch_id") < batch_id)
+        except AnalysisException as error:
+            raise LostState(f"nothing of earlier micro-batches in {path}") from error
+
+    def mark_new(batch: DataFrame, batch_id: int) -> DataFrame:
+        batch = batch.dropDuplicates([order])
+        if batch_id:
+            lowest = batch.agg(F.min(order)).first()[0]
+            written = earlier(out_dir, batch.select(order).schema, batch_id).where(F.col(order) >= F.lit(lowest))
+            batch = batch.join(written.select(order), order, "left_anti")
+        firsts = batch.where(F.col(value).isNotNull()).groupBy(*pair).agg(F.min(order).alias(order))
+        if batch_id:
+            firsts = firsts.join(earlier(seen_dir, batch.select(*pair).schema, batch_id).select(*pair), pair, "left_anti")
+        path = f"{seen_dir}/batch_id={batch_id}"
+        firsts.write.mode("overwrite").parquet(path)
+        new = spark.read.schema(firsts.schema).parquet(path).withColumn("_new", F.lit(1))
+        return batch.join(new, [*pair, order], "left").withColumn("_new", F.coalesce("_new", F.lit(0)))
+
+    count = Agg(name, "sum", F.col("_new").cast("long"))
+    return start_running_aggregates(
+        spark, records, keys, order, [count], out_dir, checkpoint,
+        lambda rows: rows.select(order, *keys, name), trigger, mark_new,
+    )
+
+
 def start_keyed_blocks_carried(
     spark: SparkSession,
     records: DataFrame,

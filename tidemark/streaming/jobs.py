@@ -15,16 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.stateful import (
-    BlockListProcessor,
-    BlockReduceProcessor,
-    BlockSumProcessor,
-    CountTriggerProcessor,
-    DistinctValuesProcessor,
-    RunningCountProcessor,
-    RunningMetricsProcessor,
-    run_keyed_stream,
-)
+from tidemark.operators.stateful import BlockSumProcessor, KeyedProcessor, run_keyed_stream
 from tidemark.plans.clicks import CLICK_LANDING_INGEST_SQL, LANDED_COLUMNS, parse_click_lines
 from tidemark.plans.keyed import parse_keyed_lines
 from tidemark.plans.profit import parse_profit_lines
@@ -32,7 +23,12 @@ from tidemark.plans.ticks import parse_tick_lines
 from tidemark.plans.words import starts_with
 from tidemark.functions import spaced_values, tuple_text
 from tidemark.operators.scan import Agg
-from tidemark.streaming.carried import start_keyed_blocks_carried, start_running_aggregates, start_running_counts
+from tidemark.streaming.carried import (
+    start_keyed_blocks_carried,
+    start_running_aggregates,
+    start_running_counts,
+    start_running_distinct,
+)
 from tidemark.streaming.event_time import flush_windows, read_windows, start_on_time_sessions, start_on_time_windows
 from tidemark.session import new_work_dir
 from tidemark.sinks import fan_out_batches, hourly_bucket, print_lines, write_lines
@@ -79,18 +75,6 @@ def start_word_running_count(
     return start_running_counts(spark, words, ["word"], "seq", out_dir, checkpoint, "count", trigger)
 
 
-def start_word_running_count_per_record(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, prefix: str = "N",
-    trigger: dict | None = None, max_files_per_trigger: int | None = None,
-):
-    """The same counts from a per-key stateful function in the state store, one record at a
-    time (each word's lines of a micro-batch go to one task)."""
-    lines = read_feed_stream(spark, source_dir, "word_lines", max_files_per_trigger)
-    words = lines.where(starts_with(prefix)).select("seq", F.col("line").alias("word"))
-    counted = run_keyed_stream(words, RunningCountProcessor("word", "seq", "count"), ["word"], "seq")
-    return _parquet_sink(counted, out_dir, checkpoint, trigger)
-
-
 def word_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running count of lines starting with N, run as a stream over the word feed."""
     work = new_work_dir(spark, "word-running-count")
@@ -151,18 +135,14 @@ def click_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_click_running_distinct(
     spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, value: str = "line",
-    delay: str = "15 minutes", trigger: dict | None = None, max_files_per_trigger: int | None = None,
+    trigger: dict | None = None, max_files_per_trigger: int | None = None,
 ):
     """After every US visit, the distinct ``value`` texts (raw lines or users) seen so far on
-    its site. Repeated deliveries are dropped within ``delay`` of landing time; the values seen
-    per site live in the state store. Records are expected to land in ``seq`` order."""
-    stream = read_feed_stream(spark, source_dir, "click_lines", max_files_per_trigger)
-    distinct = stream.withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(["seq"])
-    parsed = parse_click_lines(distinct)
+    its site. Repeated deliveries count once. Records are expected to land in ``seq`` order."""
+    parsed = parse_click_lines(read_feed_stream(spark, source_dir, "click_lines", max_files_per_trigger))
     us = parsed.where((F.col("fields") >= 5) & (F.col("country") == "US")).select("seq", "site", value)
     name = "distinct_lines" if value == "line" else f"distinct_{value}s"
-    processor = DistinctValuesProcessor("site", "seq", value, name, key_type="STRING", value_type="STRING")
-    return _parquet_sink(run_keyed_stream(us, processor, ["site"], "seq"), out_dir, checkpoint, trigger)
+    return start_running_distinct(spark, us, ["site"], "seq", value, out_dir, checkpoint, name, trigger)
 
 
 # Click window counts -----------------------------------------------------------------------
@@ -332,14 +312,14 @@ def keyed_block_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return blocks
 
 
-def start_keyed_blocks_per_record(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, n: int = 10, listed: bool = False,
+def start_keyed_stateful_emit(
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, processor: KeyedProcessor | None = None,
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
 ):
-    """The same blocks from a per-key stateful function in the state store, one record at a
-    time (each key's rows of a micro-batch go to one task)."""
+    """Run a user-supplied per-key function over the keyed values, with its state in the state store;
+    by default it sums blocks of ten. Each key's rows of a micro-batch go to one task, in order."""
     values = _keyed_values(spark, source_dir, max_files_per_trigger)
-    processor = BlockListProcessor("key", "seq", "value", n) if listed else BlockSumProcessor("key", "seq", "value", n)
+    processor = processor or BlockSumProcessor("key", "seq", "value", 10)
     return _parquet_sink(run_keyed_stream(values, processor, ["key"], "seq"), out_dir, checkpoint, trigger)
 
 
@@ -347,22 +327,26 @@ def start_keyed_block_reduce(
     spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, n: int = 10, reducer=None,
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
 ):
-    """Per key, every complete block of ``n`` values folded in order by ``reducer`` (a Python
-    function of two numbers, addition by default); the open block's fold is the state."""
+    """Per key, every complete block of ``n`` values folded in order by ``reducer`` (a function of two
+    columns, addition by default), from the same carried records as ``start_keyed_blocks``."""
+    fold = lambda total, value: reducer(total, value) if reducer else total + value
+
+    def shape(blocks: DataFrame) -> DataFrame:
+        rest = F.slice("block_values", 2, n)
+        folded = F.aggregate(rest, F.get("block_values", F.lit(0)), fold)
+        return blocks.select("key", "block", folded.alias("block_value"), "last_seq")
+
     values = _keyed_values(spark, source_dir, max_files_per_trigger)
-    processor = BlockReduceProcessor("key", "seq", "value", n, reducer)
-    return _parquet_sink(run_keyed_stream(values, processor, ["key"], "seq"), out_dir, checkpoint, trigger)
+    return start_keyed_blocks_carried(spark, values, "key", "seq", "value", n, out_dir, checkpoint, shape, trigger)
 
 
 def start_keyed_distinct_values(
     spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
 ):
-    """After every keyed record, the distinct values its key has had so far; the values seen
-    per key live in the state store."""
+    """After every keyed record, the distinct values its key has had so far."""
     values = _keyed_values(spark, source_dir, max_files_per_trigger)
-    processor = DistinctValuesProcessor("key", "seq", "value")
-    return _parquet_sink(run_keyed_stream(values, processor, ["key"], "seq"), out_dir, checkpoint, trigger)
+    return start_running_distinct(spark, values, ["key"], "seq", "value", out_dir, checkpoint, "distinct_values", trigger)
 
 
 def _profit_records(spark: SparkSession, source_dir: str, padded: bool, max_files_per_trigger: int | None):
@@ -427,27 +411,6 @@ def start_profit_count_trigger(
     return start_running_aggregates(spark, records, ["month"], "seq", aggs, out_dir, checkpoint, every_nth, trigger)
 
 
-def start_profit_running_metrics_per_record(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-    trigger: dict | None = None, max_files_per_trigger: int | None = None,
-):
-    """The five running profit metrics from a per-key stateful function in the state store,
-    one record at a time (each month's rows of a micro-batch go to one task)."""
-    records = _profit_records(spark, source_dir, False, max_files_per_trigger)
-    out = run_keyed_stream(records, RunningMetricsProcessor(), ["month"], "seq")
-    return _parquet_sink(out, out_dir, checkpoint, trigger)
-
-
-def start_profit_count_trigger_per_record(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, n: int = 5,
-    trigger: dict | None = None, max_files_per_trigger: int | None = None,
-):
-    """The count trigger from a per-key stateful function in the state store."""
-    records = _profit_records(spark, source_dir, True, max_files_per_trigger)
-    out = run_keyed_stream(records, CountTriggerProcessor(n), ["month"], "seq")
-    return _parquet_sink(out, out_dir, checkpoint, trigger)
-
-
 # DuckDB SQL over the feed tables that states each job's result; the tests compare the jobs with it.
 
 CLICK_STREAM_INGEST_SQL = CLICK_LANDING_INGEST_SQL  # a stream loads what a batch does
