@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 FEEDS = [
     "click_lines",
+    "click_batches",
     "cab_lines",
     "profit_lines",
     "person_lines",

@@ -35,6 +35,7 @@ CASES = {
     "click_site_window_min_count": (clicks.click_site_window_min_count, clicks.CLICK_SITE_WINDOW_MIN_COUNT_SQL),
     "click_busiest_site_per_window": (clicks.click_busiest_site_per_window,
                                       clicks.CLICK_BUSIEST_SITE_PER_WINDOW_SQL),
+    "click_late_windows": (clicks.click_late_windows, clicks.CLICK_LATE_WINDOWS_SQL),
     "click_running_distinct_lines": (clicks.click_running_distinct_lines, clicks.CLICK_RUNNING_DISTINCT_LINES_SQL),
     "click_running_distinct_users": (clicks.click_running_distinct_users, clicks.CLICK_RUNNING_DISTINCT_USERS_SQL),
     "click_report": (clicks.click_report, clicks.CLICK_REPORT_SQL),

@@ -24,6 +24,7 @@ QUERIES = {
     "click_site_window_max_count": clicks.click_site_window_max_count,
     "click_site_window_min_count": clicks.click_site_window_min_count,
     "click_busiest_site_per_window": clicks.click_busiest_site_per_window,
+    "click_late_windows": clicks.click_late_windows,
     "click_running_distinct_lines": clicks.click_running_distinct_lines,
     "click_running_distinct_users": clicks.click_running_distinct_users,
     "click_report": clicks.click_report,

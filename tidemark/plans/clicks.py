@@ -26,6 +26,7 @@ from tidemark.operators import (
     top_k_per_group,
     tumbling,
     union_routes,
+    watermark_before,
 )
 from tidemark.plans.common import feed_range_plan
 from tidemark.session import ensure_checkpoint_dir, new_work_dir
@@ -70,6 +71,25 @@ def click_site_window_counts(spark: SparkSession, data_dir: str, size: str = "5
     return site_window_counts(us_clicks(spark, data_dir, "arrived_at", "site"), size)
 
 
+def click_late_windows(spark: SparkSession, data_dir: str, size: str = "5 milliseconds") -> DataFrame:
+    """Per site and window, the US visits that land after the window has closed.
+
+    Records are handed on in numbered batches. A window is closed for a batch once any record of an
+    earlier one arrived at or past the window's end: what a stream without patience would miss. With
+    the visits on time they make up ``click_site_window_counts``.
+    """
+    batches = read_feed(spark, data_dir, "click_batches", ["seq", "batch"]).where("batch is not null")
+    records = read_feed(spark, data_dir, "click_lines", ["seq", "arrived_at"]).join(batches, "seq")
+    latest = records.groupBy("batch").agg(F.max("arrived_at").alias("latest"))  # a row for each batch
+    read_before = watermark_before(latest, "batch", "latest").select("batch", "watermark")
+    visits = us_clicks(spark, data_dir, "arrived_at", "site").join(batches, "seq").join(read_before, "batch")
+    window = F.window("arrived_at", size)
+    late = visits.withColumn("window", window).where(F.col("watermark") >= F.col("window.end"))
+    return late.groupBy("site", "window").agg(F.count(F.lit(1)).alias("late_clicks")).select(
+        "site", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "late_clicks"
+    )
+
+
 def site_window_avg_time(us: DataFrame, size: str) -> DataFrame:
     timed = us.where((F.col("fields") >= 6) & F.col("seconds").isNotNull())
     out = tumbling(timed, ["site"], "arrived_at", size, {
@@ -328,6 +348,15 @@ SELECT site, make_timestamp((us // 5000) * 5000) AS window_start, make_timestamp
 FROM us GROUP BY site, us // 5000
 """
 
+CLICK_LATE_WINDOWS_SQL = _CLICKS + """
+, b AS (SELECT batch, MAX(epoch_us(arrived_at)) AS latest FROM click_lines JOIN click_batches USING (seq) GROUP BY batch),
+w AS (SELECT batch, MAX(latest) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM b)
+SELECT site, make_timestamp((us // 5000) * 5000) AS window_start, make_timestamp((us // 5000) * 5000 + 5000) AS window_end,
+       COUNT(*) AS late_clicks
+FROM us JOIN click_batches USING (seq) JOIN w USING (batch) WHERE seen >= (us // 5000) * 5000 + 5000
+GROUP BY site, us // 5000
+"""
+
 CLICK_SITE_WINDOW_AVG_TIME_SQL = _CLICKS + """
 , g AS (
   SELECT site, us // 5000 AS w, COUNT(*) AS records, CAST(SUM(seconds) AS BIGINT) AS s
