@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import joined_text, tuple_text
 from tidemark.plans import cab, clicks, keyed, numbers, people, profit, ticks, words
-from tidemark.sinks import fan_out, write_lines, write_typed_and_quarantine
+from tidemark.sinks import fan_out, start_rolling_text, write_lines, write_typed_and_quarantine
 from tidemark.sources import read_feed, read_text_lines, read_text_stream, sequence
 from tidemark.streaming.runner import run_until_done
 
@@ -30,6 +30,29 @@ def test_text_lines_keep_order_and_empty_lines(spark, tmp_path):
         "", "first", "third,with,commas"]
 
 
+def test_line_numbers_of_files_read_in_parts(spark, tmp_path):
+    texts = {"a.txt": [f"line {n} " + "x" * (n % 40) for n in range(3000)], "b.txt": ["", "", "last"], "c.txt": []}
+    for name, lines in texts.items():
+        (tmp_path / name).write_text("".join(f"{line}\n" for line in lines))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        rows = read_text_lines(spark, str(tmp_path), with_order=True)
+        assert rows.rdd.getNumPartitions() > 1
+        found = sorted((os.path.basename(r.source_file), r.line_no, r.value) for r in rows.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found == [(name, n, line) for name, lines in texts.items() for n, line in enumerate(lines)]
+
+
+def test_rolling_text_stream_writes_hourly_folders(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "1.txt").write_text("2026-03-02 13:59:59\n2026-03-02 14:00:00\n")
+    lines = read_text_stream(spark, str(tmp_path / "in"))
+    for _ in range(2):
+        run_until_done(start_rolling_text(lines, F.col("value"), F.to_timestamp("value"), str(tmp_path / "out"), str(tmp_path / "c")))
+    assert sorted(r.bucket for r in spark.read.text(str(tmp_path / "out")).collect()) == ["2026-03-02--13", "2026-03-02--14"]
+
+
 def test_sequence_is_inclusive(spark):
     assert [r.value for r in sequence(spark, 0, 5).orderBy("value").collect()] == [0, 1, 2, 3, 4, 5]
 
@@ -91,14 +114,14 @@ def test_rolling_profit_windows(spark, tmp_path):
     landing.mkdir()
     pq.write_table(table, str(landing / "profit_lines-000.parquet"))
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    run_until_done(profit.start_profit_tumbling_stream(spark, str(landing), out, ckpt))
+    run_until_done(profit.start_profit_tumbling_stream(spark, str(landing), profit.profit_windows(out, ckpt)))
     # Made up for the test: a far later record closes the open windows.
     later = table.slice(0, 1).set_column(1, "arrived_at", pa.array([base + dt.timedelta(hours=2)],
                                                                    pa.timestamp("us", tz="UTC")))
     later = later.set_column(0, "seq", pa.array([4], pa.int64()))
     pq.write_table(later, str(landing / "profit_lines-001.parquet"))
-    run_until_done(profit.start_profit_tumbling_stream(spark, str(landing), out, ckpt))
-    run_until_done(profit.start_profit_tumbling_stream(spark, str(landing), out, ckpt))
+    run_until_done(profit.start_profit_tumbling_stream(spark, str(landing), profit.profit_windows(out, ckpt)))
+    run_until_done(profit.start_profit_tumbling_stream(spark, str(landing), profit.profit_windows(out, ckpt)))
     written = spark.read.text(out)
     buckets = sorted({r.bucket for r in written.collect()})
     assert buckets == ["2026-03-02--13", "2026-03-02--14"]

@@ -94,6 +94,28 @@ def test_keyed_reduce_is_a_fold(spark):
     assert {r.key: (r.n, r.total) for r in out.collect()} == expect
 
 
+def test_keyed_reduce_passes_partial_rows_on(spark):
+    # Far more keys than are held at a time, a hot key and null keys.
+    rows = [(None if i % 50 == 1 else i % 2 * i, 1, i) for i in range(4000)]
+    schema = "key BIGINT, n BIGINT, total BIGINT"
+    df = spark.createDataFrame(rows, schema).repartition(3)
+
+    def fold(pdf):
+        assert len(pdf) < 400
+        return pdf.groupby("key", as_index=False, dropna=False).agg(n=("n", "sum"), total=("total", "sum"))
+
+    expect = {}
+    for key, n, total in rows:
+        before = expect.get(key, (0, 0))
+        expect[key] = (before[0] + n, before[1] + total)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    try:
+        out = keyed_reduce(df, ["key"], fold, schema, max_rows=150).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(out) == len(expect) and {r.key: (r.n, r.total) for r in out} == expect
+
+
 def test_parse_int_rules(spark):
     texts = ["5", "+5", "-0", "007", " 5", "5 ", "\t5", "1e3", "5.0", "", "2147483647", "2147483648",
              "-2147483648", "9223372036854775808", "0x1F", "1_000", "٣"]

@@ -76,17 +76,40 @@ def test_click_ingest_drops_copies_across_reads(spark, sf001, tmp_path):
 
 def test_click_window_counts_stream_closes_at_end(spark, sf001, tmp_path):
     table = feed(sf001, "click_lines", ["arrived_at", "seq"])
-    landing, out, ckpt, control = (str(tmp_path / n) for n in ("landing", "out", "ckpt", "control"))
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    windows = jobs.click_windows(out, ckpt)
     land_files(table.slice(0, table.num_rows // 2), landing, "click_lines", 2)
-    run_until_done(jobs.start_click_window_counts(spark, landing, out, ckpt, control, max_files_per_trigger=1))
+    run_until_done(jobs.start_click_window_counts(spark, landing, windows, max_files_per_trigger=1))
     land_files(table.slice(table.num_rows // 2), landing, "click_lines", 2, start=2)
-    run_and_close(spark, lambda: jobs.start_click_window_counts(spark, landing, out, ckpt, control,
-                                                                max_files_per_trigger=1),
-                  control, "arrived_at")
+    run_until_done(jobs.start_click_window_counts(spark, landing, windows, max_files_per_trigger=1))
+    windows.close(spark)
     streamed = spark.read.parquet(out).select("site", "window_start", "window_end", "clicks")
     assert as_set(streamed) == as_set(clicks.click_site_window_counts(spark, sf001))
 
 
+def test_click_windows_keep_and_report_late_visits(spark, tmp_path):
+    # Made-up visits, read newest first; visit 1 is delivered again after its window has closed.
+    from tidemark.streaming.landing_windows import LateRecords
+
+    noon = dt.datetime(2026, 3, 2, 12, tzinfo=dt.timezone.utc)
+    parts = [[(1, 0)], [(2, 60), (3, 60)], [(1, 0), (4, 0), (4, 0), (5, 50)]]  # seq and minutes after noon
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    for n, part in enumerate(parts):
+        table = pa.table({
+            "seq": pa.array([seq for seq, _ in part], pa.int64()),
+            "arrived_at": pa.array([noon + dt.timedelta(minutes=m) for _, m in part], pa.timestamp("us", tz="UTC")),
+            "line": ["u,n,192.0.2.1,US,a.example,5"] * len(part),
+        })
+        land_files(table, landing, "click_lines", 1, start=n)
+    windows = jobs.click_windows(out, ckpt, "1 minute")
+    run_until_done(jobs.start_click_window_counts(spark, landing, windows, max_files_per_trigger=1))
+    for _ in range(2):  # closing twice changes nothing
+        with pytest.raises(LateRecords, match="1 records"):
+            windows.close(spark)
+        assert sorted(r.clicks for r in spark.read.parquet(out).collect()) == [1, 1, 2]
+    assert [r.seq for r in spark.read.parquet(f"{out}_late").collect()] == [4]
+
+
 def plain_sessions(lines: list[tuple[int, str]], gap: int) -> tuple[set, list[int]]:
     """Sessions (first, last, sum, ticks) of the ticks that are on time, and the seq of the others."""
     watermark, on_time, late = None, [], []
@@ -180,6 +203,35 @@ def test_keyed_block_streams_match_batch(spark, sf001, tmp_path, start):
         keyed.keyed_block_list(spark, sf001))
 
 
+def test_keyed_function_sees_its_key_in_order_across_batches(spark, tmp_path):
+    from tidemark.operators import KeyedProcessor
+    from tidemark.streaming.carried import start_keyed_processor
+
+    class Steps(KeyedProcessor):
+        """Emits each value that isn't one more than the value before it."""
+
+        output_schema = "key BIGINT, value BIGINT"
+
+        def initial_state(self):
+            return None
+
+        def process(self, state, record):
+            jumped = state is not None and record["value"] != state + 1
+            return record["value"], [record | {"value": record["value"]}] if jumped else []
+
+    big = 2**60  # beyond what a double holds exactly
+    table = pa.table({"key": [7] * 400 + [None] * 2, "seq": [*range(400), 1, 2], "value": [*range(big, big + 400), 5, 9]})
+    landing = str(tmp_path / "in")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        land_files(table, landing, "values", 3)
+        stream = spark.readStream.schema("key BIGINT, seq BIGINT, value BIGINT").option("maxFilesPerTrigger", 1).parquet(landing)
+        run_until_done(start_keyed_processor(stream, Steps(), ["key"], "seq", str(tmp_path / "out"), str(tmp_path / "ckpt")))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert [(r.key, r.value) for r in spark.read.parquet(str(tmp_path / "out")).collect()] == [(None, 9)]
+
+
 def test_keyed_distinct_stream_matches_batch(spark, sf001, tmp_path):
     from tidemark.plans import keyed
 
@@ -267,14 +319,13 @@ def test_rolling_profit_windows_match_batch(spark, sf001, tmp_path):
     from tidemark.plans import profit
 
     table = feed(sf001, "profit_lines", ["seq"])
-    landing, out, ckpt, control = (str(tmp_path / n) for n in ("landing", "out", "ckpt", "control"))
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    windows = profit.profit_windows(out, ckpt)
     land_files(table.slice(0, table.num_rows // 2), landing, "profit_lines", 2)
-    run_until_done(profit.start_profit_tumbling_stream(spark, landing, out, ckpt, control_dir=control,
-                                                       max_files_per_trigger=1))
+    run_until_done(profit.start_profit_tumbling_stream(spark, landing, windows, max_files_per_trigger=1))
     land_files(table.slice(table.num_rows // 2), landing, "profit_lines", 2, start=2)
-    run_and_close(spark, lambda: profit.start_profit_tumbling_stream(spark, landing, out, ckpt,
-                                                                     control_dir=control),
-                  control, "arrived_at")
+    run_until_done(profit.start_profit_tumbling_stream(spark, landing, windows))
+    windows.close(spark)
     written = sorted(r.value for r in spark.read.text(out).collect())
     batch = profit.profit_tumbling_totals(spark, sf001)
     expected = sorted(r.v for r in batch.select(tuple_text(

@@ -13,7 +13,7 @@ from tidemark.operators.joins import (
     padded_join,
 )
 from tidemark.operators.records import one_per_seq, parse_delimited
-from tidemark.operators.routing import parity_routes, split_routes, union_routes
+from tidemark.operators.routing import parity_routes, split_routes, tag_routes, union_routes
 from tidemark.operators.running import (
     count_trigger,
     first_seen,
@@ -24,7 +24,7 @@ from tidemark.operators.running import (
     running_fold,
 )
 from tidemark.operators.scan import Agg, cumulative, range_plan
-from tidemark.operators.stateful import KeyedProcessor, run_keyed_batch, run_keyed_stream
+from tidemark.operators.stateful import KeyedProcessor, run_keyed_batch
 from tidemark.operators.windows import (
     floor_div,
     last_instant,
@@ -64,7 +64,6 @@ __all__ = [
     "pick_per_window",
     "range_plan",
     "run_keyed_batch",
-    "run_keyed_stream",
     "running_avg",
     "running_count",
     "running_distinct_count",
@@ -76,6 +75,7 @@ __all__ = [
     "top_k_per_group",
     "top_row_by",
     "tumbling",
+    "tag_routes",
     "union_routes",
     "watermark_before",
     "window_numbers",

@@ -6,7 +6,7 @@ one partial row per task rather than all of its rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -67,6 +67,7 @@ def keyed_reduce(
     keys: Sequence[str],
     fold: Callable[[pd.DataFrame], pd.DataFrame],
     schema: str,
+    max_rows: int = 100_000,
 ) -> DataFrame:
     """Fold each key's records with a user-supplied associative function.
 
@@ -75,23 +76,42 @@ def keyed_reduce(
     columns; ``pandas.DataFrame.groupby`` makes it vectorised. Because the fold is
     associative, folding folded rows equals folding the records, so it runs in two phases:
 
-    1. within each input partition, batch by batch, keeping one folded row per key (a hot key
-       ships one row per partition, not all of its rows);
-    2. after a shuffle of those partial rows by key, the same incremental fold per partition.
+    1. within each input partition, batch by batch, one folded row per key is kept (a hot key
+       ships few rows, not all of its rows); beyond ``max_rows`` of them they are passed on;
+    2. after a shuffle, each partition's partial rows arrive sorted by key, so a key's row is
+       final, and passed on, once the next key begins.
 
-    Memory holds one folded row per key of a partition, never a whole group. Records reach
-    ``fold`` in no particular order.
+    Memory holds a batch and at most ``max_rows`` folded rows, however many keys there are.
+    Records reach ``fold`` in no particular order.
     """
     keys = list(keys)
 
-    def fold_batches(batches):
-        acc = None
+    def fold_parts(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []
         for pdf in batches:
             if len(pdf):
-                folded = fold(pdf)
-                acc = folded if acc is None else fold(pd.concat([acc, folded], ignore_index=True))
-        if acc is not None:
-            yield acc
-
-    partials = df.mapInPandas(fold_batches, schema)
-    return partials.repartition(*keys).mapInPandas(fold_batches, schema)
+                held.append(fold(pdf))
+            if sum(map(len, held)) > max_rows:
+                folded = fold(pd.concat(held, ignore_index=True))
+                held = [folded]
+                if 2 * len(folded) > max_rows:
+                    yield folded
+                    held = []
+        if held:
+            yield fold(pd.concat(held, ignore_index=True))
+
+    def fold_sorted(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unfinished = None
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            last = pdf[keys].iloc[-1]
+            folded = fold(pdf if unfinished is None else pd.concat([unfinished, pdf], ignore_index=True))
+            is_last = (folded[keys].eq(last) | (folded[keys].isna() & last.isna())).all(axis=1)
+            unfinished = folded[is_last]
+            yield folded[~is_last]
+        if unfinished is not None:
+            yield unfinished
+
+    partials = df.mapInPandas(fold_parts, schema)
+    return partials.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(fold_sorted, schema)

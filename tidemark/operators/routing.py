@@ -27,6 +27,17 @@ def union_routes(outputs: Mapping[str, DataFrame], name: str = "route") -> DataF
     return result
 
 
+def tag_routes(
+    df: DataFrame, routes: Mapping[str, tuple[Column, Sequence[Column]]], name: str = "route"
+) -> DataFrame:
+    """All routes in one table, tagged with their name, from a single pass over ``df``.
+
+    ``routes`` is as for ``split_routes``, but every route has the same columns.
+    """
+    rows = [F.when(pred, F.struct(F.lit(route).alias(name), *cols)) for route, (pred, cols) in routes.items()]
+    return df.select(F.inline(F.filter(F.array(*rows), lambda row: row.isNotNull())))
+
+
 def parity_routes(df: DataFrame, n: str = "n") -> dict[str, DataFrame]:
     """Every number to ``main``; even numbers to ``even`` as text; odd ones to ``odd`` as integers.
 

@@ -3,12 +3,13 @@
 A ``KeyedProcessor`` holds per-key state and sees one key's records in ascending order. The
 same processor runs on a batch DataFrame and on a stream:
 
-* batch: rows are hash-partitioned by key and sorted by (key, order) within each partition;
-  ``mapInPandas`` then walks the partition's Arrow batches in order, carrying each key's state
-  across batches. Memory holds only the state of the keys in flight, never a whole group.
-* stream: ``applyInPandasWithState`` keeps the state in the query's state store between
-  micro-batches (checkpointed, so a restarted query resumes where it stopped); the rows of a
-  key within a micro-batch are sorted by order before they are fed in.
+* batch: rows are hash-partitioned by key and sorted by (key, order) within each partition; a task
+  then walks the partition's Arrow batches in order, carrying the state of the key at hand from
+  batch to batch. Memory holds one batch, never all rows of a key.
+* stream (``tidemark.streaming.carried.start_keyed_processor``): every micro-batch does the same,
+  with each key's state from the micro-batch before it ahead of the key's records.
+
+Records are dicts of Python values, with None for nulls.
 """
 
 from __future__ import annotations
@@ -16,9 +17,13 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+_STATE = "_carried_state"
 
 
 class KeyedProcessor:
@@ -39,7 +44,7 @@ class KeyedProcessor:
 
     @staticmethod
     def encode(state):
-        """The state as a JSON-serialisable value, for the state store."""
+        """The state as a JSON-serialisable value, to be carried between micro-batches."""
         return state
 
 
@@ -47,53 +52,62 @@ def run_keyed_batch(
     df: DataFrame, processor: KeyedProcessor, keys: Sequence[str], order: str, partitions: int | None = None
 ) -> DataFrame:
     """Run ``processor`` over a batch DataFrame, each key's records in ascending ``order``."""
-    keys = list(keys)
-    spread = df.repartition(partitions, *keys) if partitions else df.repartition(*keys)
-    ordered = spread.sortWithinPartitions(*keys, order)
+    return _run(df.withColumn(_STATE, F.lit(None).cast("string")), processor, keys, order, partitions, False).where(
+        "emitted is not null").select("emitted.*")
 
-    def walk(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current_key = None
-        state = None
-        for pdf in batches:
-            out: list[dict] = []
-            for record in pdf.to_dict("records"):
-                key = tuple(record[k] for k in keys)
-                if key != current_key:
-                    current_key, state = key, processor.initial_state()
-                state, emitted = processor.process(state, record)
-                out.extend(emitted)
-            if out:
-                yield pd.DataFrame(out)
 
-    return ordered.mapInPandas(walk, processor.output_schema)
+def run_keyed_step(
+    df: DataFrame, processor: KeyedProcessor, keys: Sequence[str], order: str, states: DataFrame | None
+) -> DataFrame:
+    """Run ``processor`` over more records of keys whose ``states`` (the keys and ``state``) are known.
+
+    Returns rows of two structs, one of them null: ``emitted``, a row of the processor's, and
+    ``carried``, a key with its state after its last record.
+    """
+    rows = df.withColumn(_STATE, F.lit(None).cast("string"))
+    if states is not None:
+        rows = rows.unionByName(states.withColumnRenamed("state", _STATE), allowMissingColumns=True)
+    return _run(rows, processor, keys, order, None, True)
 
 
-def run_keyed_stream(
-    stream: DataFrame, processor: KeyedProcessor, keys: Sequence[str], order: str
+def _run(
+    rows: DataFrame, processor: KeyedProcessor, keys: Sequence[str], order: str, partitions: int | None, carry: bool
 ) -> DataFrame:
-    """Run ``processor`` over a streaming DataFrame; state lives in the state store."""
     keys = list(keys)
-    state_schema = "state STRING"
-
-    def handle(key, batches: Iterator[pd.DataFrame], group_state):
-        if group_state.exists:
-            state = json.loads(group_state.get[0])
-        else:
-            state = processor.initial_state()
-        frames = [pdf for pdf in batches if len(pdf)]
-        out: list[dict] = []
-        if frames:
-            rows = pd.concat(frames, ignore_index=True).sort_values(order, kind="stable")
-            for record in rows.to_dict("records"):
+    spread = rows.repartition(partitions, *keys) if partitions else rows.repartition(*keys)
+    ordered = spread.sortWithinPartitions(*keys, F.col(_STATE).isNull(), order)  # a key's state comes first
+    carried = StructType([rows.schema[k] for k in keys]).add("state", "string")
+    schema = StructType().add("emitted", StructType.fromDDL(processor.output_schema)).add("carried", carried)
+    arrow_schema = to_arrow_schema(schema)
+
+    def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, state = None, None
+
+        def left_behind() -> list[dict]:
+            if current is None or not carry:
+                return []
+            encoded = json.dumps(processor.encode(state))
+            return [{"carried": dict(zip(keys, current, strict=True), state=encoded)}]
+
+        for batch in batches:
+            out: list[dict] = []
+            for record in batch.to_pylist():
+                earlier = record.pop(_STATE)
+                key = tuple(record[k] for k in keys)
+                if key != current:
+                    out += left_behind()
+                    current, state = key, processor.initial_state()
+                if earlier is not None:
+                    state = json.loads(earlier)
+                    continue
                 state, emitted = processor.process(state, record)
-                out.extend(emitted)
-        group_state.update((json.dumps(processor.encode(state)),))
-        if out:
-            yield pd.DataFrame(out)
-
-    return stream.groupBy(*[F.col(k) for k in keys]).applyInPandasWithState(
-        handle, processor.output_schema, state_schema, "append", "NoTimeout"
-    )
+                out += [{"emitted": row} for row in emitted]
+            if out:
+                yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
+        if last := left_behind():
+            yield pa.RecordBatch.from_pylist(last, schema=arrow_schema)
+
+    return ordered.mapInArrow(walk, schema)
 
 
 class BlockSumProcessor(KeyedProcessor):

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import parse_int
-from tidemark.operators import iterate_until, parity_routes, union_routes
+from tidemark.operators import iterate_until, parity_routes, tag_routes
 from tidemark.operators.iterate import IterationResult
-from tidemark.sinks import write_lines, write_typed_and_quarantine
+from tidemark.sinks import fan_out, write_lines, write_typed_and_quarantine
 from tidemark.sources import read_feed
 
 
@@ -27,18 +27,14 @@ def number_typed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_number_lines(read_feed(spark, data_dir, "number_lines")).where("valid").select("seq", "n")
 
 
-def number_routes(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The three routes of every valid number: ``main``, ``even`` (as text) and ``odd``."""
-    return parity_routes(number_typed_values(spark, data_dir), "n")
-
-
 def number_parity_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All routes in one table: seq, route, n and n_text (set on the even route only)."""
-    routes = number_routes(spark, data_dir)
-    even = routes["even"].select("seq", F.col("n_text").cast("int").alias("n"), "n_text")
-    main = routes["main"].select("seq", "n", F.lit(None).cast("string").alias("n_text"))
-    odd = routes["odd"].select("seq", "n", F.lit(None).cast("string").alias("n_text"))
-    return union_routes({"main": main, "even": even, "odd": odd}).select("seq", "route", "n", "n_text")
+    n, text = F.col("n"), F.lit(None).cast("string")
+    return tag_routes(number_typed_values(spark, data_dir), {
+        "main": (F.lit(True), ["seq", n, text.alias("n_text")]),
+        "even": (n % 2 == 0, ["seq", n, n.cast("string").alias("n_text")]),
+        "odd": (n % 2 != 0, ["seq", n, text.alias("n_text")]),
+    })
 
 
 def seeds(spark: SparkSession, data_dir: str, modulus: int = 11) -> DataFrame:
@@ -72,9 +68,10 @@ def run_number_jobs(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write typed numbers (with quarantine), the even and odd routes, and the iteration."""
     parsed = parse_number_lines(read_feed(spark, data_dir, "number_lines"))
     write_typed_and_quarantine(parsed, F.col("valid"), ["seq", "n"], f"{out_dir}/typed")
-    routes = number_routes(spark, data_dir)
-    write_lines(routes["even"], F.col("n_text"), f"{out_dir}/even")
-    write_lines(routes["odd"], F.col("n").cast("string"), f"{out_dir}/odd")
+    fan_out(number_typed_values(spark, data_dir), [
+        lambda df: write_lines(parity_routes(df)["even"], F.col("n_text"), f"{out_dir}/even"),
+        lambda df: write_lines(parity_routes(df)["odd"], F.col("n").cast("string"), f"{out_dir}/odd"),
+    ])
     result = step_to_target(spark, data_dir)
     result.finished.write.mode("overwrite").parquet(f"{out_dir}/iterate_finished")
     result.trace.write.mode("overwrite").parquet(f"{out_dir}/iterate_trace")

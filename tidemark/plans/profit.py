@@ -26,8 +26,9 @@ from tidemark.operators import (
 )
 from tidemark.operators.scan import Agg, RangePlan, cumulative
 from tidemark.plans.common import feed_range_plan
-from tidemark.sinks import fan_out, start_rolling_text, write_lines, write_rolling_lines, write_typed_and_quarantine
-from tidemark.sources import read_feed
+from tidemark.sinks import fan_out, write_hourly_batch, write_lines, write_rolling_lines, write_typed_and_quarantine
+from tidemark.sources import read_feed, read_feed_stream
+from tidemark.streaming.landing_windows import LandingWindows
 
 PROFIT_FIELDS = [("sale_date_text", "string"), ("month", "string"), ("category", "string"),
                  ("product", "string"), ("profit", "int")]
@@ -198,34 +199,33 @@ def run_profit_jobs(spark: SparkSession, data_dir: str, out_dir: str) -> None:
                         f"{out_dir}/count_trigger")
 
 
-def start_profit_tumbling_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                                 size: str = "2 seconds", delay: str = "0 seconds", trigger: dict | None = None,
-                                 control_dir: str | None = None, max_files_per_trigger: int | None = None):
-    """Stream profit lines landing in ``source_dir`` into rolling hourly text files of window
-    totals, one line ``(month,window_start,category,product,profit_sum,records)`` per window.
+def profit_windows(out_dir: str, checkpoint: str, size: str = "2 seconds", delay: str = "0 seconds") -> LandingWindows:
+    """Window totals of profits as text lines ``(month,window_start,category,product,profit_sum,records)``.
 
-    A window is emitted once the landing-time watermark passes its end; with ``control_dir``,
-    ``tidemark.streaming.runner.run_and_close`` closes the last windows when the input ends.
+    A window is written once the landing time has passed its end by ``delay``, to part files in
+    ``bucket=<hour>`` folders. Records that land later still go to ``<out_dir>_late``.
+    ``close`` writes the last windows.
     """
-    from tidemark.sources import read_feed_stream
-    from tidemark.streaming.runner import drop_end_marker, with_end_marker
+    def totals(records: DataFrame) -> DataFrame:
+        return records.groupBy("month", "window_start", "window_end").agg(
+            F.min(F.struct(F.col("seq").alias("o"), "category", "product")).alias("_first"),
+            F.sum(F.col("profit").cast("long")).alias("profit_sum"), F.count(F.lit(1)).alias("records"))
 
+    def write(rows: DataFrame, batch_id: int) -> None:
+        line = tuple_text("month", "window_start", F.col("_first.category"), F.col("_first.product"),
+                          "profit_sum", "records")
+        write_hourly_batch(rows, line, F.col("window_start"), out_dir, batch_id)
+
+    return LandingWindows(size, delay, totals, write, f"{out_dir}_late", checkpoint)
+
+
+def start_profit_tumbling_stream(spark: SparkSession, source_dir: str, windows: LandingWindows,
+                                 trigger: dict | None = None, max_files_per_trigger: int | None = None):
+    """Total the profit lines landing in ``source_dir`` in ``windows`` (see ``profit_windows``)."""
     stream = read_feed_stream(spark, source_dir, "profit_lines", max_files_per_trigger)
     records = parse_profit_lines(stream, padded=True).where("valid").select(
         "seq", "arrived_at", "month", "category", "product", "profit")
-    if control_dir:
-        records = with_end_marker(spark, records, control_dir)
-    parsed = records.withWatermark("arrived_at", delay)
-    if control_dir:
-        parsed = drop_end_marker(parsed, "arrived_at")
-    first = F.min(F.struct(F.col("seq").alias("o"), "category", "product"))
-    windows = parsed.groupBy("month", F.window("arrived_at", size).alias("w")).agg(
-        first.alias("_first"), F.sum(F.col("profit").cast("long")).alias("profit_sum"),
-        F.count(F.lit(1)).alias("records"),
-    )
-    line = tuple_text("month", F.col("w.start"), F.col("_first.category"), F.col("_first.product"),
-                      "profit_sum", "records")
-    return start_rolling_text(windows, line, F.col("w.start"), out_dir, checkpoint, trigger=trigger)
+    return windows.start(records, trigger)
 
 
 # DuckDB SQL over the feed tables that states each job's result; the tests compare the jobs with it.

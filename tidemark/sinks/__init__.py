@@ -6,6 +6,7 @@ from tidemark.sinks.text import (
     hourly_bucket,
     print_lines,
     start_rolling_text,
+    write_hourly_batch,
     write_lines,
     write_rolling_lines,
     write_typed_and_quarantine,
@@ -17,6 +18,7 @@ __all__ = [
     "hourly_bucket",
     "print_lines",
     "start_rolling_text",
+    "write_hourly_batch",
     "write_lines",
     "write_rolling_lines",
     "write_typed_and_quarantine",

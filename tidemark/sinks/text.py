@@ -118,6 +118,18 @@ def hourly_bucket(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM-dd--HH")
 
 
+def write_hourly_batch(
+    rows: DataFrame, line: Column, time: Column, path: str, batch_id: int, max_records_per_file: int = 1_000_000
+) -> None:
+    """Add a micro-batch's rows as UTF-8 text lines to rolling part files in hourly folders.
+
+    Files lie in ``bucket=<hour>/batch_id=<N>`` folders; a replayed micro-batch replaces its own.
+    """
+    out = rows.select(line.alias("value"), hourly_bucket(time).alias("bucket"), F.lit(batch_id).alias("batch_id"))
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option(
+        "maxRecordsPerFile", str(max_records_per_file)).partitionBy("bucket", "batch_id").text(path)
+
+
 def start_rolling_text(
     stream: DataFrame,
     line: Column,

@@ -6,26 +6,29 @@ file and the position of each line so the order is reproducible.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
 def read_text_lines(spark: SparkSession, path: str, with_order: bool = False) -> DataFrame:
     """Read text files as one row per line (column ``value``).
 
-    With ``with_order`` the rows also carry ``source_file`` and ``line_no``: each file is read
-    whole and split into lines, so ``line_no`` is the exact 0-based line number in its file.
-    An empty last element after the final newline is dropped.
+    With ``with_order`` the rows also carry ``source_file`` and ``line_no``, the exact 0-based line
+    number in its file. Large files are still read in parts: the lines of each part are counted
+    first, and a part's numbers begin after those of the parts before it.
     """
+    lines = spark.read.text(path)
     if not with_order:
-        return spark.read.text(path)
-    whole = spark.read.text(path, wholetext=True).where(F.length("value") > 0)
-    # One trailing newline ends the last line; it does not start another one.
-    body = F.regexp_replace(F.col("value"), r"\n\z", "")
-    return whole.select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.posexplode(F.split(body, "\n", -1)).alias("line_no", "value"),
-    )
+        return lines
+    # Row ids rise by one from line to line within a part, and are the same in both reads.
+    lines = lines.select(
+        F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_id"), "value")
+    parts = lines.groupBy("source_file", "_start").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("source_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0))).drop("_lines")
+    number = F.col("_before") + F.col("_id") - F.col("_first")
+    return lines.join(parts, ["source_file", "_start"]).select("source_file", number.alias("line_no"), "value")
 
 
 def read_text_stream(

@@ -24,8 +24,11 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.operators.scan import Agg, combine_carry, cumulative, total_of
+from tidemark.operators.stateful import KeyedProcessor, run_keyed_step
+from tidemark.sinks import fan_out
 
 
 class LostState(RuntimeError):
@@ -226,3 +229,39 @@ def start_keyed_blocks_carried(
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
+
+
+def start_keyed_processor(
+    records: DataFrame,
+    processor: KeyedProcessor,
+    keys: Sequence[str],
+    order: str,
+    out_dir: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+):
+    """Run a user-supplied per-key function over the stream, and write what it emits to ``out_dir``.
+
+    A key's records are read in order, a batch of rows at a time, after the state that the
+    micro-batch before has left, so a key may have more rows than memory holds.
+    """
+    keys = list(keys)
+    state_dir = f"{checkpoint}/keyed_state"
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        schema = StructType([batch.schema[k] for k in keys]).add("state", "string")
+        states = _carried(batch.sparkSession, state_dir, batch_id - 1, schema)
+        done = run_keyed_step(batch, processor, keys, order, states)
+        fan_out(done, [
+            lambda df: df.where("emitted is not null").select("emitted.*").write.mode("overwrite").parquet(
+                f"{out_dir}/batch_id={batch_id}"),
+            lambda df: df.where("carried is not null").select("carried.*").write.mode("overwrite").parquet(
+                f"{state_dir}/batch_id={batch_id}"),
+        ])
+
+    return (
+        records.writeStream.foreachBatch(each)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )

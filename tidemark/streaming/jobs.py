@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.stateful import BlockSumProcessor, KeyedProcessor, run_keyed_stream
+from tidemark.operators.stateful import BlockSumProcessor, KeyedProcessor
 from tidemark.plans.clicks import CLICK_LANDING_INGEST_SQL, LANDED_COLUMNS, parse_click_lines
 from tidemark.plans.keyed import parse_keyed_lines
 from tidemark.plans.profit import parse_profit_lines
@@ -25,20 +25,20 @@ from tidemark.functions import spaced_values, tuple_text
 from tidemark.operators.scan import Agg
 from tidemark.streaming.carried import (
     start_keyed_blocks_carried,
+    start_keyed_processor,
     start_running_aggregates,
     start_running_counts,
     start_running_distinct,
 )
 from tidemark.streaming.event_time import flush_windows, read_windows, start_on_time_sessions, start_on_time_windows
 from tidemark.session import new_work_dir
+from tidemark.streaming.landing_windows import LandingWindows
 from tidemark.sinks import fan_out_batches, hourly_bucket, print_lines, write_lines
 from tidemark.sources import read_feed_stream
 from tidemark.streaming.runner import (
     control_stream,
     drop_end_marker,
-    run_landed_and_closed,
     run_until_done,
-    with_end_marker,
 )
 
 _AVAILABLE_NOW = {"availableNow": True}
@@ -46,17 +46,6 @@ _AVAILABLE_NOW = {"availableNow": True}
 TICK_MARKER_SCHEMA = "seq BIGINT, event_time TIMESTAMP, value INT"
 
 
-def _parquet_sink(df: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None, mode: str = "append"):
-    return (
-        df.writeStream.format("parquet")
-        .outputMode(mode)
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or _AVAILABLE_NOW))
-        .start()
-    )
-
-
 # Running word count ------------------------------------------------------------------------
 
 
@@ -148,37 +137,39 @@ def start_click_running_distinct(
 # Click window counts -----------------------------------------------------------------------
 
 
+def click_windows(
+    out_dir: str, checkpoint: str, size: str = "5 milliseconds", delay: str = "15 minutes"
+) -> LandingWindows:
+    """US visits per site and tumbling window of landing time, each window written once to ``out_dir``.
+
+    Visits that land more than ``delay`` behind the newest one, in a window already written, go to
+    ``<out_dir>_late``. Repeated deliveries count once. ``close`` writes the last windows.
+    """
+    def totals(visits: DataFrame) -> DataFrame:
+        return visits.groupBy("site", "window_start", "window_end").agg(F.count(F.lit(1)).alias("clicks"))
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+
+    return LandingWindows(size, delay, totals, write, f"{out_dir}_late", checkpoint, copies=True)
+
+
 def start_click_window_counts(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, control_dir: str,
-    size: str = "5 milliseconds", delay: str = "15 minutes", trigger: dict | None = None,
+    spark: SparkSession, source_dir: str, windows: LandingWindows, trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ):
-    """US visits per site and tumbling window of landing time, each window emitted once.
-
-    Window counts live in the state store and a window is emitted when the landing-time
-    watermark (largest landing time seen minus ``delay``) passes its end. ``run_and_close`` on
-    ``control_dir`` closes the remaining windows once the input is complete.
-    """
-    data = read_feed_stream(spark, source_dir, "click_lines", max_files_per_trigger)
-    parsed = parse_click_lines(data)
+    """Count the US visits landing in ``source_dir`` in ``windows`` (see ``click_windows``)."""
+    parsed = parse_click_lines(read_feed_stream(spark, source_dir, "click_lines", max_files_per_trigger))
     us = parsed.where((F.col("fields") >= 5) & (F.col("country") == "US")).select("seq", "arrived_at", "site")
-    # Filters first, then the end marker, then the watermark (see tidemark.streaming.runner).
-    marked = with_end_marker(spark, us, control_dir).withWatermark("arrived_at", delay)
-    distinct = drop_end_marker(marked, "arrived_at").dropDuplicatesWithinWatermark(["seq"])
-    counts = distinct.groupBy("site", F.window("arrived_at", size).alias("w")).agg(F.count(F.lit(1)).alias("clicks"))
-    out = counts.select("site", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "clicks")
-    return _parquet_sink(out, out_dir, checkpoint, trigger)
+    return windows.start(us, trigger)
 
 
 def click_site_window_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """US window counts computed by the stream over the whole click feed, last windows closed."""
     work = new_work_dir(spark, "click-window-counts")
-    control = f"{work}/control"
-    run_landed_and_closed(
-        spark,
-        lambda: start_click_window_counts(spark, data_dir, f"{work}/out", f"{work}/checkpoint", control),
-        control, "arrived_at",
-    )
+    windows = click_windows(f"{work}/out", f"{work}/checkpoint")
+    run_until_done(start_click_window_counts(spark, data_dir, windows))
+    windows.close(spark)
     return spark.read.parquet(f"{work}/out").select("site", "window_start", "window_end", "clicks")
 
 
@@ -316,11 +307,11 @@ def start_keyed_stateful_emit(
     spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, processor: KeyedProcessor | None = None,
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
 ):
-    """Run a user-supplied per-key function over the keyed values, with its state in the state store;
-    by default it sums blocks of ten. Each key's rows of a micro-batch go to one task, in order."""
+    """Run a user-supplied per-key function over the keyed values; by default it sums blocks of ten.
+    Each key's state is carried between micro-batches."""
     values = _keyed_values(spark, source_dir, max_files_per_trigger)
     processor = processor or BlockSumProcessor("key", "seq", "value", 10)
-    return _parquet_sink(run_keyed_stream(values, processor, ["key"], "seq"), out_dir, checkpoint, trigger)
+    return start_keyed_processor(values, processor, ["key"], "seq", out_dir, checkpoint, trigger)
 
 
 def start_keyed_block_reduce(

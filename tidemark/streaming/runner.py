@@ -9,9 +9,9 @@ never reaches an output.
 
 Filters placed after the watermark that do not test the event-time column are pushed below
 it by the optimizer, into both sides of the union, where they would drop the marker. So a job
-filters and parses its data first, adds the marker afterwards (``with_end_marker`` takes the
-already filtered stream), applies the watermark, and then only drops the marker (a filter on
-the event-time column) before its stateful operators.
+filters and parses its data first, adds the markers of ``control_stream`` afterwards, applies the
+watermark, and then only drops the marker (a filter on the event-time column) before its stateful
+operators.
 
 The marker must only be landed once every data file has been processed, or it would overtake
 data still waiting for a later micro-batch: ``run_and_close`` runs the stream to the end of
@@ -43,11 +43,6 @@ def control_stream(spark: SparkSession, control_dir: str, schema) -> DataFrame:
     return spark.readStream.schema(schema).parquet(control_dir)
 
 
-def with_end_marker(spark: SparkSession, stream: DataFrame, control_dir: str) -> DataFrame:
-    """``stream`` plus the marker rows landing in ``control_dir``, read with its schema."""
-    return stream.unionByName(control_stream(spark, control_dir, stream.schema))
-
-
 def drop_end_marker(stream: DataFrame, time_column: str) -> DataFrame:
     """Remove marker rows; apply after the watermark so they still advance it.
 
@@ -83,13 +78,3 @@ def run_and_close(
     run_until_done(start())
     close_input(spark, control_dir, time_column)
     run_until_done(start())
-
-
-def run_landed_and_closed(
-    spark: SparkSession, start: Callable[[], StreamingQuery], control_dir: str, time_column: str
-) -> None:
-    """One run over input that has fully landed, for a stream read without a per-trigger file
-    limit: such a stream takes every landed file, marker included, into its first micro-batch,
-    so the marker cannot overtake data and a single run emits every window."""
-    close_input(spark, control_dir, time_column)
-    run_until_done(start())
