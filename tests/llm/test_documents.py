@@ -222,6 +222,13 @@ def test_languages_and_toxicity_are_learned(spark):
     assert all((r.toxicity >= 0.5) == (r.doc_id % 5 == 0) for r in scores)
 
 
+def test_languages_with_few_texts_are_kept(spark):
+    rows = [(n // 2, words(n // 2, 20, "abcdefg"), f"l{n // 2 % 40}") for n in range(160)]
+    rows += [(n, "12 34", "digits") for n in range(5)]
+    known = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING")
+    assert language.train_languages(known).languages == sorted({f"l{n}" for n in range(40)})
+
+
 def test_scores_cover_odd_rows_and_empty_tables(spark, docs):
     none = docs.limit(0)
     labels = spark.createDataFrame([(0, 1), (7, 0)], "doc_id BIGINT, toxic INT")

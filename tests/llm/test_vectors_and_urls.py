@@ -47,6 +47,35 @@ def test_search_skips_blocks_below_the_kth_score():
     assert vector_search.search_blocks(np.ones(4), -1, blocks, top, bottom, 10)[2] == 1
 
 
+def test_top_k_of_huge_components_and_null_ids(spark):
+    rows = [(0, [1e7, 1.0]), (1, [2.0, 1.0]), (None, [3.0, 1.0]), (3, [1e15, 0.0]), (4, [-1e300, 0.0])]
+    ready = vector_search.integer_vectors(spark.createDataFrame(rows, "vec_id BIGINT, embedding ARRAY<DOUBLE>")).checkpoint()
+    found = vector_search.top_k(ready.where("vec_id = 0"), ready, 9).collect()
+    unit = 1024**2
+    assert [tuple(r)[2:] for r in sorted(found, key=lambda r: r.rank)] == [
+        (3, 2**63 - 1), (None, unit * (3 * 10**7 + 1)), (1, unit * (2 * 10**7 + 1)), (4, -(2**63))]
+
+
+def test_queries_go_only_to_ranges_that_can_matter(spark, monkeypatch):
+    # Made-up vectors, each along one of four axes: a query's matches are all in one or two ranges.
+    rows = [(n, [100.0 if n % 4 == axis else n / 1000 for axis in range(4)]) for n in range(400)]
+    ready = vector_search.integer_vectors(spark.createDataFrame(rows, "vec_id BIGINT, embedding ARRAY<DOUBLE>")).checkpoint()
+    searched, task = spark.sparkContext.accumulator(0), vector_search._search_task
+
+    def counted(*options):
+        search = task(*options)
+
+        def run(queries, vectors):
+            searched.add(len(queries) if len(vectors) else 0)
+            return search(queries, vectors)
+
+        return run
+
+    monkeypatch.setattr(vector_search, "_search_task", counted)
+    assert vector_search.top_k(ready.where("vec_id < 8"), ready, 3, 50).count() == 24
+    assert 8 <= searched.value < 8 * 6  # of nine ranges
+
+
 @pytest.mark.parametrize("block", [10, 2048])
 def test_vector_duplicates_equal_all_pairs(vectors, block):
     rows, table = vectors

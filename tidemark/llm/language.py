@@ -136,13 +136,18 @@ def train_languages(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAG
 
     Without any, there are no models, and ``identify`` names no language and rejects no letters.
     """
-    known = docs.where("lang is not null and text is not null").select("doc_id", "text", F.col("lang").cast("string").alias("lang"))
-    sizes = known.groupBy("lang").count().collect()  # a row for each language
+    known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    place = (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)).alias("place")
+    known = known.select("text", F.col("lang").cast("string").alias("lang"), place)
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("least")).collect()  # a row for each language
     if not sizes:
         return LanguageModels([], [], [], np.empty(0))
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
-    rate = F.create_map(*(F.lit(x) for r in sizes for x in (r["lang"], min(1.0, texts_per_language / r["count"]))))[F.col("lang")]
-    sample = known.where(place < rate).withColumn("calibrates", place >= rate * (1 - CALIBRATION_PART))
+    by_lang = {r["lang"]: (min(1.0, texts_per_language / r["n"]), r["least"]) for r in sizes}
+    rate, least = (F.create_map(*(F.lit(x) for lang, v in by_lang.items() for x in (lang, v[i])))[F.col("lang")] for i in (0, 1))
+    # The first text of a language always trains its model, so that none is lost to calibration.
+    is_first = F.col("place") == least
+    sample = known.where((F.col("place") < rate) | is_first)
+    sample = sample.withColumn("calibrates", (F.col("place") >= rate * (1 - CALIBRATION_PART)) & ~is_first)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
