@@ -34,7 +34,7 @@ def number_parity_routes(spark: SparkSession, data_dir: str) -> DataFrame:
         "main": (F.lit(True), ["seq", n, text.alias("n_text")]),
         "even": (n % 2 == 0, ["seq", n, n.cast("string").alias("n_text")]),
         "odd": (n % 2 != 0, ["seq", n, text.alias("n_text")]),
-    })
+    }).select("seq", "route", "n", "n_text")
 
 
 def seeds(spark: SparkSession, data_dir: str, modulus: int = 11) -> DataFrame:
