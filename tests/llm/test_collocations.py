@@ -65,6 +65,16 @@ def test_a_full_filter_changes_no_count(spark, monkeypatch):
     assert {tuple(r) for r in collocations.frequent_phrases(docs, 12).collect()} == expected
 
 
+def test_phrases_proposed_by_mistake_are_counted(spark, monkeypatch):
+    rows = made_up_rows()
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING")
+    # A filter that takes half of all phrases for proposed, often without their parts.
+    bits = np.random.default_rng(1).integers(0, 1 << 64, 1 << (collocations.FILTER_BITS - 6), np.uint64)
+    monkeypatch.setattr(collocations, "propose", lambda *_: collocations.PhraseFilter(bits))
+    found = {tuple(r) for r in collocations.collocations(docs, 50, 12).collect()}
+    assert found == plain_collocations(rows, 12, 100, 50)
+
+
 def test_scores_beyond_64_bits_are_exact(spark, monkeypatch):
     a, total, left, right = 10**12 + 1, 10**15 + 7, 3 * 10**12, 10**12 + 5
     rows = [("en", "", 0, total), ("en", "p", 1, left), ("en", "q", 1, right), ("en", "p q", 2, a)]

@@ -124,7 +124,7 @@ def count_phrases(
             continue
         if found:
             was_found = found.has(codes)
-            named = ~is_proposed & np.where(border, was_found, possible)
+            named = np.where(border, ~is_proposed & was_found, possible)
             possible = was_found | named
         else:
             named = border & is_proposed
