@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions import joined_text, parse_int, spaced_values, tuple_text
-from tidemark.operators import Agg, cumulative, keyed_reduce, sessions
+from tidemark.operators import Agg, cumulative, keyed_reduce, running_distinct_count, scan, sessions
 from tidemark.plans import clicks
 
 
@@ -22,6 +22,15 @@ def random_rows(seed, n=400, keys=4):
             for i in range(n)]
 
 
+@pytest.mark.parametrize("rows_per_range", [1_000_000, 500])
+def test_tasks_of_a_scan_grow_with_its_rows(spark, monkeypatch, rows_per_range):
+    monkeypatch.setattr(scan, "ROWS_PER_TASK", 100, raising=False)
+    df = spark.range(4000).selectExpr("id % 97 AS k", "id AS o", "id % 7 AS v")
+    out = running_distinct_count(df, ["k"], "o", "v", rows_per_range=rows_per_range)
+    sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and len(sizes) > 20 and max(sizes) < 800
+
+
 @pytest.mark.parametrize("rows_per_range", [1_000_000, 37, 5])
 @pytest.mark.parametrize("inclusive", [True, False])
 def test_cumulative_matches_brute_force(spark, rows_per_range, inclusive):
