@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidemark.llm import collocations
@@ -75,6 +76,19 @@ def test_phrases_proposed_by_mistake_are_counted(spark, monkeypatch):
     assert found == plain_collocations(rows, 12, 100, 50)
 
 
+def test_the_border_is_counted_as_numbers_and_the_rest_exactly_by_name(monkeypatch):
+    monkeypatch.setattr(collocations, "CODE_BITS", collocations.FILTER_BITS)  # more phrases share a code
+    texts, langs = pa.array(["a b a b, a", None, "", "b a"]), pa.array(["en", "en", "xx", "xx"])
+    nothing, everything = (collocations.PhraseFilter(np.full(1 << 20, n, np.uint64)) for n in (0, 2**64 - 1))
+    border = list(collocations.count_phrases(texts, langs, nothing))
+    assert {str(t) for b in border for t in b.schema.types} == {"int64"}
+    assert sum(sum(b["n"].to_pylist()) for b in border) == 7  # single words: no longer phrase has proposed parts
+    named = [tuple(r.values()) for b in collocations.count_phrases(texts, langs, nothing, everything) for r in b.to_pylist()]
+    pairs = [("en", "a b", 2), ("en", "b a", 1), ("en", "a b a", 1), ("en", "b a b", 1), ("en", "a b a b", 1), ("xx", "b a", 1)]
+    words = [("en", "", 5), ("xx", "", 2), ("en", "a", 3), ("en", "b", 2), ("xx", "a", 1), ("xx", "b", 1)]
+    assert sorted(named) == sorted(words + pairs)
+
+
 def test_scores_beyond_64_bits_are_exact(spark, monkeypatch):
     a, total, left, right = 10**12 + 1, 10**15 + 7, 3 * 10**12, 10**12 + 5
     rows = [("en", "", 0, total), ("en", "p", 1, left), ("en", "q", 1, right), ("en", "p q", 2, a)]

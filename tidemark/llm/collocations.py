@@ -1,12 +1,12 @@
 """Phrases whose words keep company more often than chance, mined as Toivonen does.
 
-A sample proposes which phrases are frequent. One pass over all texts counts these and their negative
-border: phrases that were not proposed, but whose parts one word shorter all were. Where the border turns
-out to be frequent, longer phrases may be too that have not been counted yet. Another pass counts those;
-it takes along what may be frequent by its own count, so that afterwards the border is closed.
+A sample proposes which phrases are frequent. One pass over all texts counts their negative border:
+phrases that were not proposed, but whose parts one word shorter all were. Where the border turns out to
+be frequent, longer phrases may be too. Another pass counts what was proposed, what of the border is
+frequent, and what may be frequent by the words it counts itself, so that afterwards the border is closed.
 
-The border is much larger than what is frequent. So it is counted by hash codes, and the few codes that
-reach the least count are counted again by name in the second pass. All results are counts by name.
+The border is much larger than what is frequent, and nearly all of it is rare. So its pass counts nothing
+but short hash codes, and no text leaves its tasks. All results are counts by name.
 """
 
 from __future__ import annotations
@@ -42,14 +42,18 @@ SAMPLE_SLACK = 0.7
 #: Bytes of text whose phrases a task holds at a time.
 _TEXT_AT_ONCE = 4 << 20
 
+#: Length of the hash codes that phrases are counted by. Phrases that share one are counted together, and
+#: by name if that makes them frequent.
+CODE_BITS = 40
+
 #: Places of the filter that stands for a set of phrases. It never misses one; a full filter has more
 #: phrases counted than needed, which changes no result.
 FILTER_BITS = 26
-_PLACE = np.uint64(64 - FILTER_BITS + 6)
 
 _IS_STOP = np.isin(np.arange(256), list(STOPS))
 
-_COUNTED = "lang string, phrase string, code long, n long"
+_BY_CODE = "code long, n long"
+_BY_NAME = "lang string, phrase string, n long"
 
 
 @dataclass
@@ -63,8 +67,9 @@ class PhraseFilter:
         """The filter of the phrases' ``code``."""
         bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
         if phrases:
-            place, bit = F.shiftrightunsigned("code", int(_PLACE)), F.expr("shiftleft(1L, cast(code & 63 as int))")
-            found = phrases.groupBy(place.alias("place")).agg(F.bit_or(bit).alias("bits")).toPandas()  # one row a place
+            place = F.shiftright("code", CODE_BITS - FILTER_BITS)
+            bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+            found = phrases.groupBy(F.shiftright(place, 6).alias("place")).agg(F.bit_or(bit).alias("bits")).toPandas()
             bits[found["place"]] = found["bits"]
         return cls(bits.view(np.uint64))
 
@@ -72,7 +77,8 @@ class PhraseFilter:
         return PhraseFilter(self.bits | other.bits)
 
     def has(self, codes: np.ndarray) -> np.ndarray:
-        return (self.bits[codes >> _PLACE] >> (codes & np.uint64(63)) & np.uint64(1)).astype(bool)
+        places = codes >> np.uint64(CODE_BITS - FILTER_BITS)
+        return (self.bits[places >> np.uint64(6)] >> (places & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def _mix(codes: np.ndarray) -> np.ndarray:
@@ -87,21 +93,23 @@ def _hashes(words: list[bytes | str]) -> np.ndarray:
 def count_phrases(
     texts: pa.Array, langs: pa.Array, proposed: PhraseFilter, found: PhraseFilter | None = None, only: int | None = None
 ) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases that may be frequent as far as the filters tell, as (``lang, phrase, code, n``).
+    """Counts of the phrases that may be frequent as far as the filters tell.
+
+    Without ``found``, the border of what is ``proposed`` is counted, as (``code, n``): single words, and
+    phrases whose two parts one word shorter are proposed, unless they are proposed themselves. With
+    ``only``, just phrases of that many words are counted.
 
-    Single words and phrases whose two parts one word shorter are ``proposed`` are counted: by name if
-    they are proposed themselves, else by code. A phrase of no words stands for all words. With ``only``,
-    just phrases of that many words are counted, all by code. With ``found``, the filter of all that was
-    frequent in a pass without it, the rest is counted by name: what was frequent by code, and phrases
-    whose parts were not all proposed, but were found or are being counted now.
+    With ``found``, the filter of what is proposed or was frequent in the border, phrases are counted by
+    name, as (``lang, phrase, n``): those found, and those that were not in reach of the border, but whose
+    parts are being counted now. A phrase of no words stands for all words.
     """
     words = byte_words(texts, SPACES + STOPS)
     size = len(words.words)
     coded, langs = words.words.dictionary_encode(), langs.dictionary_encode()
     word, vocabulary = coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_numpy(zero_copy_only=False)
     lang, names = np.repeat(langs.indices.to_numpy(), np.diff(words.bounds)).astype(np.int64), langs.dictionary
-    if not found and not only:
-        yield _by_name(names, [b""] * len(names), np.zeros(len(names), np.uint64), np.bincount(lang, minlength=len(names)))
+    if found:
+        yield _by_name(names, [b""] * len(names), np.bincount(lang, minlength=len(names)))
 
     # Whether each word belongs together with the next one.
     text = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
@@ -109,26 +117,21 @@ def count_phrases(
     joined = (np.diff(text) == 0) & (np.diff(stops) == 0)
     single = _mix(_hashes(vocabulary)[word] ^ _hashes(names.to_pylist())[lang])
     # Of the phrases of n words that begin at each place:
-    codes, whole, border, possible = single, np.ones(size, bool), np.ones(size, bool), np.zeros(size, bool)
+    codes, whole, reached, named = single, np.ones(size, bool), np.ones(size, bool), np.zeros(size, bool)
     line, begins = b"", None
     for n in range(1, min(only or LONGEST, size) + 1):
         if n > 1:
             whole = whole[:-1] & joined[n - 2 :]
-            border = whole & is_proposed[:-1] & is_proposed[1:]
-            possible = whole & possible[:-1] & possible[1:]
+            reached = whole & is_proposed[:-1] & is_proposed[1:]
+            named = whole & named[:-1] & named[1:]
             codes = _mix(codes[:-1] * np.uint64(0x9E3779B97F4A7C15) + single[n - 1 :])
-        is_proposed = proposed.has(codes)
-        if only:
-            if n == only:
-                yield _by_code(codes[border])
+        short = codes >> np.uint64(64 - CODE_BITS)
+        is_proposed = proposed.has(short)
+        if not found:
+            if only in (None, n):
+                yield _by_code(short[reached & ~is_proposed])
             continue
-        if found:
-            was_found = found.has(codes)
-            named = np.where(border, ~is_proposed & was_found, possible)
-            possible = was_found | named
-        else:
-            named = border & is_proposed
-            yield _by_code(codes[border & ~is_proposed])
+        named = np.where(reached, found.has(short), named)
         at = np.flatnonzero(named)
         if not len(at):
             continue
@@ -139,18 +142,17 @@ def count_phrases(
         first = at[first]
         line, begins = (line, begins) if line else _in_line(words.words)
         spans = zip(begins[first].tolist(), (begins[first + n] - 1).tolist(), strict=True)
-        yield _by_name(names.take(pa.array(lang[first])), [line[a:b] for a, b in spans], codes[first], times)
+        yield _by_name(names.take(pa.array(lang[first])), [line[a:b] for a, b in spans], times)
 
 
-def _by_name(langs: pa.Array, phrases: list[bytes], codes: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
-    columns = [langs, pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(codes.view(np.int64)), pa.array(times.astype(np.int64))]
-    return pa.record_batch(columns, names=["lang", "phrase", "code", "n"])
+def _by_name(langs: pa.Array, phrases: list[bytes], times: np.ndarray) -> pa.RecordBatch:
+    columns = [langs, pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(times.astype(np.int64))]
+    return pa.record_batch(columns, names=["lang", "phrase", "n"])
 
 
 def _by_code(codes: np.ndarray) -> pa.RecordBatch:
     codes, times = np.unique(codes, return_counts=True)
-    columns = [pa.nulls(len(codes), pa.string())] * 2 + [pa.array(codes.view(np.int64)), pa.array(times.astype(np.int64))]
-    return pa.record_batch(columns, names=["lang", "phrase", "code", "n"])
+    return pa.record_batch([pa.array(codes.astype(np.int64)), pa.array(times.astype(np.int64))], names=["code", "n"])
 
 
 def _in_line(words: pa.Array) -> tuple[bytes, np.ndarray]:
@@ -164,8 +166,8 @@ def _in_line(words: pa.Array) -> tuple[bytes, np.ndarray]:
     return line.tobytes(), begins
 
 
-def _frequent(docs: DataFrame, least: int, *filters: PhraseFilter | int | None) -> DataFrame:
-    """What ``count_phrases`` counts in all documents, from ``least`` on."""
+def _counted(docs: DataFrame, schema: str, *filters: PhraseFilter | int | None) -> DataFrame:
+    """What ``count_phrases`` counts in all documents."""
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,15 +177,21 @@ def _frequent(docs: DataFrame, least: int, *filters: PhraseFilter | int | None)
                 yield from count_phrases(texts, batch["lang"].slice(at, len(texts)), *shared.value)
                 at += len(texts)
 
-    counts = docs.mapInArrow(count, _COUNTED).groupBy("lang", "phrase", "code").agg(F.sum("n").alias("n"))
-    return counts.where((F.col("n") >= least) | (F.col("phrase") == "")).checkpoint()
+    counts = docs.mapInArrow(count, schema)
+    return counts.groupBy(*counts.columns[:-1]).agg(F.sum("n").alias("n"))
+
+
+def with_frequent_border(docs: DataFrame, least: int, proposed: PhraseFilter, only: int | None = None) -> PhraseFilter:
+    """What is proposed, and what of its border occurs ``least`` times (``only``: phrases of so many words)."""
+    border = _counted(docs, _BY_CODE, proposed, None, only)
+    return proposed | PhraseFilter.of(border.where(F.col("n") >= least))
 
 
 def propose(sample: DataFrame, least: int) -> PhraseFilter:
     """The phrases with ``least`` occurrences in the sample, found one word longer each time."""
     proposed = PhraseFilter.of()
     for words in range(1, LONGEST + 1):
-        proposed |= PhraseFilter.of(_frequent(sample, least, proposed, None, words))
+        proposed = with_frequent_border(sample, least, proposed, words)
     return proposed
 
 
@@ -191,16 +199,15 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, sample_part: flo
     """Every phrase of up to five words with at least ``least`` occurrences: ``lang, phrase, words, n``.
 
     Counts are exact and for each ``lang`` by itself; the row of no words has the number of all words.
-    The sample only decides how many passes it takes.
+    The sample only decides how much is counted on the way.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col("text").cast("string"), F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"))
     sample = rows.sample(sample_part, seed=1).checkpoint()
     proposed = propose(sample, max(2, int(least * sample_part * SAMPLE_SLACK)))
-    frequent = _frequent(rows, least, proposed)
-    if not frequent.where("phrase is null").isEmpty():  # the border has failed
-        named = _frequent(rows, least, proposed, PhraseFilter.of(frequent.where("phrase is null or phrase != ''")))
-        frequent = frequent.where("phrase is not null").unionByName(named)
+    found = with_frequent_border(rows, least, proposed)
+    counts = _counted(rows, _BY_NAME, proposed, found)
+    frequent = counts.where((F.col("n") >= least) | (F.col("phrase") == "")).checkpoint()
     words = F.when(F.col("phrase") == "", 0).otherwise(F.regexp_count("phrase", F.lit(" ")) + 1)
     return frequent.select("lang", "phrase", words.alias("words"), "n")
 
