@@ -349,6 +349,23 @@ def test_carried_streams_with_tiny_ranges(spark, sf001, tmp_path):
         spark.conf.unset("tidemark.scan.rowsPerRange")
 
 
+def test_click_ingest_parses_each_record_once(spark, tmp_path, monkeypatch):
+    parsed = []
+    parse = jobs.parse_click_lines
+    monkeypatch.setattr(jobs, "parse_click_lines", lambda lines: parsed.append(sorted(r.seq for r in lines.collect())) or parse(lines))
+    # Made up for the test: repeated deliveries within a file and across files, a bad and an empty line.
+    at = dt.datetime(2026, 3, 2, 12)
+    good, bad, empty = (1, at, "u1,n,192.0.2.1,US,a.example,5"), (2, at, "u2,n,192.0.2.1,US,a.example,bad"), (3, at, "")
+    landing, table, quarantine, ckpt = (str(tmp_path / n) for n in ("landing", "table", "bad", "ckpt"))
+    for n, part in enumerate([[good, bad, good], [bad, good, empty, empty, (4, at, good[2])]]):
+        columns = dict(zip(("seq", "arrived_at", "line"), map(list, zip(*part, strict=True)), strict=True))
+        land_files(pa.table(columns), landing, "click_lines", 1, start=n)
+    run_until_done(jobs.start_click_ingest(spark, landing, table, quarantine, ckpt, max_files_per_trigger=1))
+    assert parsed == [[1, 2], [3, 4]]
+    assert sorted((r.seq, r.user, r.seconds) for r in spark.read.parquet(table).collect()) == [(1, "u1", 5), (4, "u1", 5)]
+    assert sorted((r.seq, r.line) for r in spark.read.parquet(quarantine).collect()) == [(2, bad[2]), (3, "")]
+
+
 def test_click_ingest_keeps_records_that_land_an_hour_late(spark, tmp_path):
     # Made up for the test: the second file holds a record that landed long before the first's.
     newest = dt.datetime(2026, 3, 2, 12)

@@ -86,18 +86,19 @@ def start_click_ingest(
     with overwrite, so a batch replayed after a failure replaces its earlier partial output.
     """
     stream = read_feed_stream(spark, source_dir, "click_lines", max_files_per_trigger)
-    parsed = parse_click_lines(stream).withColumn("landed_on", F.to_date("arrived_at"))
-    valid = (F.col("fields") >= 6) & F.col("seconds").isNotNull()
-    staged = parsed.withColumn("_valid", F.coalesce(valid, F.lit(False)))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(["seq"])
+    def write_batch(lines: DataFrame, batch_id: int) -> None:
+        landed_on = F.to_date("arrived_at").alias("landed_on")
+        new = lines.dropDuplicates(["seq"])  # before parsing, which more than doubles the width of a row
         if batch_id:
-            days = [row[0] for row in batch.select("landed_on").distinct().collect()]
+            days = [row[0] for row in lines.select(landed_on).distinct().collect()]
             for folder in (table_dir, quarantine_dir):
                 loaded = spark.read.schema("seq BIGINT, batch_id BIGINT, landed_on DATE").parquet(folder)
                 earlier = loaded.where((F.col("batch_id") < batch_id) & F.col("landed_on").isin(days))
-                batch = batch.join(earlier.select("seq"), "seq", "left_anti")
+                new = new.join(earlier.select("seq"), "seq", "left_anti")
+        valid = F.coalesce((F.col("fields") >= 6) & F.col("seconds").isNotNull(), F.lit(False))
+        bad_line = F.when(~valid, F.col("line")).alias("line")
+        batch = parse_click_lines(new).select(*LANDED_COLUMNS, landed_on, valid.alias("_valid"), bad_line)
         batch.persist()
         try:
             batch.where("_valid").select(*LANDED_COLUMNS, "landed_on").write.mode("overwrite").partitionBy(
@@ -108,7 +109,7 @@ def start_click_ingest(
             batch.unpersist()
 
     return (
-        staged.writeStream.foreachBatch(write_batch)
+        stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or _AVAILABLE_NOW))
         .start()
