@@ -5,13 +5,14 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions import joined_text, parse_int, spaced_values, tuple_text
-from tidemark.operators import Agg, cumulative, keyed_reduce, running_distinct_count, scan, sessions
+from tidemark.operators import Agg, cumulative, first_seen, keyed_reduce, running_distinct_count, scan, sessions
 from tidemark.plans import clicks
 
 
@@ -31,6 +32,22 @@ def test_tasks_of_a_scan_grow_with_its_rows(spark, monkeypatch, rows_per_range):
     assert sum(sizes) == 4000 and len(sizes) > 20 and max(sizes) < 800
 
 
+def test_first_occurrences_shuffle_long_values_once(spark):
+    df = spark.range(100).selectExpr("id % 3 AS k", "id AS o", "repeat(id % 9, 100) AS v")
+    flagged = first_seen(df, ["k"], "v", "o", rows=10 * scan.ROWS_PER_TASK).select("k", "o", "first_seen")
+    exchanges = re.findall(r"Exchange hashpartitioning\((.*?)\d+\)", flagged._jdf.queryExecution().executedPlan().toString())
+    assert len([e for e in exchanges if "_seen_value" in e]) == 1, exchanges
+
+
+def test_first_occurrences_among_odd_rows(spark):
+    rows = [("a", 1, "x"), ("a", 1, "x"), ("a", 2, "x"), ("a", 2, "y"), ("a", 3, None), ("a", 4, ""), (None, 5, "x"), ("b", 6, "x")]
+    df = spark.createDataFrame(rows, "k STRING, o BIGINT, v STRING")
+    flagged = first_seen(df, ["k"], "v", "o").select("k", "o", "v", "first_seen").collect()
+    expected = [(*r, int(r not in [("a", 2, "x"), ("a", 3, None), (None, 5, "x")])) for r in rows]
+    assert Counter(map(tuple, flagged)) == Counter(expected)
+    assert first_seen(df.limit(0), ["k"], "v", "o").count() == 0
+
+
 @pytest.mark.parametrize("rows_per_range", [1_000_000, 37, 5])
 @pytest.mark.parametrize("inclusive", [True, False])
 def test_cumulative_matches_brute_force(spark, rows_per_range, inclusive):
